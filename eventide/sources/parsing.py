@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Plain signed integer: optional sign, ASCII digits only, nothing else.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# Plain signed integer: optional sign, ASCII digits only, nothing else. Patterns end
+# in \z, not $, because $ also matches before a final line break such as "\r".
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Plain decimal number: optional sign, digits, optional point followed by digits.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Log time written exactly as dd/MM/yyyy:HH:mm:ss.
-LOG_TIME_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+LOG_TIME_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 LOG_TIME_FORMAT = "dd/MM/yyyy:HH:mm:ss"
 
 
