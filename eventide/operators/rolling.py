@@ -108,36 +108,6 @@ _FOLD_STATE = T.StructType(
 )
 
 
-def _halving_in_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sequential halving fold inside one bucket of one key, from an unknown start.
-
-    ``_local`` is the fold when nothing came before the bucket, ``_j`` the number of
-    values folded so far in the bucket and ``_t`` the fold started from zero, so that a
-    start value ``r`` gives ``r / 2**_j + _t``.
-    """
-    pdf = pdf.sort_values("_seq", kind="stable")
-    local, t, j = None, 0.0, 0
-    locals_, ts, js = [], [], []
-    for g in pdf["_v"].tolist():
-        if g is not None and g == g:
-            local = g if local is None else (local + g) / 2
-            t = (t + g) / 2
-            j += 1
-        locals_.append(local)
-        ts.append(t)
-        js.append(j)
-    return pd.DataFrame(
-        {
-            "_seq": pdf["_seq"].to_numpy(),
-            "_key": pdf["_key"].to_numpy(),
-            "_b": pdf["_b"].to_numpy(),
-            "_local": pd.array(locals_, dtype="Float64"),
-            "_j": js,
-            "_t": ts,
-        }
-    )
-
-
 _CARRY = T.StructType(
     [
         T.StructField("_key", T.LongType()),
@@ -147,23 +117,6 @@ _CARRY = T.StructType(
 )
 
 
-def _carry_between_buckets(pdf: pd.DataFrame) -> pd.DataFrame:
-    """The fold value entering every bucket of one key, from the buckets' summaries.
-
-    This runs over one row per bucket, not per record.
-    """
-    pdf = pdf.sort_values("_b")
-    r = None
-    out = []
-    for local, j, t in zip(pdf["_local"].tolist(), pdf["_j"].tolist(), pdf["_t"].tolist()):
-        out.append(r)
-        if j > 0:
-            r = local if r is None else r / (2.0**j) + t
-    return pd.DataFrame(
-        {"_key": pdf["_key"].to_numpy(), "_b": pdf["_b"].to_numpy(), "_r_in": pd.array(out, dtype="Float64")}
-    )
-
-
 def rolling_halving_fold(
     df: DataFrame, key: str, seq: str, value: str, out: str, bucket_width: int = SEQ_BUCKET
 ) -> DataFrame:
@@ -174,6 +127,53 @@ def rolling_halving_fold(
     parallel, each in one Arrow batch group of bounded size) and are stitched together
     by a sequential pass over one summary row per bucket.
     """
+    # The two pandas steps are defined here, self-contained, so that they are shipped
+    # to the Python workers by value.
+    def _halving_in_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Sequential halving fold inside one bucket of one key, from an unknown start.
+
+        ``_local`` is the fold when nothing came before the bucket, ``_j`` the number of
+        values folded so far in the bucket and ``_t`` the fold started from zero, so that a
+        start value ``r`` gives ``r / 2**_j + _t``.
+        """
+        pdf = pdf.sort_values("_seq", kind="stable")
+        local, t, j = None, 0.0, 0
+        locals_, ts, js = [], [], []
+        for g in pdf["_v"].tolist():
+            if g is not None and g == g:
+                local = g if local is None else (local + g) / 2
+                t = (t + g) / 2
+                j += 1
+            locals_.append(local)
+            ts.append(t)
+            js.append(j)
+        return pd.DataFrame(
+            {
+                "_seq": pdf["_seq"].to_numpy(),
+                "_key": pdf["_key"].to_numpy(),
+                "_b": pdf["_b"].to_numpy(),
+                "_local": pd.array(locals_, dtype="Float64"),
+                "_j": js,
+                "_t": ts,
+            }
+        )
+
+    def _carry_between_buckets(pdf: pd.DataFrame) -> pd.DataFrame:
+        """The fold value entering every bucket of one key, from the buckets' summaries.
+
+        This runs over one row per bucket, not per record.
+        """
+        pdf = pdf.sort_values("_b")
+        r = None
+        out = []
+        for local, j, t in zip(pdf["_local"].tolist(), pdf["_j"].tolist(), pdf["_t"].tolist()):
+            out.append(r)
+            if j > 0:
+                r = local if r is None else r / (2.0**j) + t
+        return pd.DataFrame(
+            {"_key": pdf["_key"].to_numpy(), "_b": pdf["_b"].to_numpy(), "_r_in": pd.array(out, dtype="Float64")}
+        )
+
     staged = df.select(
         F.col(seq).cast("long").alias("_seq"),
         F.col(key).cast("long").alias("_key"),

@@ -188,3 +188,34 @@ WITH r AS (
 SELECT user_id, min(t) AS session_start, max(t) + 600000 AS session_end, count(*)::BIGINT AS cnt
 FROM g GROUP BY user_id, sid
 """
+
+
+def _over_parsed_csv(sql: str) -> str:
+    from eventide.plans.ingest import BEHAVIOR_CSV_INGEST_SQL
+
+    return sql.replace("FROM user_behavior", f"FROM ({BEHAVIOR_CSV_INGEST_SQL})")
+
+
+TOP_ITEMS_FROM_CSV_SQL = _over_parsed_csv(TOP_ITEMS_SQL)
+
+WINDOW_REPORT_TEXT_SQL = f"""
+SELECT window_end,
+  '=======================' || chr(10) || '窗口结束时间'
+  || strftime(make_timestamp(window_end * 1000), '%Y-%m-%d %H:%M:%S') || '.0' || chr(10)
+  || string_agg('No ' || rank || ': 商品ID = ' || item_id || ' 热门度 = ' || cnt || chr(10), '' ORDER BY rank)
+  || '======================' || chr(10) || chr(10) AS report
+FROM ({TOP_ITEMS_SQL}) GROUP BY window_end
+"""
+
+
+def _behavior_union_sql() -> str:
+    from eventide.plans.ingest import BEHAVIOR_CSV_INGEST_SQL
+
+    cols = "user_id, item_id, category_id, behavior, ts_s"
+    return (
+        f"SELECT {cols} FROM user_behavior UNION ALL "
+        f"SELECT {cols} FROM ({BEHAVIOR_CSV_INGEST_SQL})"
+    )
+
+
+BEHAVIOR_UNION_SQL = _behavior_union_sql()
