@@ -24,6 +24,7 @@ from eventide.session import scratch_path
 from eventide.sources.parsing import decode_value, parse_access_log, parse_sensor_messages
 from eventide.streaming.changelog import apply_changelog
 from eventide.sources.tables import read_table
+from eventide.streaming.panes import pane_counts_job, pane_window_writer
 from eventide.streaming.landing import arrival_bounds, land_chunks, landed_stream
 from eventide.streaming.runner import (
     END_OF_INPUT_S,
@@ -41,6 +42,10 @@ BEHAVIOR_DELAY_MS = 200
 SENSOR_DELAY_MS = 2_000
 LOG_DISORDER_MS = 1_000
 LOG_LATENESS_MS = 5_000
+MARKETING_WINDOW_MS = 3_600_000
+MARKETING_SLIDE_MS = 5_000
+# Channel of the end-of-input markers of the marketing stream; never emitted.
+END_CHANNEL = "\u0000end-of-input"
 
 
 def _delay(ms: int) -> str:
@@ -212,17 +217,38 @@ def unique_visitors_stream(
 def marketing_by_channel_stream(
     spark: SparkSession, base_dir: str, delay_ms: int = REPLAY_DELAY_MS
 ) -> DataFrame:
-    """Marketing counts per channel and behaviour in sliding hours, appended per window."""
+    """Marketing counts per channel and behaviour in one-hour windows sliding by five
+    seconds, each window appended once when it closes.
+
+    The stream keeps five-second panes, not 720 overlapping windows per event; closed
+    panes are assembled into windows by the sink (:mod:`eventide.streaming.panes`)."""
     root = scratch_path(spark, "marketing_by_channel_stream")
-    control, out = f"{root}/control", f"{root}/out"
+    control = f"{root}/control"
+    panes_out, progress_out, out = f"{root}/panes", f"{root}/progress", f"{root}/out"
     stream = feed_stream(spark, base_dir, "marketing_events", control)
-    job = channel_counts_job(stream, delay_ms)
-    schema = "channel string, behavior string, window_end bigint, cnt bigint"
-    ensure_table(spark, out, schema)
-    marker = {"user_id": -1, "behavior": "CLICK", "channel": "end-of-input",
-              "ts_ms": END_OF_INPUT_S * 1000}
-    _run_to_end(spark, job, f"{root}/checkpoint", batch_writer(out), control, "marketing_events",
-                marker)
+    kept = stream.where(
+        F.col("behavior").isNotNull()
+        & F.col("channel").isNotNull()
+        & F.col("ts_ms").isNotNull()
+        & (F.col("behavior") != F.lit("UNINSTALL"))
+    ).withColumn("ts", F.timestamp_millis("ts_ms"))
+    keys = ["channel", "behavior"]
+    job = pane_counts_job(kept, keys, "ts", MARKETING_SLIDE_MS, delay_ms)
+    ensure_table(spark, progress_out, "high_water bigint")
+    ensure_table(spark, out, "channel string, behavior string, window_end bigint, cnt bigint")
+    sink = pane_window_writer(
+        panes_out, progress_out, out, keys, MARKETING_WINDOW_MS, MARKETING_SLIDE_MS,
+        "channel string, behavior string, pane_end bigint, cnt bigint, batch_id int, hour bigint",
+        exclude=F.col("channel") == F.lit(END_CHANNEL),
+    )
+    checkpoint = f"{root}/checkpoint"
+    run_available(job, checkpoint, sink)
+    first_ms = END_OF_INPUT_S * 1000
+    second_ms = first_ms + delay_ms + MARKETING_WINDOW_MS + MARKETING_SLIDE_MS
+    for ts_ms in (first_ms, second_ms):
+        append_end_marker(spark, control, "marketing_events",
+                          {"user_id": -1, "behavior": "CLICK", "channel": END_CHANNEL, "ts_ms": ts_ms})
+    run_available(job, checkpoint, sink)
     return read_batches(spark, out).select("channel", "behavior", "window_end", "cnt")
 
 
