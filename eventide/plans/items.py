@@ -219,3 +219,31 @@ def _behavior_union_sql() -> str:
 
 
 BEHAVIOR_UNION_SQL = _behavior_union_sql()
+
+
+def top_categories(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` most-viewed categories in every one-hour window sliding by five
+    minutes; equal counts go to the smaller category id."""
+    views = page_views(read_table(spark, base_dir, "user_behavior")).where(
+        F.col("category_id").isNotNull()
+    )
+    counts = sliding_window_agg(
+        views.select("category_id", "event_ms"), ["category_id"], "event_ms", HOUR_MS, FIVE_MIN_MS
+    )
+    ranked = top_n(counts, ["window_end"], [F.desc("cnt"), F.asc("category_id")], n)
+    return ranked.select("window_end", "rank", "category_id", "cnt")
+
+
+TOP_CATEGORIES_SQL = """
+WITH v AS (
+  SELECT category_id, ts_s * 1000 AS t FROM user_behavior
+  WHERE behavior = 'pv' AND ts_s IS NOT NULL AND item_id IS NOT NULL AND category_id IS NOT NULL
+), c AS (
+  SELECT (t // 300000 + i) * 300000 AS window_end, category_id, count(*)::BIGINT AS cnt
+  FROM v, range(1, 13) AS r(i) GROUP BY ALL
+)
+SELECT window_end, rank, category_id, cnt FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, category_id)::BIGINT AS rank
+  FROM c
+) WHERE rank <= 5
+"""

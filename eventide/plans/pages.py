@@ -29,11 +29,16 @@ LATENESS_MS = 5_000
 ASSET_SUFFIXES = (".css", ".js", ".png", ".ico")
 
 
-def parsed_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows, _ = parse_access_log(read_table(spark, base_dir, "access_log"))
+def parsed_requests_of(lines: DataFrame) -> DataFrame:
+    """Parsed requests of raw ``(line_no, line)`` log rows, with ``event_ms``."""
+    rows, _ = parse_access_log(lines)
     return rows.withColumn("event_ms", F.unix_millis("ts"))
 
 
+def parsed_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return parsed_requests_of(read_table(spark, base_dir, "access_log"))
+
+
 def page_view_filter(rows: DataFrame, method: str = "GET") -> DataFrame:
     """Requests with exactly ``method`` whose URL does not end in an asset suffix."""
     is_asset = F.lit(False)
@@ -65,19 +70,36 @@ def top_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return rank_urls(page_view_counts(spark, base_dir))
 
 
-def requests_with_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
+def requests_with_watermark_of(lines: DataFrame) -> DataFrame:
     """Parsed requests with ``wm``, the watermark in force before each one."""
-    return watermark_before(parsed_requests(spark, base_dir), "line_no", "event_ms", DISORDER_MS)
+    return watermark_before(parsed_requests_of(lines), "line_no", "event_ms", DISORDER_MS)
 
 
-def page_views_replay(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Final per-URL window counts after late views are merged and refused ones left out."""
-    views = page_view_filter(requests_with_watermark(spark, base_dir)).select(
+def requests_with_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
+    return requests_with_watermark_of(read_table(spark, base_dir, "access_log"))
+
+
+def replay_counts_of(lines: DataFrame) -> DataFrame:
+    """Per-URL window counts of the accepted views of raw log rows replayed in order."""
+    views = page_view_filter(requests_with_watermark_of(lines)).select(
         "url", "event_ms", min_accepted_end(F.col("wm"), LATENESS_MS).alias("min_end")
     )
     return url_window_counts(views, "min_end")
 
 
+def late_views_of(lines: DataFrame) -> DataFrame:
+    """Page views of raw log rows that every one of their windows refuses."""
+    views = page_view_filter(requests_with_watermark_of(lines))
+    outcome = lateness_class(F.col("event_ms"), F.col("wm"), WINDOW_MS, SLIDE_MS, LATENESS_MS)
+    late = views.where(outcome == F.lit("side_output"))
+    return late.select("line_no", "ip", "user_id", "ts", "method", "url")
+
+
+def page_views_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final per-URL window counts after late views are merged and refused ones left out."""
+    return replay_counts_of(read_table(spark, base_dir, "access_log"))
+
+
 def top_pages_late(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top five URLs per window over the accepted views, as the late-aware job ends."""
     return rank_urls(page_views_replay(spark, base_dir))
@@ -92,10 +114,7 @@ def access_lateness_classes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_side_output(spark: SparkSession, base_dir: str) -> DataFrame:
     """Page views that every one of their windows refused as too late."""
-    views = page_view_filter(requests_with_watermark(spark, base_dir))
-    outcome = lateness_class(F.col("event_ms"), F.col("wm"), WINDOW_MS, SLIDE_MS, LATENESS_MS)
-    late = views.where(outcome == F.lit("side_output"))
-    return late.select("line_no", "ip", "user_id", "ts", "method", "url")
+    return late_views_of(read_table(spark, base_dir, "access_log"))
 
 
 # Reference SQL (DuckDB) for the jobs above.

@@ -192,3 +192,39 @@ SELECT (ts_s // 3600 + 1) * 3600000 AS window_end,
        count(DISTINCT {visitor_offset_sql('user_id')})::BIGINT AS uv_bitmap
 FROM user_behavior WHERE behavior = 'pv' AND ts_s IS NOT NULL GROUP BY 1
 """
+
+
+# Behaviour values of the funnel, in funnel order.
+FUNNEL_BEHAVIORS = ("pv", "fav", "cart", "buy")
+
+
+def behavior_funnel_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per tumbling hour: views, favourites, cart additions and purchases (behaviour
+    values matched exactly), distinct buyers, and purchases per thousand views.
+
+    One pass with conditional counts; distinct buyers go through (hour, user) first."""
+    rows = read_table(spark, base_dir, "user_behavior").where(F.col("ts_s").isNotNull())
+    hourly = rows.withColumn("window_end", tumbling_end(F.col("ts_s") * 1000, HOUR_MS))
+    per_user = hourly.groupBy("window_end", "user_id").agg(
+        *[F.count_if(F.col("behavior") == F.lit(b)).alias(b) for b in FUNNEL_BEHAVIORS]
+    )
+    funnel = per_user.groupBy("window_end").agg(
+        *[F.sum(b).cast("long").alias(b) for b in FUNNEL_BEHAVIORS],
+        F.count_if(F.col("user_id").isNotNull() & (F.col("buy") > 0)).cast("long").alias("buyers"),
+    )
+    per_mille = F.when(F.col("pv") > 0, F.round(F.col("buy") * 1000.0 / F.col("pv"), 3))
+    return funnel.select(
+        "window_end", *FUNNEL_BEHAVIORS, "buyers", per_mille.alias("buys_per_1000_views")
+    )
+
+
+BEHAVIOR_FUNNEL_HOURLY_SQL = """
+SELECT (ts_s // 3600 + 1) * 3600000 AS window_end,
+       count_if(behavior = 'pv')::BIGINT AS pv, count_if(behavior = 'fav')::BIGINT AS fav,
+       count_if(behavior = 'cart')::BIGINT AS cart, count_if(behavior = 'buy')::BIGINT AS buy,
+       count(DISTINCT CASE WHEN behavior = 'buy' THEN user_id END)::BIGINT AS buyers,
+       CASE WHEN count_if(behavior = 'pv') > 0
+            THEN round(count_if(behavior = 'buy') * 1000.0 / count_if(behavior = 'pv'), 3) END
+         AS buys_per_1000_views
+FROM user_behavior WHERE ts_s IS NOT NULL GROUP BY 1
+"""
