@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.prefix import running_agg
@@ -36,6 +36,10 @@ def tumbling_end(t: Column, size: int) -> Column:
     return (floor_div(t, size) + 1) * F.lit(size)
 
 
+# Window indices per bucket of the range-count running sum (about 23 hours of 5 s slides).
+RANGE_BUCKET = 1 << 14
+
+
 def sliding_window_agg(
     df: DataFrame,
     keys: Sequence[str],
@@ -45,6 +49,8 @@ def sliding_window_agg(
     count_name: str = "cnt",
     sums: dict[str, str] | None = None,
     min_end_col: str | None = None,
+    method: str = "panes",
+    range_bucket: int | None = None,
 ) -> DataFrame:
     """Count rows (and optionally sum columns) per key in every sliding window.
 
@@ -55,7 +61,10 @@ def sliding_window_agg(
     means no limit.
 
     When ``size`` is a multiple of ``slide`` the aggregation runs per pane, otherwise
-    every row is assigned to its windows directly.
+    every row is assigned to its windows directly. ``method="ranges"`` (counts only,
+    keys never null) turns every pane into one range of window indices and counts
+    overlapping ranges with a running sum (:func:`counts_from_ranges`), so the work
+    grows with the number of non-empty windows instead of panes times windows per pane.
     """
     sums = dict(sums or {})
     keys = list(keys)
@@ -82,6 +91,12 @@ def sliding_window_agg(
         if min_end_col is not None:
             first = F.greatest(first, F.coalesce(F.col("_lo"), first))
             partial = partial.where(first <= last)
+        if method == "ranges" and not sums:
+            ranges = partial.select(*keys, first.alias("_a"), last.alias("_b"), "_n")
+            out = counts_from_ranges(ranges, keys, count_name, range_bucket or RANGE_BUCKET)
+            return out.select(
+                *keys, (F.col("_k") * F.lit(slide)).alias("window_end"), count_name
+            )
         fanned = partial.select(
             *keys,
             F.explode(F.sequence(first, last)).alias("_k"),
@@ -126,6 +141,57 @@ def sliding_window_agg(
     )
 
 
+def counts_from_ranges(
+    ranges: DataFrame, keys: Sequence[str], count_name: str = "cnt", bucket_width: int = RANGE_BUCKET
+) -> DataFrame:
+    """Per key and integer index ``_k``, the total weight ``_n`` of the ranges
+    ``[_a, _b]`` that cover it; only indices with a positive total are returned.
+
+    Each range becomes two change points (``+_n`` at ``_a``, ``-_n`` after ``_b``); a
+    running sum over the change points of a key gives the total on every stretch up to
+    the next change point, which is then expanded to its indices. The running sum is
+    split by buckets of the index (carried between buckets through a small table), so a
+    key with very many ranges is spread over many tasks. Keys must not be null.
+    """
+    keys = list(keys)
+    change = F.explode(
+        F.array(
+            F.struct(F.col("_a").alias("k"), F.col("_n").alias("d")),
+            F.struct((F.col("_b") + 1).alias("k"), (-F.col("_n")).alias("d")),
+        )
+    )
+    deltas = ranges.select(*keys, change.alias("_e")).select(
+        *keys, F.col("_e.k").alias("_k"), F.col("_e.d").alias("_d")
+    )
+    deltas = deltas.withColumn("_bk", floor_div(F.col("_k"), bucket_width))
+    points = (
+        deltas.repartition(*keys, "_bk").groupBy(*keys, "_bk", "_k").agg(F.sum("_d").alias("_d"))
+    )
+    per_bucket = points.groupBy(*keys, "_bk").agg(
+        F.sum("_d").alias("_bt"), F.min("_k").alias("_bmin")
+    )
+    by_bucket = Window.partitionBy(*keys).orderBy("_bk")
+    carry = per_bucket.select(
+        *keys,
+        "_bk",
+        F.sum("_bt").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+        F.lead("_bmin").over(by_bucket).alias("_next_bmin"),
+    )
+    joined = points.join(carry, [*keys, "_bk"], "left")
+    inside = Window.partitionBy(*keys, "_bk").orderBy("_k")
+    total = F.coalesce(F.col("_carry"), F.lit(0)) + F.sum("_d").over(
+        inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    following = F.coalesce(F.lead("_k").over(inside), F.col("_next_bmin"))
+    live = joined.select(*keys, "_k", total.alias("_c"), following.alias("_next")).where(
+        F.col("_c") > 0
+    )
+    expanded = live.select(
+        *keys, F.explode(F.sequence(F.col("_k"), F.col("_next") - 1)).alias("_w"), "_c"
+    )
+    return expanded.select(*keys, F.col("_w").alias("_k"), F.col("_c").cast("long").alias(count_name))
+
+
 def tumbling_window_agg(
     df: DataFrame,
     keys: Sequence[str],

@@ -1,8 +1,9 @@
 """App promotion counts per channel and behaviour in one-hour windows sliding by 5 s.
 
-Each event lies in 720 windows. Counting per five-second pane first and fanning the
-pane counts out afterwards keeps the expansion on pre-aggregated rows: a busy channel
-with thousands of events in one pane expands once, not once per event.
+Each event lies in 720 windows. Events are counted per five-second pane first; every
+pane then covers a range of 720 window indices, and overlapping ranges are counted
+with a running sum over their change points, so the work grows with the number of
+non-empty windows rather than with 720 times the number of panes.
 """
 
 from __future__ import annotations
@@ -30,7 +31,9 @@ def promotion_events(events: DataFrame) -> DataFrame:
 
 def channel_window_counts(events: DataFrame) -> DataFrame:
     kept = promotion_events(events).select("channel", "behavior", "ts_ms")
-    counts = sliding_window_agg(kept, ["channel", "behavior"], "ts_ms", WINDOW_MS, SLIDE_MS)
+    counts = sliding_window_agg(
+        kept, ["channel", "behavior"], "ts_ms", WINDOW_MS, SLIDE_MS, method="ranges"
+    )
     return counts.select("channel", "behavior", "window_end", "cnt")
 
 

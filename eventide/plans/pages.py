@@ -1,8 +1,9 @@
 """Top pages: requests per page URL in ten-minute windows sliding by five seconds.
 
 Page views are parsed access-log rows with method exactly ``GET`` whose URL does not
-end in a static-asset suffix. Each view lies in 120 windows, so counts are built per
-five-second pane and fanned out afterwards.
+end in a static-asset suffix. Each view lies in 120 windows; counts are built per
+five-second pane and every pane's range of windows is counted with a running sum over
+range change points (parsed URLs are never null).
 
 The late-data jobs replay the streaming job: rows arrive in ``line_no`` order, the
 watermark trails the largest earlier log time by one second (over every parsed row,
@@ -49,7 +50,7 @@ def page_view_filter(rows: DataFrame, method: str = "GET") -> DataFrame:
 
 def url_window_counts(views: DataFrame, min_end_col: str | None = None) -> DataFrame:
     counts = sliding_window_agg(
-        views, ["url"], "event_ms", WINDOW_MS, SLIDE_MS, min_end_col=min_end_col
+        views, ["url"], "event_ms", WINDOW_MS, SLIDE_MS, min_end_col=min_end_col, method="ranges"
     )
     return counts.select("window_end", "url", "cnt")
 

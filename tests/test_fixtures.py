@@ -130,13 +130,15 @@ def test_running_agg_buckets_match_one_window(spark):
             assert a == b, (func, inclusive)
 
 
-def test_sliding_panes_match_direct_assignment(spark):
+@pytest.mark.parametrize("method", ["panes", "ranges"])
+def test_sliding_windows_match_direct_assignment(spark, method):
     rnd = random.Random(11)
-    rows = [(rnd.choice(["x", "y"]), rnd.randrange(0, 50_000), rnd.choice([None, 0, 20_000, 30_000]))
+    rows = [(rnd.choice(["x", "y"]), rnd.choice([rnd.randrange(0, 50_000), rnd.randrange(90_000, 91_000)]),
+             rnd.choice([None, 0, 20_000, 30_000]))
             for _ in range(500)]
     df = spark.createDataFrame(rows, "k string, t long, lo long")
     got = {(r.k, r.window_end): r.cnt for r in sliding_window_agg(
-        df, ["k"], "t", 10_000, 1_000, min_end_col="lo").collect()}
+        df, ["k"], "t", 10_000, 1_000, min_end_col="lo", method=method, range_bucket=4).collect()}
     want: dict = {}
     for k, t, lo in rows:
         for start in range((t // 1000 - 9) * 1000, t + 1, 1000):
