@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.hashing import bitmap_distinct_parts, offset_hash
+from eventide.operators.windows import floor_div
 from eventide.operators.ranking import top_n
 from eventide.operators.text import tokenize
 from eventide.session import scratch_path
@@ -38,6 +39,7 @@ from eventide.streaming.runner import (
 )
 
 REPLAY_DELAY_MS = 3 * 86_400_000
+HOUR_MS = 3_600_000
 BEHAVIOR_DELAY_MS = 200
 SENSOR_DELAY_MS = 2_000
 LOG_DISORDER_MS = 1_000
@@ -283,16 +285,33 @@ def word_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_per_key(read_batches(spark, out), ["word"], ["cnt"])
 
 
+def _touched_hours(batch: DataFrame) -> list[int]:
+    """The hours (window end // 1 h) a micro-batch touched: a handful of numbers."""
+    hours = batch.select(floor_div(F.col("window_end"), HOUR_MS).alias("h")).distinct()
+    return [row.h for row in hours.collect()]
+
+
+def _write_by_hour(df: DataFrame, path: str) -> None:
+    df.withColumn("hour", floor_div(F.col("window_end"), HOUR_MS)).write.mode(
+        "overwrite"
+    ).partitionBy("hour").parquet(path)
+
+
 def _hour_totals_writer(out_bits: str, out_hours: str):
-    """Upsert bucket bit counts, then the touched hours' totals, per micro-batch."""
+    """Upsert bucket bit counts, then the touched hours' totals, per micro-batch.
+
+    The keyed tables are partitioned by hour, so a batch reads back only the hours it
+    touched, not the whole table."""
+    bits_schema = "window_end bigint, bucket bigint, bits bigint, batch_id int, hour bigint"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{out_bits}/batch_id={batch_id}")
-        stored = spark.read.parquet(out_bits).where(F.col("batch_id") <= batch_id)
-        touched = batch.select("window_end").distinct()
-        latest = latest_per_key(stored.join(touched, "window_end", "left_semi"),
-                                ["window_end", "bucket"], ["bits"])
+        _write_by_hour(batch, f"{out_bits}/batch_id={batch_id}")
+        hours = _touched_hours(batch)
+        stored = spark.read.schema(bits_schema).parquet(out_bits).where(
+            F.col("hour").isin(hours) & (F.col("batch_id") <= batch_id)
+        )
+        latest = latest_per_key(stored, ["window_end", "bucket"], ["bits"])
         totals = latest.groupBy("window_end").agg(F.sum("bits").cast("long").alias("uv"))
         totals.write.mode("overwrite").parquet(f"{out_hours}/batch_id={batch_id}")
 
@@ -311,7 +330,8 @@ def uv_count_upsert(
 
 
 def _prepare_uv_tables(spark, root):
-    ensure_table(spark, f"{root}/bits", "window_end bigint, bucket bigint, bits bigint")
+    ensure_table(spark, f"{root}/bits", "window_end bigint, bucket bigint, bits bigint, hour bigint",
+                 partition_by="hour")
     ensure_table(spark, f"{root}/hours", "window_end bigint, uv bigint")
 
 
@@ -325,22 +345,36 @@ def _uv_table(spark, root):
     return latest_per_key(read_batches(spark, f"{root}/hours"), ["window_end"], ["uv"])
 
 
-def _rerank_writer(counts_out: str, ranks_out: str, changes_out: str | None, key: str, n: int):
+def _rerank_writer(
+    counts_out: str, ranks_out: str, changes_out: str | None, key: str, key_type: str, n: int
+):
     """Upsert window counts, re-rank the windows this batch touched, and optionally
-    write the change rows between their previous and new rankings."""
+    write the change rows between their previous and new rankings.
+
+    Counts and rankings are stored per batch and partitioned by hour of the window end;
+    a batch reads back only the hours it touched."""
+    counts_schema = f"window_end bigint, {key} {key_type}, cnt bigint, batch_id int, hour bigint"
+    ranks_schema = (
+        f"window_end bigint, rank bigint, {key} {key_type}, cnt bigint, batch_id int, hour bigint"
+    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{counts_out}/batch_id={batch_id}")
+        _write_by_hour(batch, f"{counts_out}/batch_id={batch_id}")
+        hours = _touched_hours(batch)
         touched = batch.select("window_end").distinct()
-        stored = spark.read.parquet(counts_out).where(F.col("batch_id") <= batch_id)
+        stored = spark.read.schema(counts_schema).parquet(counts_out).where(
+            F.col("hour").isin(hours) & (F.col("batch_id") <= batch_id)
+        )
         latest = latest_per_key(stored.join(touched, "window_end", "left_semi"),
                                 ["window_end", key], ["cnt"])
         ranked = top_n(latest, ["window_end"], [F.desc("cnt"), F.asc(key)], n).select(
             "window_end", "rank", key, "cnt"
         )
         if changes_out is not None:
-            before = spark.read.parquet(ranks_out).where(F.col("batch_id") < batch_id)
+            before = spark.read.schema(ranks_schema).parquet(ranks_out).where(
+                F.col("hour").isin(hours) & (F.col("batch_id") < batch_id)
+            )
             old = latest_per_key(before.join(touched, "window_end", "left_semi"),
                                  ["window_end", "rank"], [key, "cnt"])
             cols = ["window_end", "rank", key, "cnt"]
@@ -350,7 +384,7 @@ def _rerank_writer(counts_out: str, ranks_out: str, changes_out: str | None, key
                 add.select(F.lit(True).alias("is_add"), *cols)
             )
             changes.write.mode("overwrite").parquet(f"{changes_out}/batch_id={batch_id}")
-        ranked.write.mode("overwrite").parquet(f"{ranks_out}/batch_id={batch_id}")
+        _write_by_hour(ranked, f"{ranks_out}/batch_id={batch_id}")
 
     return write
 
@@ -371,8 +405,10 @@ def top_pages_stream(
     rejects_out, late_out = f"{root}/rejects", f"{root}/late"
     stream = feed_stream(spark, base_dir, "access_log", control)
     requests, rejects = parse_access_log(stream)
-    ensure_table(spark, counts_out, "window_end bigint, url string, cnt bigint")
-    ensure_table(spark, ranks_out, "window_end bigint, rank bigint, url string, cnt bigint")
+    ensure_table(spark, counts_out, "window_end bigint, url string, cnt bigint, hour bigint",
+                 partition_by="hour")
+    ensure_table(spark, ranks_out, "window_end bigint, rank bigint, url string, cnt bigint, hour bigint",
+                 partition_by="hour")
     ensure_table(spark, rejects_out, "line_no bigint, line string")
     run_available(rejects.select("line_no", "line"), f"{root}/rejects_checkpoint",
                   batch_writer(rejects_out))
@@ -380,7 +416,7 @@ def top_pages_stream(
                           disorder_ms + lateness_ms)
     job = url_counts_job(requests, disorder_ms, lateness_ms)
     run_available(job, f"{root}/checkpoint",
-                  _rerank_writer(counts_out, ranks_out, None, "url", n), "update")
+                  _rerank_writer(counts_out, ranks_out, None, "url", "string", n), "update")
     ranks = read_batches(spark, ranks_out)
     return latest_per_key(ranks, ["window_end", "rank"], ["url", "cnt"]).select(
         "window_end", "rank", "url", "cnt"
@@ -422,11 +458,14 @@ def top_items_changelog_stream(
     counts_out, ranks_out, changes_out = f"{root}/counts", f"{root}/ranks", f"{root}/changes"
     stream = feed_stream(spark, base_dir, "user_behavior", control)
     job = item_counts_job(stream, delay_ms)
-    ensure_table(spark, counts_out, "window_end bigint, item_id bigint, cnt bigint")
-    ensure_table(spark, ranks_out, "window_end bigint, rank bigint, item_id bigint, cnt bigint")
+    ensure_table(spark, counts_out, "window_end bigint, item_id bigint, cnt bigint, hour bigint",
+                 partition_by="hour")
+    ensure_table(spark, ranks_out,
+                 "window_end bigint, rank bigint, item_id bigint, cnt bigint, hour bigint",
+                 partition_by="hour")
     ensure_table(spark, changes_out, "is_add boolean, window_end bigint, rank bigint, item_id bigint, cnt bigint")
     run_available(job, f"{root}/checkpoint",
-                  _rerank_writer(counts_out, ranks_out, changes_out, "item_id", n), "update")
+                  _rerank_writer(counts_out, ranks_out, changes_out, "item_id", "bigint", n), "update")
     changes = read_batches(spark, changes_out).drop("batch_id")
     return apply_changelog(changes).select("window_end", "rank", "item_id", "cnt")
 

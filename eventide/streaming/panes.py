@@ -85,18 +85,14 @@ def pane_window_writer(
             )
         if exclude is not None:
             panes = panes.where(~exclude)
-        k = F.col("pane_end") / F.lit(slide_ms)
-        fanned = panes.select(
-            *keys,
-            F.explode(F.sequence(k.cast("long"), (k + per_window - 1).cast("long"))).alias("_k"),
-            "cnt",
+        # Only the windows closing now: ends in (lo, m_now] that also hold the pane.
+        k = (F.col("pane_end") / F.lit(slide_ms)).cast("long")
+        first = k if lo is None else F.greatest(k, F.lit(lo // slide_ms + 1))
+        last = F.least(k + F.lit(per_window - 1), F.lit(m_now // slide_ms))
+        fanned = panes.where(first <= last).select(
+            *keys, F.explode(F.sequence(first, last)).alias("_k"), "cnt"
         ).withColumn("window_end", F.col("_k") * F.lit(slide_ms))
-        closing = F.col("window_end") <= F.lit(m_now)
-        if lo is not None:
-            closing = closing & (F.col("window_end") > F.lit(lo))
-        windows = fanned.where(closing).groupBy(*keys, "window_end").agg(
-            F.sum("cnt").cast("long").alias("cnt")
-        )
+        windows = fanned.groupBy(*keys, "window_end").agg(F.sum("cnt").cast("long").alias("cnt"))
         windows.write.mode("overwrite").parquet(f"{windows_out}/batch_id={batch_id}")
 
     return write

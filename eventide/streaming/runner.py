@@ -65,9 +65,14 @@ def batch_writer(out_dir: str, transform: Callable[[DataFrame, int], DataFrame]
     return write
 
 
-def ensure_table(spark: SparkSession, out_dir: str, schema: T.StructType | str) -> None:
+def ensure_table(
+    spark: SparkSession, out_dir: str, schema: T.StructType | str, partition_by: str | None = None
+) -> None:
     """Create an empty batch folder so that readers see the schema before any batch."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{out_dir}/batch_id=-1")
+    writer = spark.createDataFrame([], schema).write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{out_dir}/batch_id=-1")
 
 
 def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
