@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.report import window_report
 from eventide.operators.ranking import top_n
+from eventide.operators.union import union_streams
 from eventide.operators.windows import session_windows, sliding_window_agg, tumbling_end
 from eventide.sources.parsing import parse_behavior_lines
 from eventide.sources.tables import read_table
@@ -98,11 +99,15 @@ def behavior_rowtime_view(
 ) -> DataFrame:
     """Behaviour rows with a declared event-time column ``ts``, registered as a view.
 
-    Rows without an event time are left out. The view is registered under
-    ``view_name`` for later SQL and its schema is logged.
+    Rows without an event time are left out. ``ts`` is declared as the event-time
+    column with the feed's 200 ms disorder bound (it takes effect when the same plan
+    runs on a stream), the view is registered under ``view_name`` for later SQL and its
+    schema is logged.
     """
     rows = read_table(spark, base_dir, "user_behavior").where(F.col("ts_s").isNotNull())
-    view = rows.select("line_no", "item_id", "behavior", F.timestamp_seconds("ts_s").alias("ts"))
+    view = rows.select(
+        "line_no", "item_id", "behavior", F.timestamp_seconds("ts_s").alias("ts")
+    ).withWatermark("ts", "200 milliseconds")
     view.createOrReplaceTempView(view_name)
     _log.info("view %s: %s", view_name, view.schema.simpleString())
     return spark.table(view_name)
@@ -113,7 +118,7 @@ def behavior_union(spark: SparkSession, base_dir: str) -> DataFrame:
     cols = ["user_id", "item_id", "category_id", "behavior", "ts_s"]
     typed = read_table(spark, base_dir, "user_behavior").select(*cols)
     parsed, _rejects = parse_behavior_lines(read_table(spark, base_dir, "behavior_csv"))
-    return typed.unionByName(parsed.select(*cols))
+    return union_streams(typed, parsed.select(*cols))
 
 
 def user_sessions(spark: SparkSession, base_dir: str, gap_s: int = 600) -> DataFrame:

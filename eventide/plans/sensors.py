@@ -62,7 +62,7 @@ def sensor_window_changelog(
 ) -> DataFrame:
     """The ten-second statistics as one SQL statement over a named view, delivered as
     change rows. A closed window never changes, so every row is an addition."""
-    readings = _readings(spark, base_dir)
+    readings = _readings(spark, base_dir).withWatermark("ts", "2 seconds")
     readings.createOrReplaceTempView(view_name)
     return spark.sql(WINDOW_STATS_STATEMENT.format(view=view_name))
 
