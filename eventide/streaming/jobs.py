@@ -44,6 +44,8 @@ BEHAVIOR_DELAY_MS = 200
 SENSOR_DELAY_MS = 2_000
 LOG_DISORDER_MS = 1_000
 LOG_LATENESS_MS = 5_000
+ITEM_WINDOW_MS = 3_600_000
+ITEM_SLIDE_MS = 300_000
 MARKETING_WINDOW_MS = 3_600_000
 MARKETING_SLIDE_MS = 5_000
 # Channel of the end-of-input markers of the marketing stream; never emitted.
@@ -173,18 +175,52 @@ def _run_to_end(spark, stream, checkpoint, sink, control_dir, table, marker, mod
     run_available(stream, checkpoint, sink, mode)
 
 
+# Item id of the end-of-input markers of the pane-based item streams; never emitted.
+END_ITEM = -(2**63)
+
+
+def _item_panes_run(spark, stream, root, delay_ms, n):
+    """Pane state for item views, ranked per closing window in the sink."""
+    control, panes_out, progress_out = f"{root}/control", f"{root}/panes", f"{root}/progress"
+    out = f"{root}/out"
+    views = stream.where(
+        (F.col("behavior") == F.lit("pv")) & F.col("ts_s").isNotNull() & F.col("item_id").isNotNull()
+    ).withColumn("ts", F.timestamp_seconds("ts_s"))
+    job = pane_counts_job(views, ["item_id"], "ts", ITEM_SLIDE_MS, delay_ms)
+    ensure_table(spark, progress_out, "high_water bigint")
+    ensure_table(spark, out, "window_end bigint, rank bigint, item_id bigint, cnt bigint")
+    sink = pane_window_writer(
+        panes_out, progress_out, out, ["item_id"], ITEM_WINDOW_MS, ITEM_SLIDE_MS,
+        "item_id bigint, pane_end bigint, cnt bigint, batch_id int, hour bigint",
+        exclude=F.col("item_id") == F.lit(END_ITEM),
+        transform=lambda windows: rank_items_batch(windows, n),
+    )
+    return job, sink, control, out
+
+
+def _close_item_panes(spark, job, checkpoint, sink, control, delay_ms):
+    first_s = END_OF_INPUT_S
+    second_s = first_s + (delay_ms + ITEM_WINDOW_MS + ITEM_SLIDE_MS) // 1000 + 1
+    for ts_s in (first_s, second_s):
+        append_end_marker(spark, control, "user_behavior",
+                          {**pv_end_marker(), "item_id": END_ITEM, "ts_s": ts_s})
+    run_available(job, checkpoint, sink)
+
+
 def top_items_stream(
     spark: SparkSession, base_dir: str, delay_ms: int = REPLAY_DELAY_MS, n: int = 5
 ) -> DataFrame:
-    """The top-item job as a stream: each window's top five appended once it closes."""
+    """The top-item job as a stream: each window's top five appended once it closes.
+
+    The stream keeps one view count per (item, five-minute pane) in state instead of
+    twelve overlapping windows; the sink assembles the windows that close in a batch
+    from the pane table and ranks them (:mod:`eventide.streaming.panes`)."""
     root = scratch_path(spark, "top_items_stream")
-    control, out = f"{root}/control", f"{root}/out"
-    stream = feed_stream(spark, base_dir, "user_behavior", control)
-    counts = item_counts_job(stream, delay_ms)
-    schema = "window_end bigint, rank bigint, item_id bigint, cnt bigint"
-    ensure_table(spark, out, schema)
-    sink = batch_writer(out, lambda batch, _: rank_items_batch(batch, n))
-    _run_to_end(spark, counts, f"{root}/checkpoint", sink, control, "user_behavior", pv_end_marker())
+    stream = feed_stream(spark, base_dir, "user_behavior", f"{root}/control")
+    job, sink, control, out = _item_panes_run(spark, stream, root, delay_ms, n)
+    checkpoint = f"{root}/checkpoint"
+    run_available(job, checkpoint, sink)
+    _close_item_panes(spark, job, checkpoint, sink, control, delay_ms)
     return read_batches(spark, out).select("window_end", "rank", "item_id", "cnt")
 
 
@@ -484,21 +520,21 @@ def resume_top_items(
     """The streaming top-item job stopped after some batches and restarted on the same
     checkpoint: the feed lands in ``chunks`` files in arrival order, one micro-batch per
     file; the first run sees ``first_run_chunks`` of them, the restarted run the rest.
-    The output equals one uninterrupted run: progress, window state and the
-    batch-idempotent sink all come back from the checkpoint folder."""
+    The output equals one uninterrupted run: read progress and pane state come back from
+    the checkpoint, the pane table and high-water mark from the sink folder, and every
+    sink write is keyed by batch id."""
     root = scratch_path(spark, "resume_top_items")
-    control, landing, out = f"{root}/control", f"{root}/landing", f"{root}/out"
+    landing = f"{root}/landing"
     feed = read_table(spark, base_dir, "user_behavior")
     bounds = arrival_bounds(feed, "line_no", chunks)
     land_chunks(feed, "line_no", bounds[:first_run_chunks], landing)
-    stream = landed_stream(spark, landing, "user_behavior", control)
-    counts = item_counts_job(stream, delay_ms)
-    ensure_table(spark, out, "window_end bigint, rank bigint, item_id bigint, cnt bigint")
-    sink = batch_writer(out, lambda batch, _: rank_items_batch(batch))
+    stream = landed_stream(spark, landing, "user_behavior", f"{root}/control")
+    job, sink, control, out = _item_panes_run(spark, stream, root, delay_ms, 5)
     checkpoint = f"{root}/checkpoint"
-    run_available(counts, checkpoint, sink)
+    run_available(job, checkpoint, sink)
     land_chunks(feed, "line_no", bounds[first_run_chunks:], landing)
-    _run_to_end(spark, counts, checkpoint, sink, control, "user_behavior", pv_end_marker())
+    run_available(job, checkpoint, sink)
+    _close_item_panes(spark, job, checkpoint, sink, control, delay_ms)
     return read_batches(spark, out).select("window_end", "rank", "item_id", "cnt")
 
 

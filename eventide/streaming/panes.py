@@ -52,8 +52,13 @@ def pane_window_writer(
     slide_ms: int,
     panes_table_schema: str,
     exclude: F.Column | None = None,
+    transform=None,
 ):
-    """``foreachBatch`` function turning closed panes into closed sliding windows."""
+    """``foreachBatch`` function turning closed panes into closed sliding windows.
+
+    ``transform``, when given, maps the DataFrame of windows closing in a batch
+    (``keys, window_end, cnt``) to the rows written, for example a top-N per window:
+    every window in it is complete, so per-window results are final."""
     keys = list(keys)
     per_window = size_ms // slide_ms
     panes_schema = panes_table_schema
@@ -93,6 +98,8 @@ def pane_window_writer(
             *keys, F.explode(F.sequence(first, last)).alias("_k"), "cnt"
         ).withColumn("window_end", F.col("_k") * F.lit(slide_ms))
         windows = fanned.groupBy(*keys, "window_end").agg(F.sum("cnt").cast("long").alias("cnt"))
+        if transform is not None:
+            windows = transform(windows)
         windows.write.mode("overwrite").parquet(f"{windows_out}/batch_id={batch_id}")
 
     return write

@@ -86,14 +86,35 @@ def latest_per_key(table: DataFrame, keys: list[str], values: list[str]) -> Data
     return table.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_l.{v}").alias(v) for v in values])
 
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def state_partitions_for(spark: SparkSession) -> int | None:
+    """State partitions for a new streaming query: the cluster's default parallelism
+    (total executor cores), so every micro-batch runs one state task per core rather
+    than the batch-oriented shuffle default."""
+    try:
+        return max(1, spark.sparkContext.defaultParallelism)
+    except Exception:
+        return None
+
+
 def run_available(
     stream: DataFrame,
     checkpoint: str,
     sink: Callable[[DataFrame, int], None],
     output_mode: str = "append",
     name: str | None = None,
+    state_partitions: int | None = None,
 ):
-    """Process everything available now, in micro-batches, and wait for the end."""
+    """Process everything available now, in micro-batches, and wait for the end.
+
+    A new query takes ``state_partitions`` (default :func:`state_partitions_for`) as its
+    number of shuffle and state partitions; Spark records it in the checkpoint, so a
+    restarted query keeps it. The session's own setting is left as it was.
+    """
+    spark = stream.sparkSession
+    parts = state_partitions or state_partitions_for(spark)
     writer = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(sink)
@@ -102,6 +123,12 @@ def run_available(
     )
     if name:
         writer = writer.queryName(name)
-    query = writer.start()
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    if parts:
+        spark.conf.set(SHUFFLE_PARTITIONS, str(parts))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)
     query.awaitTermination()
     return query
