@@ -231,7 +231,7 @@ def user_keyed_process(
     spark: SparkSession,
     base_dir: str,
     delay_ms: int = 3 * 86_400_000,
-    buckets: int = 64,
+    buckets: int = 8,
     n: int = 5,
 ) -> DataFrame:
     """The top-item ranking computed by per-key user logic with map state and
