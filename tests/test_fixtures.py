@@ -205,7 +205,7 @@ def test_behavior_parser_is_strict(spark):
 
 
 def test_text_jobs_on_four_lines(spark):
-    lines = ["hello world", "hello flink", "hello spark", "hello scala"]
+    lines = ["hello world", "hello stream", "hello spark", "hello scala"]
     df = spark.createDataFrame(list(enumerate(lines)), "line_no long, value string")
     toks = tokenize(df)
     assert toks.count() == 8
