@@ -49,10 +49,12 @@ def parse_log_time(text: Column) -> Column:
     return F.when(text.rlike(LOG_TIME_TEXT), parsed)
 
 
-def _split_valid(df: DataFrame, ok: Column, strict: bool, what: str) -> tuple[DataFrame, Column]:
+def _validity(ok: Column, strict: bool, what: str) -> Column:
+    """The validity flag of a parsed line; in strict mode an invalid line fails the job."""
+    ok = F.coalesce(ok, F.lit(False))
     if strict:
         ok = F.when(ok, F.lit(True)).otherwise(F.raise_error(F.lit(f"unparseable {what}")))
-    return df, ok
+    return ok
 
 
 def parse_behavior_lines(
@@ -80,9 +82,9 @@ def parse_behavior_lines(
         & typed["behavior"].isNotNull()
         & typed["ts_s"].isNotNull()
     )
-    _, ok = _split_valid(lines, ok, strict, "behaviour line")
+    ok = _validity(ok, strict, "behaviour line")
     keep = [c for c in lines.columns if c != line_col]
-    flagged = lines.withColumn("_ok", F.coalesce(ok, F.lit(False)))
+    flagged = lines.withColumn("_ok", ok)
     rows = flagged.where("_ok").select(*keep, *[v.alias(k) for k, v in typed.items()])
     rejects = flagged.where(~F.col("_ok")).drop("_ok")
     return rows, rejects
@@ -108,9 +110,9 @@ def parse_access_log(
     }
     ok = F.size(parts) >= 7
     ok = ok & (F.length(field(parts, 6)) > 0) & typed["ts"].isNotNull()
-    _, ok = _split_valid(lines, ok, strict, "access log line")
+    ok = _validity(ok, strict, "access log line")
     keep = [c for c in lines.columns if c != line_col]
-    flagged = lines.withColumn("_ok", F.coalesce(ok, F.lit(False)))
+    flagged = lines.withColumn("_ok", ok)
     rows = flagged.where("_ok").select(*keep, *[v.alias(k) for k, v in typed.items()])
     rejects = flagged.where(~F.col("_ok")).drop("_ok")
     return rows, rejects
@@ -145,9 +147,9 @@ def parse_sensor_messages(
         & typed["ts_s"].isNotNull()
         & typed["temp"].isNotNull()
     )
-    _, ok = _split_valid(decoded, ok, strict, "sensor message")
+    ok = _validity(ok, strict, "sensor message")
     keep = [c for c in decoded.columns if c != value_col]
-    flagged = decoded.withColumn("_ok", F.coalesce(ok, F.lit(False)))
+    flagged = decoded.withColumn("_ok", ok)
     rows = flagged.where("_ok").select(*keep, *[v.alias(k) for k, v in typed.items()])
     rejects = flagged.where(~F.col("_ok")).drop("_ok")
     return rows, rejects

@@ -281,3 +281,14 @@ def test_scan_text_keeps_lines_verbatim(spark, tmp_path):
     path.write_text("hello world\n\n   \nend scala \n", encoding="utf-8")
     got = [r.value for r in scan_text(spark, str(path)).collect()]
     assert got == ["hello world", "", "   ", "end scala "]
+
+
+def test_strict_parsing_fails_on_a_bad_line(spark):
+    # Made-up lines for the test: one valid, one malformed.
+    df = spark.createDataFrame([(0, "1,2,3,pv,10"), (1, "not a line")], "line_no long, line string")
+    rows, _ = parse_behavior_lines(df, strict=True)
+    with pytest.raises(Exception) as failure:
+        rows.collect()
+    assert "unparseable behaviour line" in str(failure.value)
+    ok, _ = parse_behavior_lines(df.where("line_no = 0"), strict=True)
+    assert ok.count() == 1
