@@ -19,6 +19,7 @@ from eventide.sources.tables import read_table
 HOUR_MS = 3_600_000
 SALT_BUCKETS = 10
 LINE_BUCKET = 1 << 20
+DAY_MS = 86_400_000
 
 
 def hourly_views(behavior: DataFrame) -> DataFrame:
@@ -220,11 +221,48 @@ def behavior_funnel_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 BEHAVIOR_FUNNEL_HOURLY_SQL = """
 SELECT (ts_s // 3600 + 1) * 3600000 AS window_end,
-       count_if(behavior = 'pv')::BIGINT AS pv, count_if(behavior = 'fav')::BIGINT AS fav,
-       count_if(behavior = 'cart')::BIGINT AS cart, count_if(behavior = 'buy')::BIGINT AS buy,
+       count(*) FILTER (WHERE behavior = 'pv')::BIGINT AS pv, count(*) FILTER (WHERE behavior = 'fav')::BIGINT AS fav,
+       count(*) FILTER (WHERE behavior = 'cart')::BIGINT AS cart, count(*) FILTER (WHERE behavior = 'buy')::BIGINT AS buy,
        count(DISTINCT CASE WHEN behavior = 'buy' THEN user_id END)::BIGINT AS buyers,
-       CASE WHEN count_if(behavior = 'pv') > 0
-            THEN round(count_if(behavior = 'buy') * 1000.0 / count_if(behavior = 'pv'), 3) END
+       CASE WHEN count(*) FILTER (WHERE behavior = 'pv') > 0
+            THEN round(count(*) FILTER (WHERE behavior = 'buy') * 1000.0 / count(*) FILTER (WHERE behavior = 'pv'), 3) END
          AS buys_per_1000_views
 FROM user_behavior WHERE ts_s IS NOT NULL GROUP BY 1
 """
+
+
+def category_conversion_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day and category: views, favourites, cart additions and purchases
+    (behaviour values matched exactly), distinct buyers, and purchases per thousand
+    views. Rows without a category or event time are left out.
+
+    The busy category of the feed collapses in the map-side partial aggregation;
+    distinct buyers go through (day, category, user) first."""
+    rows = read_table(spark, base_dir, "user_behavior").where(
+        F.col("ts_s").isNotNull() & F.col("category_id").isNotNull()
+    )
+    daily = rows.withColumn("window_end", tumbling_end(F.col("ts_s") * 1000, DAY_MS))
+    per_user = daily.groupBy("window_end", "category_id", "user_id").agg(
+        *[F.count_if(F.col("behavior") == F.lit(b)).alias(b) for b in FUNNEL_BEHAVIORS]
+    )
+    funnel = per_user.groupBy("window_end", "category_id").agg(
+        *[F.sum(b).cast("long").alias(b) for b in FUNNEL_BEHAVIORS],
+        F.count_if(F.col("user_id").isNotNull() & (F.col("buy") > 0)).cast("long").alias("buyers"),
+    )
+    per_mille = F.when(F.col("pv") > 0, F.round(F.col("buy") * 1000.0 / F.col("pv"), 3))
+    return funnel.select(
+        "window_end", "category_id", *FUNNEL_BEHAVIORS, "buyers",
+        per_mille.alias("buys_per_1000_views"),
+    )
+
+
+CATEGORY_CONVERSION_DAILY_SQL = """
+SELECT (ts_s // 86400 + 1) * 86400000 AS window_end, category_id,
+       count(*) FILTER (WHERE behavior = 'pv')::BIGINT AS pv, count(*) FILTER (WHERE behavior = 'fav')::BIGINT AS fav,
+       count(*) FILTER (WHERE behavior = 'cart')::BIGINT AS cart, count(*) FILTER (WHERE behavior = 'buy')::BIGINT AS buy,
+       count(DISTINCT CASE WHEN behavior = 'buy' THEN user_id END)::BIGINT AS buyers,
+       CASE WHEN count(*) FILTER (WHERE behavior = 'pv') > 0
+            THEN round(count(*) FILTER (WHERE behavior = 'buy') * 1000.0 / count(*) FILTER (WHERE behavior = 'pv'), 3) END
+         AS buys_per_1000_views
+FROM user_behavior WHERE ts_s IS NOT NULL AND category_id IS NOT NULL GROUP BY 1, 2
+"""

@@ -77,6 +77,7 @@ BATCH = [
     (marketing.marketing_by_channel, marketing.MARKETING_BY_CHANNEL_SQL),
     (items.top_categories, items.TOP_CATEGORIES_SQL),
     (traffic.behavior_funnel_hourly, traffic.BEHAVIOR_FUNNEL_HOURLY_SQL),
+    (traffic.category_conversion_daily, traffic.CATEGORY_CONVERSION_DAILY_SQL),
     (user_functions.user_scalar_function, user_functions.USER_SCALAR_FUNCTION_SQL),
     (user_functions.user_fold_per_key, students.ROLLING_REDUCE_SQL),
     (user_functions.user_incremental_aggregate, user_functions.USER_INCREMENTAL_AGGREGATE_SQL),
