@@ -325,3 +325,21 @@ def user_function_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
         _close_classifier,
         "line_no bigint, url_class string",
     )
+
+
+USER_FUNCTION_LIFECYCLE_SQL = """
+WITH p AS (SELECT line_no, string_split(line, ' ') AS f FROM access_log),
+r AS (
+  SELECT line_no, f[7] AS url FROM p
+  WHERE len(f) >= 7 AND length(f[7]) > 0
+    AND regexp_full_match(f[4], '[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND try_strptime(f[4], '%d/%m/%Y:%H:%M:%S') IS NOT NULL
+)
+SELECT line_no,
+  CASE WHEN regexp_matches(url, '\\.(css|js|png|ico|jpg|woff2)(\\?.*)?$', 'i') THEN 'asset'
+       WHEN regexp_matches(url, '^/api/', 'i') THEN 'api'
+       WHEN regexp_matches(url, '^/search', 'i') THEN 'search'
+       WHEN regexp_matches(url, '.', 'i') THEN 'page'
+       ELSE 'other' END AS url_class
+FROM r
+"""

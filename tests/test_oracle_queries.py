@@ -82,6 +82,7 @@ BATCH = [
     (user_functions.user_fold_per_key, students.ROLLING_REDUCE_SQL),
     (user_functions.user_incremental_aggregate, user_functions.USER_INCREMENTAL_AGGREGATE_SQL),
     (user_functions.user_window_function, user_functions.USER_WINDOW_FUNCTION_SQL),
+    (user_functions.user_function_lifecycle, user_functions.USER_FUNCTION_LIFECYCLE_SQL),
 ]
 
 STREAMS = [
