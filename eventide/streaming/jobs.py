@@ -24,6 +24,7 @@ from eventide.operators.text import tokenize
 from eventide.session import scratch_path
 from eventide.sources.parsing import decode_value, parse_access_log, parse_sensor_messages
 from eventide.streaming.changelog import apply_changelog
+from eventide.streaming.keyed import KeyedProcessor, keyed_process
 from eventide.sources.tables import read_table
 from eventide.streaming.panes import pane_counts_job, pane_window_writer
 from eventide.streaming.landing import arrival_bounds, land_chunks, landed_stream
@@ -558,3 +559,59 @@ def resume_uv_upsert(
     land_chunks(feed, "line_no", bounds[first_run_chunks:], landing)
     _run_uv_upsert(stream, root, delay_ms)
     return _uv_table(spark, root)
+
+
+# ---------------------------------------------------------------------------
+# Count windows on a stream
+
+
+class CountWindowAverages(KeyedProcessor):
+    """Per sensor, the mean temperature of every block of ``size`` consecutive
+    readings in arrival order, emitted as soon as the block is complete.
+
+    State is the number of readings so far and the last ``size - 1`` temperatures, so
+    it stays bounded however long the sensor reports."""
+
+    def __init__(self, size: int = 10):
+        self.size = size
+
+    def process(self, key, rows, state):
+        seen, buffer = state.value or (0, [])
+        ordered = rows.sort_values(["timestamp", "partition", "offset"], kind="stable")
+        out = []
+        for temp, arrival in zip(ordered["temp"].tolist(), ordered["timestamp"].tolist()):
+            seen += 1
+            buffer.append(temp)
+            if seen % self.size == 0:
+                out.append({"id": key[0], "window_no": seen // self.size,
+                            "avg_temp": sum(buffer) / len(buffer), "last_arrival": arrival})
+                buffer = []
+        state.value = (seen, buffer)
+        return out
+
+
+def sensor_count_tumbling_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean temperature per sensor over every block of ten readings, computed on the
+    sensor topic read as a stream with per-sensor keyed state; complete blocks are
+    appended as they fill."""
+    from pyspark.sql import types as T
+
+    root = scratch_path(spark, "sensor_count_tumbling_stream")
+    control, out = f"{root}/control", f"{root}/out"
+    stream = feed_stream(spark, base_dir, "sensor_feed", control)
+    readings, _ = parse_sensor_messages(decode_value(stream))
+    schema = T.StructType(
+        [
+            T.StructField("id", T.StringType()),
+            T.StructField("window_no", T.LongType()),
+            T.StructField("avg_temp", T.DoubleType()),
+            T.StructField("last_arrival", T.TimestampType()),
+        ]
+    )
+    blocks = keyed_process(
+        readings.select("id", "temp", "timestamp", "partition", "offset"),
+        ["id"], CountWindowAverages(), schema, timeout="NoTimeout",
+    )
+    ensure_table(spark, out, schema)
+    run_available(blocks, f"{root}/checkpoint", batch_writer(out))
+    return read_batches(spark, out).select("id", "window_no", "avg_temp", "last_arrival")

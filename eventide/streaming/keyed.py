@@ -56,8 +56,10 @@ def keyed_process(
     processor: KeyedProcessor,
     output_schema: T.StructType,
     output_mode: str = "append",
+    timeout: str = "EventTimeTimeout",
 ) -> DataFrame:
-    """Run ``processor`` per key over a stream that carries a watermark."""
+    """Run ``processor`` per key over a stream. With the default event-time timeout the
+    stream must carry a watermark; ``timeout="NoTimeout"`` runs logic without timers."""
     names = output_schema.fieldNames()
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], group_state) -> Iterator[pd.DataFrame]:
@@ -81,5 +83,5 @@ def keyed_process(
         yield pd.DataFrame(out, columns=names)
 
     return stream.groupBy(*keys).applyInPandasWithState(
-        step, output_schema, _STATE_SCHEMA, output_mode, "EventTimeTimeout"
+        step, output_schema, _STATE_SCHEMA, output_mode, timeout
     )
