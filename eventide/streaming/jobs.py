@@ -615,3 +615,39 @@ def sensor_count_tumbling_stream(spark: SparkSession, base_dir: str) -> DataFram
     ensure_table(spark, out, schema)
     run_available(blocks, f"{root}/checkpoint", batch_writer(out))
     return read_batches(spark, out).select("id", "window_no", "avg_temp", "last_arrival")
+
+
+# ---------------------------------------------------------------------------
+# Session windows on a stream
+
+
+def sessions_job(behavior: DataFrame, delay_ms: int = BEHAVIOR_DELAY_MS, gap_s: int = 600) -> DataFrame:
+    """Per user, event-time sessions closed by ``gap_s`` seconds without activity; each
+    session is appended once the watermark passes its end (last event plus the gap)."""
+    rows = behavior.where(F.col("user_id").isNotNull() & F.col("ts_s").isNotNull()).withColumn(
+        "ts", F.timestamp_seconds("ts_s")
+    )
+    sessions = rows.withWatermark("ts", _delay(delay_ms)).groupBy(
+        "user_id", F.session_window("ts", f"{gap_s} seconds").alias("session")
+    ).agg(F.count(F.lit(1)).alias("cnt"))
+    return sessions.select(
+        "user_id",
+        F.unix_millis(F.col("session.start")).alias("session_start"),
+        F.unix_millis(F.col("session.end")).alias("session_end"),
+        "cnt",
+    )
+
+
+def user_sessions_stream(
+    spark: SparkSession, base_dir: str, delay_ms: int = REPLAY_DELAY_MS
+) -> DataFrame:
+    """User sessions as a stream emits them: session windows in append mode, closed at
+    the end of the input by the end-of-input marker (whose own session never closes)."""
+    root = scratch_path(spark, "user_sessions_stream")
+    control, out = f"{root}/control", f"{root}/out"
+    stream = feed_stream(spark, base_dir, "user_behavior", control)
+    ensure_table(spark, out, "user_id bigint, session_start bigint, session_end bigint, cnt bigint")
+    marker = {**pv_end_marker(), "user_id": END_ITEM}
+    _run_to_end(spark, sessions_job(stream, delay_ms), f"{root}/checkpoint", batch_writer(out),
+                control, "user_behavior", marker)
+    return read_batches(spark, out).select("user_id", "session_start", "session_end", "cnt")

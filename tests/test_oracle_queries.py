@@ -99,6 +99,7 @@ STREAMS = [
     (stream_jobs.resume_uv_upsert, traffic.UNIQUE_VISITORS_BITMAP_SQL),
     (user_functions.user_keyed_process, items.TOP_ITEMS_SQL),
     (stream_jobs.sensor_count_tumbling_stream, sensors.SENSOR_COUNT_TUMBLING_SQL),
+    (stream_jobs.user_sessions_stream, items.USER_SESSIONS_SQL),
 ]
 
 
