@@ -63,3 +63,27 @@ def window_report(
         F.lit(CLOSE_RULE + "\n\n"),
     )
     return per_window.select("window_end", report.alias("report"))
+
+
+# Label of the page-view total line of an hourly report.
+TOTAL_LABEL = "pv的总数："
+# Key caption of page-ranking reports.
+URL_LABEL = "URL"
+
+
+def total_report(
+    totals: DataFrame,
+    value_col: str,
+    window_label: str = WINDOW_END_LABEL,
+    total_label: str = TOTAL_LABEL,
+) -> DataFrame:
+    """One ``(window_end, report)`` row per window of a ``(window_end, value)`` table: the
+    window end and the total, framed like the ranking reports."""
+    report = F.concat(
+        F.lit(OPEN_RULE + "\n" + window_label),
+        utc_millis_text(F.col("window_end")),
+        F.lit("\n" + total_label),
+        F.col(value_col).cast("string"),
+        F.lit("\n" + CLOSE_RULE + "\n\n"),
+    )
+    return totals.select("window_end", report.alias("report"))

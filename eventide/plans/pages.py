@@ -180,3 +180,20 @@ SELECT line_no, ip, user_id, ts, method, url
 FROM ({_WITH_WM})
 WHERE {_VIEW_FILTER} AND wm IS NOT NULL AND (t // 5000 + 120) * 5000 - 1 + 5000 <= wm
 """
+
+
+def top_pages_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One printable text block per window listing its five most requested URLs."""
+    from eventide.functions.report import URL_LABEL, window_report
+
+    return window_report(top_pages(spark, base_dir), key_col="url", key_label=URL_LABEL)
+
+
+TOP_PAGES_REPORT_SQL = f"""
+SELECT window_end,
+  '=======================' || chr(10) || '窗口结束时间'
+  || strftime(make_timestamp(window_end * 1000), '%Y-%m-%d %H:%M:%S') || '.0' || chr(10)
+  || string_agg('No ' || rank || ': URL = ' || url || ' 热门度 = ' || cnt || chr(10), '' ORDER BY rank)
+  || '======================' || chr(10) || chr(10) AS report
+FROM ({TOP_PAGES_SQL}) GROUP BY window_end
+"""

@@ -266,3 +266,19 @@ SELECT (ts_s // 86400 + 1) * 86400000 AS window_end, category_id,
          AS buys_per_1000_views
 FROM user_behavior WHERE ts_s IS NOT NULL AND category_id IS NOT NULL GROUP BY 1, 2
 """
+
+
+def page_views_hourly_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One printable text block per hour with its page-view total."""
+    from eventide.functions.report import total_report
+
+    return total_report(page_views_hourly(spark, base_dir), "pv")
+
+
+PAGE_VIEWS_HOURLY_REPORT_SQL = f"""
+SELECT window_end,
+  '=======================' || chr(10) || '窗口结束时间'
+  || strftime(make_timestamp(window_end * 1000), '%Y-%m-%d %H:%M:%S') || '.0' || chr(10)
+  || 'pv的总数：' || pv || chr(10) || '======================' || chr(10) || chr(10) AS report
+FROM ({PAGE_VIEWS_HOURLY_SQL})
+"""

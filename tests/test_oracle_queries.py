@@ -76,6 +76,8 @@ BATCH = [
     (traffic.hourly_traffic_summary, traffic.HOURLY_TRAFFIC_SUMMARY_SQL),
     (marketing.marketing_by_channel, marketing.MARKETING_BY_CHANNEL_SQL),
     (items.top_categories, items.TOP_CATEGORIES_SQL),
+    (traffic.page_views_hourly_report, traffic.PAGE_VIEWS_HOURLY_REPORT_SQL),
+    (pages.top_pages_report, pages.TOP_PAGES_REPORT_SQL),
     (traffic.behavior_funnel_hourly, traffic.BEHAVIOR_FUNNEL_HOURLY_SQL),
     (traffic.category_conversion_daily, traffic.CATEGORY_CONVERSION_DAILY_SQL),
     (user_functions.user_scalar_function, user_functions.USER_SCALAR_FUNCTION_SQL),
