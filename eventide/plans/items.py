@@ -6,8 +6,9 @@ sliding by five minutes and keeps the top five per window, equal counts going to
 smaller ``item_id``.
 
 Plan: scan (pruned to three columns, filter pushed into Parquet) -> partial count per
-(item, five-minute pane) -> fan each pane out to its 12 windows -> count per
-(item, window) -> partial top-5 per window before the shuffle -> final top-5.
+(item, five-minute pane) -> each pane becomes a range of 12 window indices, counted with
+a running sum over range change points -> partial top-5 per window before the shuffle
+-> final top-5.
 """
 
 from __future__ import annotations
@@ -46,7 +47,9 @@ def item_window_counts(
 ) -> DataFrame:
     """``(window_end, item_id, cnt)``: views per item in every sliding window."""
     views = page_views(behavior).select("item_id", "event_ms")
-    counts = sliding_window_agg(views, ["item_id"], "event_ms", size_ms, slide_ms)
+    counts = sliding_window_agg(
+        views, ["item_id"], "event_ms", size_ms, slide_ms, method="ranges"
+    )
     return counts.select("window_end", "item_id", "cnt")
 
 
@@ -233,7 +236,8 @@ def top_categories(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
         F.col("category_id").isNotNull()
     )
     counts = sliding_window_agg(
-        views.select("category_id", "event_ms"), ["category_id"], "event_ms", HOUR_MS, FIVE_MIN_MS
+        views.select("category_id", "event_ms"), ["category_id"], "event_ms", HOUR_MS,
+        FIVE_MIN_MS, method="ranges",
     )
     ranked = top_n(counts, ["window_end"], [F.desc("cnt"), F.asc("category_id")], n)
     return ranked.select("window_end", "rank", "category_id", "cnt")

@@ -42,7 +42,8 @@ def top_items_replay(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.col("behavior") == F.lit("pv")) & F.col("ts_s").isNotNull() & F.col("item_id").isNotNull()
     ).select("item_id", "event_ms", min_accepted_end(F.col("wm"), 0).alias("min_end"))
     counts = sliding_window_agg(
-        views, ["item_id"], "event_ms", HOUR_MS, FIVE_MIN_MS, min_end_col="min_end"
+        views, ["item_id"], "event_ms", HOUR_MS, FIVE_MIN_MS, min_end_col="min_end",
+        method="ranges",
     )
     return rank_items(counts.select("window_end", "item_id", "cnt"))
 
