@@ -162,6 +162,7 @@ def _log_line(time: str, url: str) -> str:
 
 
 def test_access_log_replay_with_lateness(spark):
+    # Made-up requests for the test: out-of-order times and blank lines.
     p, q = "/presentations/", "/present"
     lines = [_log_line("10:25:49", p), _log_line("10:25:50", p), _log_line("10:25:51", p),
              _log_line("10:25:52", p), "", _log_line("10:25:46", p), _log_line("10:25:53", p),
@@ -179,6 +180,7 @@ def test_access_log_replay_with_lateness(spark):
 
 
 def test_log_parser_rejects_odd_lines(spark):
+    # Made-up log lines for the test, most of them deliberately malformed.
     lines = ["", "a b c", _log_line("31/02/2015", "/x").replace("17/05/2015:", ""),
              "1.1.1.1 - - 2015-05-17T10:00:00 +0000 GET /x",
              "1.1.1.1 - - 17/05/2015:24:00:00 +0000 GET /x",
