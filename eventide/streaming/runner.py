@@ -52,14 +52,22 @@ def append_end_marker(spark: SparkSession, control_dir: str, table: str, row: di
     spark.createDataFrame([values], schema).write.mode("append").parquet(control_dir)
 
 
-def batch_writer(out_dir: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
+def batch_writer(
+    out_dir: str,
+    transform: Callable[[DataFrame, int], DataFrame] | None = None,
+    label: str | None = None,
+):
     """``foreachBatch`` function writing each micro-batch to ``out_dir/batch_id=N``.
 
-    Overwriting the batch's own folder makes a retried batch idempotent.
+    Overwriting the batch's own folder makes a retried batch idempotent. ``label``, when
+    given, is added as a constant ``label`` column, so that several jobs can append to
+    one table and stay apart.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         result = transform(batch, batch_id) if transform else batch
+        if label is not None:
+            result = result.withColumn("label", F.lit(label))
         result.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
     return write

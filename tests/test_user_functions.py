@@ -181,3 +181,16 @@ def test_keyed_process_timers_emit_and_clear(spark, tmp_path):
     got = sorted((r.user_id, r.cnt) for r in read_batches(spark, out).collect())
     assert (1, 2) in got and (2, 1) in got and (1, 1) in got
     assert sorted(g for g in got if g[0] != -1) == [(1, 1), (1, 2), (2, 1)]
+
+
+def test_batch_writer_is_idempotent_and_labels_rows(spark, tmp_path):
+    from eventide.streaming.runner import batch_writer, read_batches
+
+    out = str(tmp_path / "sink")
+    write = batch_writer(out, label="report")
+    batch = spark.createDataFrame([(1,), (2,)], "v long")
+    write(batch, 0)
+    write(batch, 0)
+    write(batch.where("v = 2"), 1)
+    got = sorted((r.batch_id, r.v, r.label) for r in read_batches(spark, out).collect())
+    assert got == [(0, 1, "report"), (0, 2, "report"), (1, 2, "report")]
