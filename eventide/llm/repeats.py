@@ -2,9 +2,9 @@
 
 Every byte covered by a ``length``-byte string that also starts elsewhere is removed. A full
 suffix array has an entry per byte, several times the size of the text. Here only some suffixes
-are entered, chosen by content: among the short grams of each ``length``-byte string, the one
+are entered, chosen by content: among the 96-byte grams of each ``length``-byte string, the one
 with the smallest hash. Equal strings choose equal grams, so they meet in the index although
-only about one suffix in ninety is in it. Neighbouring strings that choose the same gram form
+only about one suffix in fifty is in it. Neighbouring strings that choose the same gram form
 one *segment* and one entry, ordered by the gram's hash and then the segment's.
 
 The index is a logarithmic family of such arrays. A batch of documents adds a sorted array on
@@ -30,10 +30,11 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import carried, join_document, read_table, stage
+from eventide.llm.common import carried, discard, join_document, read_table, stage
 
 LENGTH = 200
-GRAM = 16
+# Longer grams are shared less often by chance; shorter ones need fewer entries.
+GRAM = 96
 # Odd factors of the two rolling hashes.
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 # Bytes hashed at once; pieces overlap, so that long texts need bounded memory.
@@ -122,6 +123,16 @@ class SuffixIndex:
 
     def __init__(self, length: int = LENGTH, arrays: list[tuple[int, DataFrame]] | None = None):
         self.length, self.arrays = length, list(arrays or [])
+        self.written: list[DataFrame] = []  # tables of this object, for close()
+
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        self.written.append(stage(df, name))
+        return self.written[-1]
+
+    def close(self) -> None:
+        """Delete the tables that this object wrote, when the index is not needed any more."""
+        while self.written:
+            discard(self.written.pop())
 
     def add(self, rows: DataFrame) -> None:
         """Enter a batch of documents (``id``, ``mark``, ``text``)."""
@@ -130,14 +141,19 @@ class SuffixIndex:
             lambda batches: _entries(batches, length),
             f"gram long, whole long, id {kind}, mark long, start int, count int",
         )
-        level = 0
+        level, merged = 0, []
         # Equal levels merge; the merged array is written once, however many levels it climbs.
         while any(at == level for at, _ in self.arrays):
-            entries = entries.union(next(a for at, a in self.arrays if at == level))
+            merged.append(next(a for at, a in self.arrays if at == level))
+            entries = entries.union(merged[-1])
             self.arrays = [(at, a) for at, a in self.arrays if at != level]
             level += 1
         ordered = entries.repartition("gram").sortWithinPartitions("gram", "whole")
-        self.arrays.append((level, stage(ordered, f"suffixes-{level}")))
+        self.arrays.append((level, self._stage(ordered, f"suffixes-{level}")))
+        for old in merged:
+            if any(old is table for table in self.written):
+                self.written = [table for table in self.written if table is not old]
+                discard(old)
 
     def scan(self) -> tuple[DataFrame, DataFrame]:
         """Merge-scan all levels: the entries whose segment occurs twice or more, and one
@@ -147,30 +163,31 @@ class SuffixIndex:
         shared = entries.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
         near = entries.join(shared, "gram")
         place = F.struct("id", "mark", "start", "count")
-        distinct = stage(near.groupBy("gram", "whole").agg(F.count("*").alias("n"), F.min(place).alias("place")), "segments")
+        distinct = self._stage(near.groupBy("gram", "whole").agg(F.count("*").alias("n"), F.min(place).alias("place")), "segments")
         several = distinct.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram")
         twice = entries.join(distinct.where("n > 1").select("gram", "whole"), ["gram", "whole"])
-        mixed = distinct.join(several, "gram").select("place.*", (F.col("n") == 1).alias("alone"))
+        mixed = self._stage(distinct.join(several, "gram").select(
+            "place.*", (F.col("n") == 1).alias("alone"), F.monotonically_increasing_id().alias("segment")), "mixed-segments")
         return twice.select("id", "mark", "start", "count"), mixed
 
 
 def _strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Two hashes of every string in the listed segments."""
+    """Two hashes of every string in the listed segments, and the string's number if its
+    segment is alone. A segment has at most ``length`` strings, so numbers do not clash."""
     for batch in batches:
+        found: list[tuple[np.ndarray, ...]] = []
         for i, text in _texts(batch):
             data = np.frombuffer(text, np.uint8)
             for s in batch["listed"][i].as_py():
-                for at in range(s["start"], s["start"] + s["count"], PIECE - length):
-                    stop = min(at + PIECE - length, s["start"] + s["count"])
-                    piece = data[at : stop + length - 1]
-                    a, b = (_rolling(piece, length, f).view(np.int64) for f in FACTORS)
-                    n = stop - at
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(a), pa.array(b), batch["id"].take(pa.array(np.full(n, i))),
-                         pa.array(np.full(n, batch["mark"][i].as_py())), pa.array(np.arange(at, stop, dtype=np.int32)),
-                         pa.array(np.full(n, s["alone"]))],
-                        ["a", "b", "id", "mark", "start", "alone"],
-                    )
+                piece = data[s["start"] : s["start"] + s["count"] + length - 1]
+                a, b = (_rolling(piece, length, f).view(np.int64) for f in FACTORS)
+                number = s["segment"] * length + np.arange(len(a)) if s["alone"] else np.full(len(a), -1)
+                found.append((a, b.astype(np.int32), number))
+                if len(found) >= 4096:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["a", "b", "string"])
+                    found = []
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["a", "b", "string"])
 
 
 def repeated(docs: DataFrame, length: int = LENGTH, batches: int = 2) -> DataFrame:
@@ -182,17 +199,25 @@ def repeated(docs: DataFrame, length: int = LENGTH, batches: int = 2) -> DataFra
     for part in range(batches):
         index.add(rows.where(F.pmod(F.xxhash64("id", "mark"), F.lit(batches)) == part))
     whole, mixed = index.scan()
-    listed = mixed.groupBy("id", "mark").agg(F.collect_list(F.struct("start", "count", "alone")).alias("listed"))
-    strings = join_document(rows, listed, "inner").select("id", "mark", "text", "listed").mapInArrow(
-        lambda b: _strings(b, length), f"a long, b long, id {kind}, mark long, start int, alone boolean")
+    listed = mixed.groupBy("id", "mark").agg(
+        F.collect_list(F.struct("start", "count", "alone", "segment")).alias("listed"))
+    strings = join_document(rows, listed, "inner").select("text", "listed").mapInArrow(
+        lambda b: _strings(b, length), "a long, b int, string long")
     # A string of a lone segment is repeated if another segment has it too.
-    edges = (
-        strings.groupBy("a", "b").agg(F.count("*").alias("n"), F.collect_set(
-            F.when(F.col("alone"), F.struct("id", "mark", "start"))).alias("places"))
-        .where("n > 1").select(F.inline("places")).withColumn("count", F.lit(1))
+    twice = (
+        strings.groupBy("a", "b").agg(
+            F.count("*").alias("n"), F.collect_list(F.when(F.col("string") >= 0, F.col("string"))).alias("strings"))
+        .where("n > 1").select(F.explode("strings").alias("string"))
     )
-    return stage(whole.union(edges).groupBy("id", "mark").agg(
+    offsets = twice.groupBy(F.floor(F.col("string") / length).alias("segment")).agg(
+        F.sort_array(F.collect_list((F.col("string") % length).cast("int"))).alias("at"))
+    edges = stage(offsets, "repeated-strings").join(mixed, "segment").select(
+        "id", "mark", F.explode("at").alias("at"), "start").select(
+        "id", "mark", (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("count"))
+    runs = stage(whole.union(edges).groupBy("id", "mark").agg(
         F.array_sort(F.collect_set(F.struct("start", "count"))).alias("runs")), "repeats")
+    index.close()
+    return runs
 
 
 def cut(text: bytes, runs: list[dict], length: int) -> tuple[bytes, int]:
