@@ -10,6 +10,7 @@ over many tasks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import pandas as pd
@@ -169,7 +170,7 @@ def rolling_halving_fold(
         for local, j, t in zip(pdf["_local"].tolist(), pdf["_j"].tolist(), pdf["_t"].tolist()):
             out.append(r)
             if j > 0:
-                r = local if r is None else r / (2.0**j) + t
+                r = local if r is None else math.ldexp(r, -j) + t
         return pd.DataFrame(
             {"_key": pdf["_key"].to_numpy(), "_b": pdf["_b"].to_numpy(), "_r_in": pd.array(out, dtype="Float64")}
         )

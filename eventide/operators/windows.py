@@ -208,25 +208,29 @@ def session_windows(
     keys: Sequence[str],
     time_col: str,
     gap: int,
+    per_time: dict[str, Column],
     aggs: Sequence[Column],
     bucket_width: int | None = None,
 ) -> DataFrame:
     """Per key, sessions of rows whose consecutive times are at most ``gap`` apart.
 
-    Returns ``keys + [session_start, session_end] + aggs`` where ``session_start`` is
-    the first time and ``session_end`` the last time plus ``gap`` (same unit as
-    ``time_col``). A gap larger than ``gap`` starts a new session.
+    Rows are first reduced to one per key and time, with the aggregates ``per_time``;
+    ``aggs`` combine those per session. Returns ``keys + [session_start, session_end] +
+    aggs`` where ``session_start`` is the first time and ``session_end`` the last time plus
+    ``gap`` (same unit as ``time_col``). A gap larger than ``gap`` starts a new session.
 
-    A row starts a session when the latest earlier time of its key is missing or more
+    A time starts a session when the latest earlier time of its key is missing or more
     than ``gap`` before it; its session is the latest start at or before it. Both are
-    running maxima, computed per ``bucket_width`` slice of time (see
+    running maxima over distinct times, so the order of equal times cannot matter. They are
+    computed per ``bucket_width`` slice of time (see
     :func:`eventide.operators.prefix.running_agg`), so a busy key is spread over many
     tasks instead of being sorted in one.
     """
     keys = list(keys)
     t = F.col(time_col)
     bucket = floor_div(t, bucket_width) if bucket_width else None
-    prev = running_agg(df, keys, [time_col], t, "max", "_prev", inclusive=False, bucket=bucket)
+    times = df.groupBy(*keys, time_col).agg(*(v.alias(k) for k, v in per_time.items()))
+    prev = running_agg(times, keys, [time_col], t, "max", "_prev", inclusive=False, bucket=bucket)
     marked = prev.withColumn(
         "_start", F.when(F.col("_prev").isNull() | (t - F.col("_prev") > F.lit(gap)), t)
     )

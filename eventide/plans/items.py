@@ -22,7 +22,7 @@ from eventide.functions.report import window_report
 from eventide.operators.ranking import top_n
 from eventide.operators.union import union_streams
 from eventide.operators.windows import session_windows, sliding_window_agg, tumbling_end
-from eventide.sources.parsing import parse_behavior_lines
+from eventide.sources.parsing import event_seconds, parse_behavior_lines
 from eventide.sources.tables import read_table
 
 _log = logging.getLogger(__name__)
@@ -37,9 +37,9 @@ def page_views(behavior: DataFrame, behavior_value: str = "pv") -> DataFrame:
     time and an item, with ``event_ms`` added."""
     return behavior.where(
         (F.col("behavior") == F.lit(behavior_value))
-        & F.col("ts_s").isNotNull()
+        & event_seconds(F.col("ts_s")).isNotNull()
         & F.col("item_id").isNotNull()
-    ).withColumn("event_ms", F.col("ts_s") * F.lit(1000))
+    ).withColumn("event_ms", event_seconds(F.col("ts_s")) * F.lit(1000))
 
 
 def item_window_counts(
@@ -127,15 +127,16 @@ def behavior_union(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_sessions(spark: SparkSession, base_dir: str, gap_s: int = 600) -> DataFrame:
     """Per user, event-time sessions closed by ``gap_s`` seconds without activity."""
     rows = read_table(spark, base_dir, "user_behavior").where(
-        F.col("user_id").isNotNull() & F.col("ts_s").isNotNull()
+        F.col("user_id").isNotNull() & event_seconds(F.col("ts_s")).isNotNull()
     )
-    rows = rows.select("user_id", (F.col("ts_s") * 1000).alias("event_ms"))
+    rows = rows.select("user_id", (event_seconds(F.col("ts_s")) * 1000).alias("event_ms"))
     sessions = session_windows(
         rows,
         ["user_id"],
         "event_ms",
         gap_s * 1000,
-        [F.count(F.lit(1)).alias("cnt")],
+        {"n": F.count(F.lit(1))},
+        [F.sum("n").alias("cnt")],
         bucket_width=DAY_MS,
     )
     return sessions.select("user_id", "session_start", "session_end", "cnt")

@@ -32,7 +32,9 @@ COUNT_SLIDE = 5
 
 
 def _readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sensor_readings(spark, base_dir).withColumn("event_ms", F.col("ts_s") * F.lit(1000))
+    return sensor_readings(spark, base_dir).where("ts is not null").withColumn(
+        "event_ms", F.col("ts_s") * F.lit(1000)
+    )
 
 
 def sensor_window_stats_of(readings: DataFrame) -> DataFrame:
@@ -86,7 +88,8 @@ def sensor_session_stats(spark: SparkSession, base_dir: str) -> DataFrame:
         ["id"],
         "event_ms",
         SESSION_GAP_MS,
-        [F.count(F.lit(1)).alias("cnt"), F.avg("temp").alias("avg_temp")],
+        {"n": F.count(F.lit(1)), "total": F.sum("temp")},
+        [F.sum("n").alias("cnt"), (F.sum("total") / F.sum("n")).alias("avg_temp")],
         bucket_width=DAY_MS,
     )
     return sessions.select("id", "session_start", "session_end", "cnt", "avg_temp")

@@ -19,6 +19,8 @@ DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Log time written exactly as dd/MM/yyyy:HH:mm:ss.
 LOG_TIME_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 LOG_TIME_FORMAT = "dd/MM/yyyy:HH:mm:ss"
+# Epoch seconds up to which microseconds, with room for a window, fit into 64 bits.
+LAST_SECOND = 9_000_000_000_000
 
 
 def split_keep_empty(col: Column, sep: str) -> Column:
@@ -38,6 +40,12 @@ def parse_integer(text: Column, type_name: str) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast(type_name))
 
 
+def event_seconds(seconds: Column) -> Column:
+    """Epoch seconds that are an event time: null beyond what a timestamp can hold.
+    Such values come from broken clocks; their rows belong to no window."""
+    return F.when(seconds.between(-LAST_SECOND, LAST_SECOND), seconds)
+
+
 def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
 
@@ -130,7 +138,7 @@ def parse_sensor_messages(
 
     Valid when the value is not null, fields 0 to 2 exist, the id is not empty, field 1
     is a plain signed integer in BIGINT range and field 2 a plain decimal number. Ids
-    keep their case. Returns ``(rows, rejects)``; rows replace the value by
+    keep their case. ``ts`` is null where :func:`event_seconds` finds no event time. Returns ``(rows, rejects)``; rows replace the value by
     ``id, ts_s, temp, ts``.
     """
     parts = split_keep_empty(F.col(value_col), ",")
@@ -139,7 +147,7 @@ def parse_sensor_messages(
         "id": field(parts, 0),
         "ts_s": ts_s,
         "temp": parse_decimal(field(parts, 2)),
-        "ts": F.timestamp_seconds(ts_s),
+        "ts": F.timestamp_seconds(event_seconds(ts_s)),
     }
     ok = (
         F.col(value_col).isNotNull()

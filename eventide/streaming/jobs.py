@@ -519,8 +519,8 @@ def resume_top_items(
     first_run_chunks: int = 3,
 ) -> DataFrame:
     """The streaming top-item job stopped after some batches and restarted on the same
-    checkpoint: the feed lands in ``chunks`` files in arrival order, one micro-batch per
-    file; the first run sees ``first_run_chunks`` of them, the restarted run the rest.
+    checkpoint: the feed lands in ``chunks`` parts in arrival order; the first run sees
+    ``first_run_chunks`` of them, the restarted run the rest.
     The output equals one uninterrupted run: read progress and pane state come back from
     the checkpoint, the pane table and high-water mark from the sink folder, and every
     sink write is keyed by batch id."""

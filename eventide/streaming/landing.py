@@ -29,23 +29,19 @@ def arrival_bounds(feed: DataFrame, order_col: str, chunks: int) -> list[tuple[i
 def land_chunks(
     feed: DataFrame, order_col: str, bounds: list[tuple[int, int]], landing_dir: str
 ) -> None:
-    """Append one file per range of ``order_col`` to ``landing_dir``, in order."""
+    """Append the rows of each range of ``order_col`` to ``landing_dir``, range after range."""
     for start, stop in bounds:
         part = feed.where((F.col(order_col) >= start) & (F.col(order_col) < stop))
-        part.coalesce(1).write.mode("append").parquet(landing_dir)
+        part.write.mode("append").parquet(landing_dir)
 
 
 def landed_stream(
-    spark: SparkSession, landing_dir: str, table: str, control_dir: str, files_per_batch: int = 1
+    spark: SparkSession, landing_dir: str, table: str, control_dir: str
 ) -> DataFrame:
-    """The landed files as a stream (``files_per_batch`` files per micro-batch), unioned
-    with the control stream that carries the end-of-input marker."""
+    """The landed files as a stream, each run taking what has landed since the last one,
+    unioned with the control stream that carries the end-of-input marker."""
     schema = SCHEMAS[table]
-    data = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+    data = spark.readStream.schema(schema).parquet(landing_dir)
     spark.createDataFrame([], schema).write.mode("append").parquet(control_dir)
     control = spark.readStream.schema(schema).parquet(control_dir)
     return data.unionByName(control)

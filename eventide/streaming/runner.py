@@ -36,10 +36,11 @@ def feed_stream(
     """The stored feed ``table`` read as a stream, unioned with the control stream that
     carries the end-of-input marker."""
     schema = SCHEMAS[table]
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    reader = spark.readStream.schema(schema)
     for key, value in options.items():
         reader = reader.option(key, value)
-    data = reader.parquet(base_dir)
+    # The table may be one file or a folder of part files; a pattern takes either.
+    data = reader.parquet(f"{base_dir}/{table}.parque[t]")
     spark.createDataFrame([], schema).write.mode("append").parquet(control_dir)
     control = spark.readStream.schema(schema).parquet(control_dir)
     return data.unionByName(control)

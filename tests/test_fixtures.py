@@ -26,9 +26,8 @@ from eventide.sources.parsing import (
 )
 from eventide.sources.tables import STUDENTS, TOPIC_RECORDS, USER_BEHAVIOR
 
-BASE = 1511658000  # 2017-11-26 01:00:00 UTC
-ITEM_OFFSETS = {1715: [0, 180, 330, 3600], 2244074: [60, 240, 600], 3611281: [120, 300],
-                1256540: [540]}
+BASE = 1_704_067_200  # 2024-01-01 00:00:00 UTC
+ITEM_OFFSETS = {7: [0, 240, 3000], 8: [30, 3700], 9: [300, 360]}
 
 
 def _behavior_rows(spark):
@@ -47,35 +46,35 @@ def _rankings(df):
     return out
 
 
-def test_top_items_on_ten_views(spark):
+def test_top_items_on_a_few_views(spark):
     got = _rankings(top_items_of(_behavior_rows(spark)))
-    full = [(1715, 3), (2244074, 3), (3611281, 2), (1256540, 1)]
-    expected = {300: [(1715, 2), (2244074, 2), (3611281, 1)],
-                600: [(1715, 3), (2244074, 2), (3611281, 2), (1256540, 1)]}
-    for end in range(900, 3601, 300):
-        expected[end] = full
-    expected[3900] = [(1715, 2), (1256540, 1), (2244074, 1), (3611281, 1)]
-    expected[4200] = [(1715, 1), (2244074, 1)]
-    for end in range(4500, 7201, 300):
-        expected[end] = [(1715, 1)]
+    # A view counts in the twelve windows that end in the hour after it.
+    expected = {300: [(7, 2), (8, 1)], 3900: [(9, 2), (7, 1), (8, 1)]}
+    for end in range(600, 3001, 300):
+        expected[end] = [(7, 2), (9, 2), (8, 1)]
+    for end in (3300, 3600):
+        expected[end] = [(7, 3), (9, 2), (8, 1)]
+    for end in range(4200, 6601, 300):
+        expected[end] = [(7, 1), (8, 1)]
+    for end in (6900, 7200):
+        expected[end] = [(8, 1)]
     assert got == expected
-    assert sum(len(v) for v in got.values()) == 63
 
 
 def test_top_items_cut_off_at_n(spark):
     got = _rankings(top_items_of(_behavior_rows(spark), n=2))
-    assert got[600] == [(1715, 3), (2244074, 2)]
+    assert got[600] == [(7, 2), (9, 2)]
     assert all(len(v) <= 2 for v in got.values())
 
 
 def test_hourly_page_views(spark):
     got = {r.window_end // 1000 - BASE: r.pv for r in page_views_hourly_of(_behavior_rows(spark)).collect()}
-    assert got == {3600: 9, 7200: 1}
+    assert got == {3600: 6, 7200: 1}
 
 
 @pytest.mark.parametrize(
     "user_id, offset",
-    [(543462, 398203944), (9223372036854775807, 206843804), (-5, 2798),
+    [(9223372036854775807, 206843804), (-5, 2798),
      (421322185, 401275712), (508399918, 401275712)],
 )
 def test_visitor_hash(spark, user_id, offset):
@@ -84,20 +83,20 @@ def test_visitor_hash(spark, user_id, offset):
 
 
 def test_students_rolling(spark):
-    rows = [(1, "s1", 18, 3, 90.0), (2, "s2", 20, 4, 90.0), (3, "s3", 34, 3, 80.0),
-            (4, "s4", 59, 4, 100.0), (5, "s5", None, 3, 100.0), (6, None, 12, 3, None)]
+    rows = [(1, "ana", 21, 1, 70.0), (2, "ben", 25, 2, 60.0), (3, "cem", 30, 1, 80.0),
+            (4, "dia", 28, 2, 90.0), (5, "eli", None, 1, 95.0), (6, None, 19, 1, None)]
     df = spark.createDataFrame(rows, STUDENTS)
     maxed = {r.seq: (r.name, r.age) for r in rolling_simple(
         df, "classes", "seq", "age", "max", "age", ["name", "grade"]).collect()}
-    assert maxed[3] == ("s1", 34) and maxed[4] == ("s2", 59) and maxed[5] == ("s1", 34)
+    assert maxed[3] == ("ana", 30) and maxed[4] == ("ben", 28) and maxed[5] == ("ana", 30)
     best = {r.seq: (r.src_seq, r.name, r.age) for r in rolling_extreme_row(
         df, "classes", "seq", "age", True, ["name", "grade"]).collect()}
-    assert best[3] == (3, "s3", 34) and best[4] == (4, "s4", 59) and best[6] == (3, "s3", 34)
+    assert best[3] == (3, "cem", 30) and best[4] == (4, "dia", 28) and best[6] == (3, "cem", 30)
     low = {r.seq: (r.src_seq, r.age) for r in rolling_extreme_row(
         df, "classes", "seq", "age", False, ["name", "grade"]).collect()}
-    assert low[6] == (6, 12) and low[5] == (1, 18)
+    assert low[6] == (6, 19) and low[5] == (1, 21)
     folded = {r.seq: r.grade for r in rolling_halving_fold(df, "classes", "seq", "grade", "grade").collect()}
-    assert folded == {1: 90.0, 2: 90.0, 3: 85.0, 4: 95.0, 5: 92.5, 6: 92.5}
+    assert folded == {1: 70.0, 2: 60.0, 3: 75.0, 4: 75.0, 5: 85.0, 6: 85.0}
 
 
 def test_halving_fold_across_buckets_matches_sequential(spark):
@@ -152,31 +151,27 @@ def test_sessions_split_and_merge_at_the_gap(spark):
     rows = [(1, 0), (1, 600_000), (1, 1_200_001), (1, 1_200_001), (2, 5), (1, 5_000_000)]
     df = spark.createDataFrame(rows, "u long, t long")
     got = sorted(tuple(r) for r in session_windows(
-        df, ["u"], "t", 600_000, [F.count(F.lit(1)).alias("cnt")], bucket_width=1_000_000).collect())
+        df, ["u"], "t", 600_000, {"n": F.count(F.lit(1))}, [F.sum("n").alias("cnt")], bucket_width=1_000_000).collect())
     assert got == [(1, 0, 1_200_000, 2), (1, 1_200_001, 1_800_001, 2),
                    (1, 5_000_000, 5_600_000, 1), (2, 5, 600_005, 1)]
 
 
 def _log_line(time: str, url: str) -> str:
-    return f"83.149.9.216 - - 17/05/2015:{time} +0000 GET {url}"
+    return f"192.0.2.7 - - 17/05/2015:{time} +0000 GET {url}"
 
 
 def test_access_log_replay_with_lateness(spark):
-    # Made-up requests for the test: out-of-order times and blank lines.
-    p, q = "/presentations/", "/present"
-    lines = [_log_line("10:25:49", p), _log_line("10:25:50", p), _log_line("10:25:51", p),
-             _log_line("10:25:52", p), "", _log_line("10:25:46", p), _log_line("10:25:53", p),
-             _log_line("10:25:43", p), _log_line("10:25:47", q), _log_line("10:25:54", p),
-             _log_line("10:25:55", p), "", _log_line("10:14:55", p), _log_line("10:14:53", p),
-             "", _log_line("10:25:56", p), "", _log_line("10:14:55", p), "",
-             _log_line("10:25:58", p)]
-    df = spark.createDataFrame(list(enumerate(lines, start=1)), "line_no long, line string")
+    # Made-up requests for the test. After 12:00:07 the watermark is 12:00:06: the request of
+    # 11:49:50 is too late for all its windows, that of 11:50:08 only reaches its last one.
+    times = [("12:00:01", "/a"), ("12:00:07", "/a"), ("12:00:03", "/b"), ("11:49:50", "/a"), ("11:50:08", "/a")]
+    rows = [(i, _log_line(t, url)) for i, (t, url) in enumerate(times, start=1)]
+    df = spark.createDataFrame([*rows, (6, "")], "line_no long, line string")
     counts = {(r.url, r.window_end): r.cnt for r in replay_counts_of(df).collect()}
-    assert len(counts) == 242
-    day = calendar.timegm((2015, 5, 17, 10, 25, 50)) * 1000
-    assert [counts[(p, day + i * 5000)] for i in range(3)] == [3, 8, 11]
-    assert [counts[(q, day + i * 5000)] for i in range(3)] == [1, 1, 1]
-    assert sorted(r.line_no for r in late_views_of(df).collect()) == [13, 14, 18]
+    noon = calendar.timegm((2015, 5, 17, 12, 0, 0)) * 1000
+    assert len(counts) == 121 + 120
+    assert [counts[("/a", noon + s * 1000)] for s in (5, 10, 600, 605)] == [2, 2, 2, 1]
+    assert counts[("/b", noon + 5000)] == 1
+    assert [r.line_no for r in late_views_of(df).collect()] == [4]
 
 
 def test_log_parser_rejects_odd_lines(spark):
@@ -207,13 +202,13 @@ def test_behavior_parser_is_strict(spark):
 
 
 def test_text_jobs_on_four_lines(spark):
-    lines = ["hello world", "hello stream", "hello spark", "hello scala"]
+    lines = ["red fox", "red hen", "red owl", "red scala"]
     df = spark.createDataFrame(list(enumerate(lines)), "line_no long, value string")
     toks = tokenize(df)
     assert toks.count() == 8
-    assert {r.token for r in df.select(first_token(F.col("value")).alias("token")).collect()} == {"hello"}
+    assert {r.token for r in df.select(first_token(F.col("value")).alias("token")).collect()} == {"red"}
     counts = {r.word: r.cnt for r in word_counts(toks).collect()}
-    assert counts["hello"] == 4 and counts["scala"] == 1
+    assert counts["red"] == 4 and counts["scala"] == 1
     assert df.where(~F.col("value").endswith("scala")).count() == 3
 
 
@@ -225,12 +220,10 @@ def test_tokens_keep_empty_and_odd_tokens(spark):
                    (3, 0, "x\ty"), (4, 0, "café"), (4, 1, "café"), (5, 0, "Hello,"), (5, 1, "hello")]
 
 
-def test_sensor_window_stats_recorded_output(spark):
-    t0 = calendar.timegm((2019, 1, 17, 9, 43, 0))
-    readings = [("sensor_1", t0 + 12, "35.8"), ("sensor_1", t0 + 21, "33.3"),
-                ("sensor_1", t0 + 25, "35.8"), ("sensor_6", t0 + 22, "15.4"),
-                ("sensor_7", t0 + 23, "6.7"), ("sensor_10", t0 + 24, "38.1"),
-                ("sensor_1", t0 + 33, "37.1")]
+def test_sensor_window_stats_on_a_few_readings(spark):
+    t0 = calendar.timegm((2024, 5, 6, 7, 8, 0))
+    readings = [("sensor_2", t0 + 3, "20.0"), ("sensor_2", t0 + 9, "22.0"),
+                ("sensor_2", t0 + 10, "25.5"), ("sensor_4", t0 + 19, "-3.5")]
     records = [(None, f"{i},{t},{v}".encode(), "sensor", 0, off, datetime.fromtimestamp(t, timezone.utc), 0)
                for off, (i, t, v) in enumerate(readings)]
     # Made-up malformed messages for the test: a tombstone, NaN, too few fields.
@@ -241,9 +234,7 @@ def test_sensor_window_stats_recorded_output(spark):
     parsed, rejects = parse_sensor_messages(decode_value(df))
     stats = sensor_window_stats_of(parsed.withColumn("event_ms", F.col("ts_s") * 1000))
     got = sorted((r.id, r.cnt, round(r.avg_temp, 6), (r.window_end // 1000 - t0)) for r in stats.collect())
-    assert got == sorted([("sensor_1", 1, 35.8, 20), ("sensor_1", 2, 34.55, 30),
-                          ("sensor_6", 1, 15.4, 30), ("sensor_7", 1, 6.7, 30),
-                          ("sensor_10", 1, 38.1, 30), ("sensor_1", 1, 37.1, 40)])
+    assert got == [("sensor_2", 1, 25.5, 20), ("sensor_2", 2, 21.0, 10), ("sensor_4", 1, -3.5, 20)]
     assert rejects.count() == 3
 
 
@@ -294,3 +285,43 @@ def test_strict_parsing_fails_on_a_bad_line(spark):
     assert "unparseable behaviour line" in str(failure.value)
     ok, _ = parse_behavior_lines(df.where("line_no = 0"), strict=True)
     assert ok.count() == 1
+
+
+def test_halving_fold_with_many_grades_in_a_bucket(spark):
+    rows = [(i, "n", 20, 1, float(i % 60 + 40)) for i in range(3 * 1200)]
+    df = spark.createDataFrame(rows, STUDENTS)
+    got = {r.seq: r.grade for r in rolling_halving_fold(df, "classes", "seq", "grade", "grade", 1200).collect()}
+    value = None
+    for seq, _, _, _, grade in rows:
+        value = grade if value is None else (value + grade) / 2
+        assert abs(got[seq] - value) < 1e-9
+
+
+def test_times_out_of_range_do_not_stop_a_job(spark):
+    # Made-up messages for the test: the first clock is broken.
+    values = [b"sensor_1,9000000000000000000,20.5", b"sensor_1,1704067200,21.5"]
+    at = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    df = spark.createDataFrame([(None, v, "sensor", 0, i, at, 0) for i, v in enumerate(values)], TOPIC_RECORDS)
+    readings, rejects = parse_sensor_messages(decode_value(df))
+    assert [r.ts is None for r in readings.orderBy("offset").collect()] == [True, False]
+    assert rejects.count() == 0
+    views = spark.createDataFrame(
+        [(0, 1, 5, 1, "pv", 9_000_000_000_000_000_000), (1, 1, 6, 1, "pv", BASE)], USER_BEHAVIOR)
+    assert {r.item_id for r in top_items_of(views).collect()} == {6}
+
+
+def test_equal_times_at_a_session_start_stay_together(spark):
+    rows = [(u, t) for u in range(40) for t in (0, 601_000, 601_000, 601_000, 900_000) for _ in range(20)]
+    df = spark.createDataFrame(rows, "u long, t long").repartition(4)
+    sessions = session_windows(df, ["u"], "t", 600_000, {"n": F.count(F.lit(1))}, [F.sum("n").alias("cnt")])
+    assert {(r.session_start, r.cnt) for r in sessions.collect()} == {(0, 20), (601_000, 80)}
+
+
+def test_streams_read_tables_stored_as_part_files(spark, tmp_path):
+    from eventide.streaming.jobs import word_count_stream
+
+    lines = [(i, f"word{i % 7} again") for i in range(60)]
+    df = spark.createDataFrame(lines, "line_no long, value string")
+    df.repartition(3).write.parquet(str(tmp_path / "text_lines.parquet"))
+    counts = {r.word: r.cnt for r in word_count_stream(spark, str(tmp_path)).collect()}
+    assert counts["again"] == 60 and len(counts) == 8
