@@ -105,7 +105,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
         .groupBy("lang", "bucket").agg(F.sum("share").alias("share")).toPandas()
     )
     table = sums.pivot(index="lang", columns="bucket", values="share").sort_index()
-    return LanguageModel(list(table.index), table.to_numpy(dtype=float).reshape(len(table), -1))
+    return LanguageModel(list(table.index), table.to_numpy(dtype=float).reshape(len(table), BUCKETS))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

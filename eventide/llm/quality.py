@@ -8,7 +8,8 @@ too few of its words is rejected as depleted.
 Copies of one document must not make its own lines look like boilerplate. A document
 therefore counts for a line by its *context*, the smallest hash among its other lines, which
 near copies share: a line is boilerplate only if enough distinct contexts hold it and they
-are more than half of its documents.
+are more than half of its documents. Boilerplate that makes up most lines of all its documents
+looks like copies to this rule and stays; deduplication deals with it.
 
 Everything about a single document is computed inside its row, with array functions; only
 line hashes are shuffled. Null texts have no words and are rejected. Null hosts form one
