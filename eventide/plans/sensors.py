@@ -37,6 +37,11 @@ def _readings(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every valid reading with its arrival time; the reading's own time plays no part."""
+    return sensor_readings(spark, base_dir).withColumn("arrival_us", F.unix_micros("timestamp"))
+
+
 def sensor_window_stats_of(readings: DataFrame) -> DataFrame:
     stats = readings.groupBy(
         "id", tumbling_end(F.col("event_ms"), TUMBLE_MS).alias("window_end")
@@ -98,30 +103,60 @@ def sensor_session_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def sensor_proctime_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count and mean temperature per sensor in tumbling ten-minute windows of arrival
     time (the record timestamp) instead of event time."""
-    readings = _readings(spark, base_dir)
-    arrival_us = F.unix_micros("timestamp")
-    end_ms = (floor_div(arrival_us, PROCTIME_WINDOW_US) + 1) * F.lit(PROCTIME_WINDOW_US // 1000)
+    readings = _arrivals(spark, base_dir)
+    end_ms = (floor_div(F.col("arrival_us"), PROCTIME_WINDOW_US) + 1) * F.lit(PROCTIME_WINDOW_US // 1000)
     stats = readings.groupBy("id", end_ms.alias("window_end")).agg(
         F.count(F.lit(1)).alias("cnt"), F.avg("temp").alias("avg_temp")
     )
     return stats.select("id", "window_end", "cnt", "avg_temp")
 
 
+def sensor_proctime_sliding(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count and mean temperature per sensor in ten-minute windows of arrival time, sliding
+    by five minutes."""
+    readings = _arrivals(spark, base_dir).withColumn("arrival_ms", floor_div(F.col("arrival_us"), 1000))
+    stats = sliding_window_agg(
+        readings, ["id"], "arrival_ms", SLIDE_WINDOW_MS, SLIDE_MS, sums={"temp_sum": "temp"}
+    )
+    return stats.select(
+        "id", "window_end", "cnt", (F.col("temp_sum") / F.col("cnt")).alias("avg_temp")
+    )
+
+
+def sensor_proctime_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor, sessions closed by ten minutes in which nothing arrives."""
+    sessions = session_windows(
+        _arrivals(spark, base_dir),
+        ["id"],
+        "arrival_us",
+        SESSION_GAP_MS * 1000,
+        {"n": F.count(F.lit(1)), "total": F.sum("temp")},
+        [F.sum("n").alias("cnt"), (F.sum("total") / F.sum("n")).alias("avg_temp")],
+        bucket_width=DAY_US,
+    )
+    return sessions.select(
+        "id",
+        F.timestamp_micros("session_start").alias("session_start"),
+        F.timestamp_micros("session_end").alias("session_end"),
+        "cnt",
+        "avg_temp",
+    )
+
+
 def numbered_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid readings numbered 1, 2, ... per sensor in arrival order, as ``n``.
 
     The numbering is a running count split by arrival day, so a chatty sensor is
     numbered by many tasks.
     """
-    readings = _readings(spark, base_dir).withColumn("_arrival_us", F.unix_micros("timestamp"))
     return running_agg(
-        readings,
+        _arrivals(spark, base_dir),
         ["id"],
-        ["_arrival_us", "partition", "offset"],
+        ["arrival_us", "partition", "offset"],
         F.lit(1).cast("long"),
         "sum",
         "n",
-        bucket=floor_div(F.col("_arrival_us"), DAY_US),
+        bucket=floor_div(F.col("arrival_us"), DAY_US),
     )
 
 
@@ -216,6 +251,27 @@ SELECT id, (epoch_us("timestamp") // 600000000 + 1) * 600000 AS window_end,
 FROM ({_READINGS_SQL}) GROUP BY 1, 2
 """
 
+SENSOR_PROCTIME_SLIDING_SQL = f"""
+SELECT id, (epoch_us("timestamp") // 300000000 + i) * 300000 AS window_end,
+       count(*)::BIGINT AS cnt, avg(temp) AS avg_temp
+FROM ({_READINGS_SQL}), range(1, 3) AS r(i) GROUP BY ALL
+"""
+
+SENSOR_PROCTIME_SESSIONS_SQL = f"""
+WITH m AS (
+  SELECT id, "timestamp" AS arrived, temp,
+    coalesce(epoch_us("timestamp") - lag(epoch_us("timestamp")) OVER (PARTITION BY id ORDER BY "timestamp")
+             > 600000000, true)::INT AS s
+  FROM ({_READINGS_SQL})
+), g AS (
+  SELECT *, sum(s) OVER (PARTITION BY id ORDER BY arrived RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM m
+)
+SELECT id, min(arrived) AS session_start, max(arrived) + INTERVAL 10 MINUTE AS session_end,
+       count(*)::BIGINT AS cnt, avg(temp) AS avg_temp
+FROM g GROUP BY id, sid
+"""
+
 _NUMBERED_SQL = f"""
 SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp", "partition", "offset") AS n
 FROM ({_READINGS_SQL})

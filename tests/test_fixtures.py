@@ -191,13 +191,13 @@ def test_log_parser_rejects_odd_lines(spark):
 
 def test_behavior_parser_is_strict(spark):
     # Made-up lines for the test, covering the malformed shapes a feed may hold.
-    lines = ["1,2,3,pv,1511658000", " 1,2,3,pv,1511658000", "1,2,3,pv,1511658000\r",
-             "1,2,3,pv", "1,2,3,,1511658000,extra", "user_id,item_id,category_id,behavior,ts",
+    lines = ["1,2,3,pv,1704067205", " 1,2,3,pv,1704067205", "1,2,3,pv,1704067205\r",
+             "1,2,3,pv", "1,2,3,,1704067205,extra", "user_id,item_id,category_id,behavior,ts",
              "+7,-2,3,PV,0", "1,2,3000000000,pv,1", "", "9223372036854775808,1,1,pv,1"]
     df = spark.createDataFrame(list(enumerate(lines)), "line_no long, line string")
     rows, rejects = parse_behavior_lines(df)
     got = {r.line_no: (r.user_id, r.behavior, r.ts_s) for r in rows.collect()}
-    assert got == {0: (1, "pv", 1511658000), 4: (1, "", 1511658000), 6: (7, "PV", 0)}
+    assert got == {0: (1, "pv", 1704067205), 4: (1, "", 1704067205), 6: (7, "PV", 0)}
     assert sorted(r.line_no for r in rejects.collect()) == [1, 2, 3, 5, 7, 8, 9]
 
 
@@ -228,8 +228,8 @@ def test_sensor_window_stats_on_a_few_readings(spark):
                for off, (i, t, v) in enumerate(readings)]
     # Made-up malformed messages for the test: a tombstone, NaN, too few fields.
     records += [(None, None, "sensor", 0, 90, datetime.fromtimestamp(t0, timezone.utc), 0),
-                (None, b"sensor_1,1547718200,NaN", "sensor", 0, 91, datetime.fromtimestamp(t0, timezone.utc), 0),
-                (None, b"sensor_1,1547718200", "sensor", 0, 92, datetime.fromtimestamp(t0, timezone.utc), 0)]
+                (None, b"sensor_1,1704067200,NaN", "sensor", 0, 91, datetime.fromtimestamp(t0, timezone.utc), 0),
+                (None, b"sensor_1,1704067200", "sensor", 0, 92, datetime.fromtimestamp(t0, timezone.utc), 0)]
     df = spark.createDataFrame(records, TOPIC_RECORDS)
     parsed, rejects = parse_sensor_messages(decode_value(df))
     stats = sensor_window_stats_of(parsed.withColumn("event_ms", F.col("ts_s") * 1000))

@@ -9,6 +9,7 @@ import pytest
 from eventide.plans import (
     ingest,
     items,
+    journeys,
     marketing,
     pages,
     relational,
@@ -56,6 +57,11 @@ BATCH = [
     (sensors.sensor_sliding_stats, sensors.SENSOR_SLIDING_STATS_SQL),
     (sensors.sensor_session_stats, sensors.SENSOR_SESSION_STATS_SQL),
     (sensors.sensor_proctime_windows, sensors.SENSOR_PROCTIME_WINDOWS_SQL),
+    (sensors.sensor_proctime_sliding, sensors.SENSOR_PROCTIME_SLIDING_SQL),
+    (sensors.sensor_proctime_sessions, sensors.SENSOR_PROCTIME_SESSIONS_SQL),
+    (journeys.purchase_attribution, journeys.PURCHASE_ATTRIBUTION_SQL),
+    (journeys.cart_to_purchase, journeys.CART_TO_PURCHASE_SQL),
+    (journeys.visitor_retention, journeys.VISITOR_RETENTION_SQL),
     (sensors.sensor_count_tumbling, sensors.SENSOR_COUNT_TUMBLING_SQL),
     (sensors.sensor_count_sliding, sensors.SENSOR_COUNT_SLIDING_SQL),
     (items.top_items, items.TOP_ITEMS_SQL),
