@@ -16,22 +16,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.functions.hashing import bitmap_distinct_parts, offset_hash
 from eventide.operators.windows import floor_div
 from eventide.operators.ranking import top_n
 from eventide.operators.text import tokenize
+from eventide.plans import pages
+from eventide.plans.items import page_views
 from eventide.session import scratch_path
-from eventide.sources.parsing import decode_value, parse_access_log, parse_sensor_messages
-from eventide.streaming.changelog import apply_changelog
+from eventide.sources.parsing import decode_value, event_seconds, parse_access_log, parse_sensor_messages
+from eventide.streaming.changelog import apply_changelog, diff_changelog
 from eventide.streaming.keyed import KeyedProcessor, keyed_process
-from eventide.sources.tables import read_table
+from eventide.sources.tables import read_table, read_table_stream
 from eventide.streaming.panes import pane_counts_job, pane_window_writer
 from eventide.streaming.landing import arrival_bounds, land_chunks, landed_stream
+from eventide.streaming.rankings import Ranking, close_windows, final_ranking, prepare, ranking_writer
 from eventide.streaming.runner import (
     END_OF_INPUT_S,
     append_end_marker,
     batch_writer,
+    computed_once,
     ensure_table,
     feed_stream,
     latest_per_key,
@@ -101,19 +106,6 @@ def hourly_visitors_job(behavior: DataFrame, delay_ms: int = BEHAVIOR_DELAY_MS)
     return per_hour.select(_end_ms().alias("window_end"), "uv")
 
 
-def channel_counts_job(events: DataFrame, delay_ms: int = BEHAVIOR_DELAY_MS) -> DataFrame:
-    kept = events.where(
-        F.col("behavior").isNotNull()
-        & F.col("channel").isNotNull()
-        & F.col("ts_ms").isNotNull()
-        & (F.col("behavior") != F.lit("UNINSTALL"))
-    ).withColumn("ts", F.timestamp_millis("ts_ms"))
-    counts = kept.withWatermark("ts", _delay(delay_ms)).groupBy(
-        F.window("ts", "1 hour", "5 seconds"), "channel", "behavior"
-    ).agg(F.count(F.lit(1)).alias("cnt"))
-    return counts.select("channel", "behavior", _end_ms().alias("window_end"), "cnt")
-
-
 def sensor_stats_job(readings: DataFrame, delay_ms: int = SENSOR_DELAY_MS) -> DataFrame:
     stats = readings.withWatermark("ts", _delay(delay_ms)).groupBy(
         "id", F.window("ts", "10 seconds")
@@ -126,20 +118,6 @@ def word_counts_job(lines: DataFrame) -> DataFrame:
     return tokenize(lines).groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def url_counts_job(
-    requests: DataFrame, disorder_ms: int = LOG_DISORDER_MS, lateness_ms: int = LOG_LATENESS_MS
-) -> DataFrame:
-    """Page views per URL in ten-minute windows sliding by five seconds; the state keeps a
-    window for disorder plus allowed lateness, so late views still update it."""
-    from eventide.plans.pages import page_view_filter
-
-    views = page_view_filter(requests).withWatermark("ts", _delay(disorder_ms + lateness_ms))
-    counts = views.groupBy(F.window("ts", "10 minutes", "5 seconds"), "url").agg(
-        F.count(F.lit(1)).alias("cnt")
-    )
-    return counts.select(_end_ms().alias("window_end"), "url", "cnt")
-
-
 def visitor_bitmaps_job(behavior: DataFrame, delay_ms: int = BEHAVIOR_DELAY_MS) -> DataFrame:
     """Per hour and bitmap bucket, the set bits of the visitors' 29-bit hash offsets.
 
@@ -352,7 +330,7 @@ def _hour_totals_writer(out_bits: str, out_hours: str):
         totals = latest.groupBy("window_end").agg(F.sum("bits").cast("long").alias("uv"))
         totals.write.mode("overwrite").parquet(f"{out_hours}/batch_id={batch_id}")
 
-    return write
+    return computed_once(write)
 
 
 def uv_count_upsert(
@@ -383,10 +361,10 @@ def _uv_table(spark, root):
 
 
 def _rerank_writer(
-    counts_out: str, ranks_out: str, changes_out: str | None, key: str, key_type: str, n: int
+    counts_out: str, ranks_out: str, changes_out: str, key: str, key_type: str, n: int
 ):
-    """Upsert window counts, re-rank the windows this batch touched, and optionally
-    write the change rows between their previous and new rankings.
+    """Upsert window counts, re-rank the windows this batch touched, and write the change
+    rows between their previous and new rankings.
 
     Counts and rankings are stored per batch and partitioned by hour of the window end;
     a batch reads back only the hours it touched."""
@@ -408,80 +386,87 @@ def _rerank_writer(
         ranked = top_n(latest, ["window_end"], [F.desc("cnt"), F.asc(key)], n).select(
             "window_end", "rank", key, "cnt"
         )
-        if changes_out is not None:
-            before = spark.read.schema(ranks_schema).parquet(ranks_out).where(
-                F.col("hour").isin(hours) & (F.col("batch_id") < batch_id)
-            )
-            old = latest_per_key(before.join(touched, "window_end", "left_semi"),
-                                 ["window_end", "rank"], [key, "cnt"])
-            cols = ["window_end", "rank", key, "cnt"]
-            retract = old.select(*cols).exceptAll(ranked.select(*cols))
-            add = ranked.select(*cols).exceptAll(old.select(*cols))
-            changes = retract.select(F.lit(False).alias("is_add"), *cols).unionByName(
-                add.select(F.lit(True).alias("is_add"), *cols)
-            )
-            changes.write.mode("overwrite").parquet(f"{changes_out}/batch_id={batch_id}")
+        before = spark.read.schema(ranks_schema).parquet(ranks_out).where(
+            F.col("hour").isin(hours) & (F.col("batch_id") < batch_id)
+        )
+        old = latest_per_key(before.join(touched, "window_end", "left_semi"),
+                             ["window_end", "rank"], [key, "cnt"])
+        diff_changelog(old, ranked).write.mode("overwrite").parquet(f"{changes_out}/batch_id={batch_id}")
         _write_by_hour(ranked, f"{ranks_out}/batch_id={batch_id}")
 
-    return write
+    return computed_once(write)
 
 
-def top_pages_stream(
-    spark: SparkSession,
-    base_dir: str,
-    disorder_ms: int = LOG_DISORDER_MS,
-    lateness_ms: int = REPLAY_DELAY_MS,
-    n: int = 5,
-) -> DataFrame:
-    """Top pages as a stream: counts upserted per (window, URL), touched windows
-    re-ranked after every batch; unparseable lines and refused late views go to side
-    tables."""
-    root = scratch_path(spark, "top_pages_stream")
-    control = f"{root}/control"
-    counts_out, ranks_out = f"{root}/counts", f"{root}/ranks"
-    rejects_out, late_out = f"{root}/rejects", f"{root}/late"
-    stream = feed_stream(spark, base_dir, "access_log", control)
-    requests, rejects = parse_access_log(stream)
-    ensure_table(spark, counts_out, "window_end bigint, url string, cnt bigint, hour bigint",
-                 partition_by="hour")
-    ensure_table(spark, ranks_out, "window_end bigint, rank bigint, url string, cnt bigint, hour bigint",
-                 partition_by="hour")
-    ensure_table(spark, rejects_out, "line_no bigint, line string")
-    run_available(rejects.select("line_no", "line"), f"{root}/rejects_checkpoint",
-                  batch_writer(rejects_out))
-    _run_late_side_output(spark, requests, f"{root}/late_checkpoint", late_out,
-                          disorder_ms + lateness_ms)
-    job = url_counts_job(requests, disorder_ms, lateness_ms)
-    run_available(job, f"{root}/checkpoint",
-                  _rerank_writer(counts_out, ranks_out, None, "url", "string", n), "update")
-    ranks = read_batches(spark, ranks_out)
-    return latest_per_key(ranks, ["window_end", "rank"], ["url", "cnt"]).select(
-        "window_end", "rank", "url", "cnt"
-    )
+LATE_VIEWS = T.StructType([
+    T.StructField("line_no", T.LongType()),
+    T.StructField("ip", T.StringType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("method", T.StringType()),
+    T.StructField("url", T.StringType()),
+])
 
 
-def _run_late_side_output(spark, requests, checkpoint, late_out, delay_ms):
-    """Views that arrive after every window holding them has closed, by the watermark
-    of the batches before them (largest earlier event time minus ``delay_ms``)."""
-    from eventide.plans.pages import SLIDE_MS, WINDOW_MS, page_view_filter
+def _parsed_requests(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    rows, rejects = parse_access_log(lines)
+    return rows.withColumn("event_ms", F.unix_millis("ts")), rejects
 
-    hwm_out = f"{late_out}_high_water"
-    ensure_table(spark, hwm_out, "max_ms bigint")
-    ensure_table(spark, late_out, "line_no bigint, ip string, user_id string, ts timestamp, method string, url string")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        before = session.read.parquet(hwm_out).where(F.col("batch_id") < batch_id)
-        wm = before.agg((F.max("max_ms") - F.lit(delay_ms)).alias("wm"))
-        views = page_view_filter(batch).withColumn("event_ms", F.unix_millis("ts"))
-        last_end = (F.floor(F.col("event_ms") / SLIDE_MS) * SLIDE_MS + WINDOW_MS).cast("long")
-        late = views.crossJoin(wm).where(F.col("wm").isNotNull() & (last_end <= F.col("wm")))
-        late.select("line_no", "ip", "user_id", "ts", "method", "url").write.mode(
-            "overwrite").parquet(f"{late_out}/batch_id={batch_id}")
-        batch.agg(F.max(F.unix_millis("ts")).alias("max_ms")).write.mode("overwrite").parquet(
-            f"{hwm_out}/batch_id={batch_id}")
+def page_ranking(disorder_ms: int = LOG_DISORDER_MS, lateness_ms: int = LOG_LATENESS_MS,
+                 n: int = 5, early: bool = False) -> Ranking:
+    """The ``n`` most requested page URLs in ten-minute windows sliding by five seconds."""
+    return Ranking("url", "string", pages.WINDOW_MS, pages.SLIDE_MS, disorder_ms, lateness_ms,
+                   _parsed_requests, pages.page_view_filter, n, early, LATE_VIEWS)
+
+
+def item_ranking(disorder_ms: int = BEHAVIOR_DELAY_MS, n: int = 5) -> Ranking:
+    """The ``n`` most viewed items in one-hour windows sliding by five minutes; every behaviour
+    row moves the watermark, and a closed window takes no more views."""
+    at = event_seconds(F.col("ts_s")) * 1000
+    return Ranking("item_id", "bigint", ITEM_WINDOW_MS, ITEM_SLIDE_MS, disorder_ms, 0,
+                   lambda rows: (rows.withColumn("event_ms", at), None), page_views, n)
+
+
+def run_ranking(spark: SparkSession, base_dir: str, table: str, job: Ranking, batches: int = 3) -> str:
+    """Run a ranking over a stored feed that arrives in ``batches`` parts, in ``line_no`` order,
+    until its end. Returns the folder of the job's tables."""
+    root = scratch_path(spark, f"{table}-ranking")
+    landing = f"{root}/landing"
+    prepare(spark, job, root)
+    feed = read_table(spark, base_dir, table)
+    for part in arrival_bounds(feed, "line_no", batches):
+        land_chunks(feed, "line_no", [part], landing)
+        run_available(read_table_stream(spark, landing, table), f"{root}/checkpoint", ranking_writer(job, root))
+    if not job.early:
+        close_windows(spark, job, root)
+    return root
+
+
+def top_pages_stream(spark: SparkSession, base_dir: str, lateness_ms: int = REPLAY_DELAY_MS) -> DataFrame:
+    """Top pages as a stream in which no view is refused: every batch updates the counts of the
+    windows it touches and ranks these anew."""
+    job = page_ranking(lateness_ms=lateness_ms, early=True)
+    return final_ranking(spark, job, run_ranking(spark, base_dir, "access_log", job))
+
+
+def top_pages_stream_refusing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top pages as a stream at its production delays: a window is ranked when it closes, again
+    when accepted late views change it, and views that come later still are set aside."""
+    job = page_ranking()
+    return final_ranking(spark, job, run_ranking(spark, base_dir, "access_log", job))
 
-    run_available(requests.where(F.col("line_no") >= 0), checkpoint, write)
+
+def page_views_late_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The page views that :func:`top_pages_stream_refusing` sets aside as too late."""
+    root = run_ranking(spark, base_dir, "access_log", page_ranking())
+    return read_batches(spark, f"{root}/late").select(*LATE_VIEWS.fieldNames())
+
+
+def top_items_stream_refusing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top items as a stream at its production delay of 200 ms: each window is ranked once, when
+    it closes, and refuses views from then on."""
+    job = item_ranking()
+    return final_ranking(spark, job, run_ranking(spark, base_dir, "user_behavior", job))
 
 
 def top_items_changelog_stream(
@@ -594,8 +579,6 @@ def sensor_count_tumbling_stream(spark: SparkSession, base_dir: str) -> DataFram
     """Mean temperature per sensor over every block of ten readings, computed on the
     sensor topic read as a stream with per-sensor keyed state; complete blocks are
     appended as they fill."""
-    from pyspark.sql import types as T
-
     root = scratch_path(spark, "sensor_count_tumbling_stream")
     control, out = f"{root}/control", f"{root}/out"
     stream = feed_stream(spark, base_dir, "sensor_feed", control)

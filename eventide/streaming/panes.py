@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.windows import floor_div
+from eventide.streaming.runner import computed_once
 
 HOUR_MS = 3_600_000
 
@@ -69,7 +70,8 @@ def pane_window_writer(
         batch.withColumn("hour", floor_div(F.col("pane_end"), HOUR_MS)).write.mode(
             "overwrite"
         ).partitionBy("hour").parquet(f"{panes_out}/batch_id={batch_id}")
-        before = spark.read.parquet(progress_out).where(F.col("batch_id") < batch_id)
+        # The mark never falls, so the folder of the batch before holds the largest so far.
+        before = spark.read.schema("high_water bigint").parquet(f"{progress_out}/batch_id={batch_id - 1}")
         m_before = before.agg(F.max("high_water")).first()[0]
         m_now = batch.agg(F.max("pane_end")).first()[0]
         if m_before is not None and (m_now is None or m_now < m_before):
@@ -102,4 +104,4 @@ def pane_window_writer(
             windows = transform(windows)
         windows.write.mode("overwrite").parquet(f"{windows_out}/batch_id={batch_id}")
 
-    return write
+    return computed_once(write)

@@ -74,6 +74,20 @@ def batch_writer(
     return write
 
 
+def computed_once(write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """For ``foreachBatch`` functions that use their batch in several actions: the batch, state
+    updates included, is computed once and kept until the function ends."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
 def ensure_table(
     spark: SparkSession, out_dir: str, schema: T.StructType | str, partition_by: str | None = None
 ) -> None:

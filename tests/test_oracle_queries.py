@@ -99,6 +99,9 @@ STREAMS = [
     (stream_jobs.unique_visitors_stream, traffic.UNIQUE_VISITORS_HOURLY_SQL),
     (stream_jobs.marketing_by_channel_stream, marketing.MARKETING_BY_CHANNEL_SQL),
     (stream_jobs.top_pages_stream, pages.TOP_PAGES_SQL),
+    (stream_jobs.top_pages_stream_refusing, pages.TOP_PAGES_LATE_SQL),
+    (stream_jobs.page_views_late_stream, pages.LATE_SIDE_OUTPUT_SQL),
+    (stream_jobs.top_items_stream_refusing, replay.TOP_ITEMS_REPLAY_SQL),
     (stream_jobs.word_count_stream, text.WORD_COUNT_SQL),
     (stream_jobs.sensor_stats_stream, sensors.SENSOR_WINDOW_STATS_SQL),
     (stream_jobs.uv_count_upsert, traffic.UNIQUE_VISITORS_BITMAP_SQL),
