@@ -115,13 +115,16 @@ def incremental_aggregate(
     result: Callable[[Any], Any],
     result_type: T.DataType,
     out: str = "value",
+    max_keys: int = 100_000,
 ) -> DataFrame:
     """Aggregate per key with a mergeable accumulator.
 
     Every task folds its rows into one accumulator per key (``create`` then ``add``), so
     only one small pickled accumulator per key and task crosses the shuffle; the
     accumulators of a key are then combined with ``merge`` and turned into the output
-    by ``result``. A key holding a third of the rows costs one accumulator per task.
+    by ``result``. A key holding a third of the rows costs few accumulators per task. A task
+    that holds ``max_keys`` accumulators sends them on and starts afresh, so its memory does
+    not grow with the number of keys.
     """
     keys = list(keys)
     partial_schema = T.StructType(
@@ -135,8 +138,14 @@ def incremental_aggregate(
                 k = tuple(rec[c] for c in keys)
                 acc = accs.get(k)
                 accs[k] = add(create() if acc is None else acc, rec)
+                if len(accs) >= max_keys:
+                    yield packed(accs)
+                    accs = {}
+        yield packed(accs)
+
+    def packed(accs: dict) -> pd.DataFrame:
         rows = [list(k) + [pickle.dumps(a)] for k, a in accs.items()]
-        yield pd.DataFrame(rows, columns=[*keys, "_acc"])
+        return pd.DataFrame(rows, columns=[*keys, "_acc"])
 
     final_schema = T.StructType(
         [df.schema[k] for k in keys] + [T.StructField(out, result_type)]

@@ -59,8 +59,11 @@ def keyed_process(
     timeout: str = "EventTimeTimeout",
 ) -> DataFrame:
     """Run ``processor`` per key over a stream. With the default event-time timeout the
-    stream must carry a watermark; ``timeout="NoTimeout"`` runs logic without timers."""
+    stream must carry a watermark; ``timeout="NoTimeout"`` runs logic without timers.
+
+    A timer that is due when its key gets new rows fires before these are processed."""
     names = output_schema.fieldNames()
+    timed = timeout == "EventTimeTimeout"
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], group_state) -> Iterator[pd.DataFrame]:
         value, timer = None, None
@@ -68,12 +71,23 @@ def keyed_process(
             blob, timer = group_state.get
             value = pickle.loads(blob) if blob is not None else None
         state = KeyState(value)
+        now = group_state.getCurrentWatermarkMs() if timed else None
         if group_state.hasTimedOut:
             out = processor.on_timer(key, state)
         else:
+            out = []
+            if timer is not None and timer <= now:
+                # Spark calls a key with new rows only for these rows, not for its timer.
+                out += processor.on_timer(key, state)
+                state = KeyState(state.value)
+            else:
+                state.timer_ms = timer
             rows = pd.concat(list(batches), ignore_index=True)
-            state.timer_ms = timer
-            out = processor.process(key, rows, state)
+            out += processor.process(key, rows, state)
+        while state.timer_ms is not None and state.timer_ms <= now:
+            # A timer set in the past is due at once; Spark would refuse it.
+            state.timer_ms = None
+            out += processor.on_timer(key, state)
         if state.cleared and state.value is None:
             group_state.remove()
         else:

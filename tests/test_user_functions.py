@@ -194,3 +194,35 @@ def test_batch_writer_is_idempotent_and_labels_rows(spark, tmp_path):
     write(batch.where("v = 2"), 1)
     got = sorted((r.batch_id, r.v, r.label) for r in read_batches(spark, out).collect())
     assert got == [(0, 1, "report"), (0, 2, "report"), (1, 2, "report")]
+
+
+def test_due_timer_fires_before_new_rows_of_its_key(spark, tmp_path):
+    from eventide.sources.tables import USER_BEHAVIOR
+    from eventide.streaming.keyed import KeyedProcessor, keyed_process
+    from eventide.streaming.runner import batch_writer, read_batches, run_available
+
+    processor = type("Counter", (KeyedProcessor,), dict(vars(_CountUntilQuiet)))()
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    t0 = 1_600_000_000
+    schema = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("cnt", T.LongType())])
+    # The rows of two files are taken one batch each, so that user 1 has new rows in the very
+    # batch whose watermark (that of user 2's late time) makes the first timer due.
+    batches = [[(0, 1, 9, 1, "pv", t0), (1, 2, 9, 1, "pv", t0 + 500)], [(2, 1, 9, 1, "pv", t0 + 900)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, USER_BEHAVIOR).coalesce(1).write.parquet(f"{landing}/part={i}")
+    feed = spark.readStream.schema(USER_BEHAVIOR).option("maxFilesPerTrigger", 1).parquet(f"{landing}/part=*")
+    rows = feed.withColumn("ts", F.timestamp_seconds("ts_s")).withWatermark("ts", "0 seconds")
+    counts = keyed_process(rows.select("user_id", "ts_s", "ts"), ["user_id"], processor, schema)
+    run_available(counts, str(tmp_path / "checkpoint"), batch_writer(out))
+    assert (1, 1) in [(r.user_id, r.cnt) for r in read_batches(spark, out).collect()]
+    assert (1, 2) not in [(r.user_id, r.cnt) for r in read_batches(spark, out).collect()]
+
+
+def test_incremental_aggregate_sends_on_full_accumulator_tables(spark):
+    from eventide.functions.user import incremental_aggregate
+
+    df = spark.range(0, 600, numPartitions=2).select((F.col("id") % 50).alias("k"), F.col("id").alias("v"))
+    total = incremental_aggregate(df, ["k"], lambda: 0, lambda a, r: a + r["v"], lambda a, b: a + b,
+                                  lambda a: a, T.LongType(), max_keys=7)
+    want = {k: sum(range(k, 600, 50)) for k in range(50)}
+    assert {r.k: r.value for r in total.collect()} == want
