@@ -2,9 +2,9 @@
 
 Three patterns catch secrets that carry their own mark: assignments such as ``token = ...``,
 access key ids and long hexadecimal strings. Other keys only look random. Every long token
-that mixes letters and digits is therefore tested: its encoding (hexadecimal, base 32 or
-base 64) is inferred, and three tests ask whether its characters could be independent and
-uniform on that alphabet:
+that mixes letters and digits is therefore tested: its encoding (hexadecimal in either case,
+base 32 or base 64) is inferred, and three tests ask whether its characters could be
+independent and uniform on that alphabet:
 
 - chi-squared: are all characters of the alphabet equally frequent?
 - runs: does the string change between the alphabet's halves as often as chance does?
@@ -15,6 +15,10 @@ With very many tokens, some true keys would be rejected by chance, so the reject
 set over the whole corpus by the Benjamini-Hochberg rule, with weights that grow with a
 token's length, as the tests are weak on short tokens. Tokens not rejected are reported.
 
+A slash can belong to a key or to a path that leads to one. A token with slashes is therefore
+tested as a whole and in its long parts between them; the parts are reported if the whole is
+rejected.
+
 Spans are code point positions with exclusive ends. Null texts are empty.
 """
 
@@ -29,10 +33,12 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = r"AKIA[A-Z0-9]+"
 LONG_HEX = r"[0-9a-f]{24,}"
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+PART = r"[A-Za-z0-9+_-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 
 ALPHABETS = {
     "hex": "0123456789abcdef",
+    "upper hex": "0123456789ABCDEF",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
@@ -78,6 +84,7 @@ def randomness(value: Column) -> Column:
     """The p-value of a token being uniform and independent on its inferred alphabet."""
     alphabet = (
         F.when(value.rlike("^[0-9a-f]+$"), ALPHABETS["hex"])
+        .when(value.rlike("^[0-9A-F]+$"), ALPHABETS["upper hex"])
         .when(value.rlike("^[A-Z2-7]+$"), ALPHABETS["base32"])
         .otherwise(ALPHABETS["base64"])
     )
@@ -108,28 +115,45 @@ def randomness(value: Column) -> Column:
     return let(F.struct(codes.alias("codes"), F.length(alphabet).alias("size")), tests)
 
 
+def _with_parts(token: Column) -> Column:
+    """The token, then its long parts between slashes in order."""
+    parts = F.transform(matches(token["value"], PART, 3, 0, 20), lambda part: F.struct(
+        (token["start"] + part["start"]).alias("start"), (token["start"] + part["stop"]).alias("stop"),
+        part["kind"].alias("kind"), part["value"].alias("value")))
+    return F.when(token["value"].contains("/"), F.concat(F.array(token), parts)).otherwise(F.array(token))
+
+
+def _accepted(group: Column, limit: int) -> Column:
+    """What to report of a token and its parts: the token if it passes, or else the parts that do."""
+    return let(F.filter(group, lambda t: t["step"] < limit), lambda passed: F.when(
+        # Only the whole token reaches as far as the last part.
+        F.get(passed, F.lit(0))["stop"] >= F.get(passed, F.size(passed) - 1)["stop"], F.slice(passed, 1, 1),
+    ).otherwise(passed))
+
+
 def scan(docs: DataFrame, level: float = LEVEL, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document (``id``): ``known``, the spans of the three formats, and ``random``, those
     of further tokens that pass the tests. A span has ``start``, ``stop``, ``kind`` (a position
     in ``KINDS``) and ``value``."""
     text = text_of()
-    mixed = lambda t: t["value"].rlike("[0-9]") & t["value"].rlike("[A-Za-z]") & ~t["value"].rlike("[/_-].*[/_-].*[/_-]")
     found = carried(docs, id_col, text_col).select(
         "id",
         F.array_sort(F.concat(
             matches(text, ASSIGN, 0, 2, 6), matches(text, ACCESS, 1, 0, 20), matches(text, LONG_HEX, 2, 0, 24),
         )).alias("known"),
-        F.filter(matches(text, CANDIDATE, 3, 0, 20), mixed).alias("tokens"),
+        F.transform(matches(text, CANDIDATE, 3, 0, 20), _with_parts).alias("groups"),
     )
-    # A token that overlaps a known span needs no test.
-    free = F.filter("tokens", lambda t: ~F.exists("known", lambda k: (k["start"] < t["stop"]) & (t["start"] < k["stop"])))
-    tested = stage(found.select("id", "known", F.transform(free, lambda t: F.struct(
-        t["start"].alias("start"), t["stop"].alias("stop"), t["kind"].alias("kind"), t["value"].alias("value"),
-        _step(randomness(t["value"]), F.length(t["value"])).alias("step"),
-    )).alias("tokens")), "secret-candidates")
-    limit = _rejection_step(tested, level)
+    mixed = lambda t: t["value"].rlike("[0-9]") & t["value"].rlike("[A-Za-z]")
+    # What overlaps a known span needs no test.
+    free = lambda t: ~F.exists("known", lambda k: (k["start"] < t["stop"]) & (t["start"] < k["stop"]))
+    tested = stage(found.select("id", "known", F.transform("groups", lambda group: F.transform(
+        F.filter(group, lambda t: mixed(t) & free(t)), lambda t: F.struct(
+            t["start"].alias("start"), t["stop"].alias("stop"), t["kind"].alias("kind"), t["value"].alias("value"),
+            _step(randomness(t["value"]), F.length(t["value"])).alias("step"),
+        ))).alias("groups")), "secret-candidates")
+    limit = _rejection_step(tested.select(F.flatten("groups").alias("tokens")), level)
     return tested.select("id", "known", F.transform(
-        F.filter("tokens", lambda t: t["step"] < limit),
+        F.flatten(F.transform("groups", lambda group: _accepted(group, limit))),
         lambda t: F.struct(*(t[c].alias(c) for c in ("start", "stop", "kind", "value"))),
     ).alias("random"))
 
