@@ -6,10 +6,12 @@ line are counted per host; lines above the limit are taken out, and a document t
 too few of its words is rejected as depleted.
 
 Copies of one document must not make its own lines look like boilerplate. A document
-therefore counts for a line by its *context*, the smallest hash among its other lines, which
-near copies share: a line is boilerplate only if enough distinct contexts hold it and they
-are more than half of its documents. Boilerplate that makes up most lines of all its documents
-looks like copies to this rule and stays; deduplication deals with it.
+therefore counts for a line only by the part of its other lines that is its own, where a line
+that n documents hold is to one n-th the own line of each. The sum over a line's documents is
+its number of *contexts*: one for a group of copies, and the number of documents if they
+differ in all else. A line is boilerplate only if it has enough contexts and they are more than
+half of its documents. Boilerplate that makes up most lines of all its documents looks like
+copies to this rule and stays; deduplication deals with it.
 
 Everything about a single document is computed inside its row, with array functions; only
 line hashes are shuffled. Null texts have no words and are rejected. Null hosts form one
@@ -25,7 +27,6 @@ from eventide.llm.common import (
     SPACE_CLASS,
     SPACES,
     carried,
-    join_document,
     let,
     read_table,
     stage,
@@ -90,12 +91,19 @@ def text_measures(rows: DataFrame) -> DataFrame:
     return measured.drop("full").withColumn("base_failed", failed)
 
 
-def boilerplate(lines: DataFrame, min_contexts: int) -> DataFrame:
-    """(``host``, ``line``) pairs held by many documents that otherwise differ. ``lines`` has
-    one row per document and distinct line with its ``context``."""
+def boilerplate(shared: DataFrame, min_contexts: int) -> DataFrame:
+    """(``host``, ``line``) pairs held by many documents that otherwise differ. ``shared`` has
+    the lines that several documents (``docs``) hold, for each document (``row``) with its
+    number of distinct lines ``n_lines``."""
+    foreign = lambda x: 1 - 1 / x["docs"]
+    lines = shared.groupBy("row", "host", "n_lines").agg(F.collect_set(F.struct("line", "docs")).alias("held")).select(
+        "host", "n_lines", F.aggregate("held", F.lit(0.0), lambda total, x: total + foreign(x)).alias("foreign"),
+        F.inline(F.filter("held", lambda x: x["docs"] >= min_contexts)))
+    others = F.col("n_lines") - 1
+    own = F.when(others > 0, 1 - (F.col("foreign") - foreign({"docs": F.col("docs")})) / others).otherwise(0.0)
     return (
-        lines.groupBy("host", "line", "context").agg(F.count("*").alias("n"))
-        .groupBy("host", "line").agg(F.count("context").alias("contexts"), F.sum("n").alias("docs"))
+        # Rounded, so that the order of the sum does not matter.
+        lines.groupBy("host", "line").agg(F.round(F.sum(own), 6).alias("contexts"), F.max("docs").alias("docs"))
         .where((F.col("contexts") >= min_contexts) & (2 * F.col("contexts") > F.col("docs")))
         .select("host", "line")
     )
@@ -107,20 +115,18 @@ def judge(docs: DataFrame, host_col: str = "source", min_contexts: int = 10,
     (``id``, ``mark``). A document is depleted if less than ``min_left`` of its words are left."""
     rows = carried(docs, id_col, text_col)
     host = F.coalesce(F.col("rest").getField(host_col).cast("string"), F.lit(""))
-    measures = stage(text_measures(rows).withColumn("host", host).drop("rest"), "quality-measures")
-    hashes = F.array_sort(F.array_distinct(F.transform("lines", lambda x: x["line"])))
-    lines = measures.select("host", hashes.alias("all")).select(
-        "host", F.get("all", F.lit(0)).alias("low"), F.get("all", F.lit(1)).alias("next"), F.explode("all").alias("line")
-    ).select("host", "line", F.when(F.col("line") == F.col("low"), F.col("next")).otherwise(F.col("low")).alias("context"))
-    common = boilerplate(lines, min_contexts)
-    lost = (
-        measures.select("id", "mark", "host", F.inline("lines")).join(common, ["host", "line"])
-        .groupBy("id", "mark").agg(F.sum("words").alias("lost"))
-    )
+    measures = stage(text_measures(rows).withColumn("host", host).withColumn(
+        "row", F.monotonically_increasing_id()).drop("rest"), "quality-measures")
+    hashes = F.array_distinct(F.transform("lines", lambda x: x["line"]))
+    several = measures.select("host", F.explode(hashes).alias("line")).groupBy("host", "line").agg(
+        F.count("*").alias("docs")).where("docs > 1")
+    shared = stage(measures.select("row", "host", F.size(hashes).alias("n_lines"), F.inline("lines")).join(
+        several, ["host", "line"]), "shared-lines")
+    lost = shared.join(boilerplate(shared, min_contexts), ["host", "line"]).groupBy("row").agg(F.sum("words").alias("lost"))
     left = F.col("n_words") - F.coalesce("lost", F.lit(0))
-    return join_document(measures.drop("lines", "host"), lost).withColumn("n_left", left).withColumn(
+    return measures.drop("lines", "host").join(lost, "row", "left").withColumn("n_left", left).withColumn(
         "kept", ~F.col("base_failed") & (F.col("n_left") >= min_left * F.col("n_words"))
-    ).drop("lost")
+    ).drop("lost", "row")
 
 
 def keep_good(docs: DataFrame, host_col: str = "source") -> DataFrame:
