@@ -201,14 +201,11 @@ def repeated(docs: DataFrame, length: int = LENGTH, batches: int = 2) -> DataFra
     whole, mixed = index.scan()
     listed = mixed.groupBy("id", "mark").agg(
         F.collect_list(F.struct("start", "count", "alone", "segment")).alias("listed"))
-    strings = join_document(rows, listed, "inner").select("text", "listed").mapInArrow(
-        lambda b: _strings(b, length), "a long, b int, string long")
+    strings = index._stage(join_document(rows, listed, "inner").select("text", "listed").mapInArrow(
+        lambda b: _strings(b, length), "a long, b int, string long"), "strings")
     # A string of a lone segment is repeated if another segment has it too.
-    twice = (
-        strings.groupBy("a", "b").agg(
-            F.count("*").alias("n"), F.collect_list(F.when(F.col("string") >= 0, F.col("string"))).alias("strings"))
-        .where("n > 1").select(F.explode("strings").alias("string"))
-    )
+    several = strings.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").select("a", "b")
+    twice = strings.where("string >= 0").join(several, ["a", "b"]).select("string")
     offsets = twice.groupBy(F.floor(F.col("string") / length).alias("segment")).agg(
         F.sort_array(F.collect_list((F.col("string") % length).cast("int"))).alias("at"))
     edges = stage(offsets, "repeated-strings").join(mixed, "segment").select(
