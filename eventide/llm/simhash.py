@@ -222,17 +222,22 @@ def links(fps: DataFrame, distance: int = 3) -> DataFrame:
         lambda batches: _compare(batches, distance), "a long, b long")
 
 
+def _prints(docs: DataFrame, shingle: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id``, ``mark`` and ``fp`` of every row."""
+    return stage(
+        with_fingerprint(carried(docs, id_col, text_col).drop("rest"), shingle).select(
+            F.col("id").cast("long").alias("id"), "mark", "fp"),
+        "fingerprints",
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Per row of ``docs`` its ``id``, ``mark``, fingerprint ``fp`` and ``component``: the
     smallest id among all documents that links lead to. Ids are integers; a row without an
     id belongs to its fingerprint's group but never names one (null if nothing else does).
     Texts without words have fingerprint 0 and are linked like any other."""
-    prints = stage(
-        with_fingerprint(carried(docs, id_col, text_col).drop("rest"), shingle).select(
-            F.col("id").cast("long").alias("id"), "mark", "fp"),
-        "fingerprints",
-    )
+    prints = _prints(docs, shingle, id_col, text_col)
     distinct = stage(prints.where("id is not null").groupBy("fp").agg(F.min("id").alias("node")), "distinct-fingerprints")
     found = components(links(distinct, distance))
     groups = distinct.join(found, "node", "left").select(
@@ -241,11 +246,25 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, id_col
 
 
 def keep_one(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id. Columns
-    stay as they are. Rows that share an id are one document; rows without an id all stay."""
-    extra = near_duplicates(docs, shingle, distance).where("id != component").select("id", "mark").distinct()
-    same = (docs["doc_id"] == extra["id"]) & (F.xxhash64(docs["text"]) == extra["mark"])
-    return docs.join(extra, same, "left_anti")
+    """One row of each group of near duplicates: the one with the smallest id, or any if none
+    has an id. Columns stay as they are. Groups depend on texts alone, so different texts stay
+    even if they share an id or have none."""
+    prints = _prints(docs, shingle)
+    nodes = stage(prints.select("fp").distinct().withColumn("node", F.col("fp")), "distinct-fingerprints")
+    groups = nodes.join(components(links(nodes, distance)), "node", "left").select(
+        "fp", F.coalesce("component", "node").alias("component"))
+    rows = prints.groupBy("fp", "id", "mark").agg(F.count("*").alias("n")).join(groups, "fp")
+    first = rows.groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "mark")).alias("first"))
+    chosen = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("mark") == F.col("first.mark"))
+    # Rows to drop, and chosen ones that occur several times.
+    found = stage(rows.join(first, "component").select("id", "mark", "n", chosen.alias("chosen")).where(
+        "n > 1 or not chosen"), "near-duplicate-rows")
+    same = docs["doc_id"].eqNullSafe(found["id"]) & (F.xxhash64(docs["text"]) == found["mark"])
+    single = docs.join(found, same, "left_anti")
+    copied = found.where("chosen")
+    if copied.isEmpty():
+        return single
+    return single.union(docs.join(copied, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
