@@ -9,9 +9,9 @@ Phrase counts come from suffix trees that are cut at the longest phrase and buil
 3. Suffixes go to groups by their first word. Where more suffixes begin with a word than fit into
    the memory budget of a group, they go by their first two words, and by all their words where even
    these are too frequent. There are at most as many such words and pairs as groups.
-4. Each group is sorted and its subtree is read off from left to right on its own, with only the current
-   branch in memory. A node's count is the total of the leaves below it. Nodes that a split has
-   spread over several groups are added up at the end.
+4. Each group sorts its suffixes, which are the leaves of its subtree, and builds the subtree on its own. A node's
+   count is the total of the leaves below it. Nodes that a split has spread over several groups are
+   added up at the end.
 
 Frequent words and pairs are looked up in bit tables of a fixed size. These may let more through than
 they should, which costs time but changes no count. A word is represented by a 64-bit number that belongs
@@ -34,7 +34,7 @@ from eventide.llm.words import slices, split_words
 SPACES = b" \t"
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 # Suffixes in the subtree of one group.
-GROUP_BUDGET = 4_000_000
+GROUP_BUDGET = 1_000_000
 # Bits of the tables of frequent words and pairs (16 MB each).
 SIEVE_BITS = 27
 BLOCK = 32_768  # bits in one block of Spark's bitmap functions
@@ -96,15 +96,14 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], seed: int, words) -> Iterato
             yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n)], ["code", "n"])
 
 
-def _as_binary(paths: np.ndarray) -> pa.Array:
-    """One binary value per row, whose order is that of the numbers."""
-    offsets = np.arange(len(paths) + 1, dtype=np.int32) * (8 * paths.shape[1])
-    data = pa.py_buffer(paths.astype(">u8").tobytes())
-    return pa.Array.from_buffers(pa.binary(), len(paths), [None, pa.py_buffer(offsets), data])
+def _leaf_type(longest: int) -> np.dtype:
+    """A suffix with its word codes, the length of its group's prefix and how often it occurs."""
+    return np.dtype([("path", "<u8", (longest,)), ("depth", "<i8"), ("n", "<i8")])
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch], seed: int, longest: int, words, pairs, wide) -> Iterator[pa.RecordBatch]:
-    """Distinct suffixes with their group's prefix, the prefix's length and how often they occur."""
+def _suffixes(batches: Iterator[pa.RecordBatch], seed: int, longest: int, groups: int, words, pairs, wide
+              ) -> Iterator[pa.RecordBatch]:
+    """The distinct suffixes of each group, packed into one value."""
     wide_words, wide_pairs = wide.value
     for batch in batches:
         for part in slices(batch, "text"):
@@ -116,62 +115,86 @@ def _suffixes(batches: Iterator[pa.RecordBatch], seed: int, longest: int, words,
             path[:, 0], path[:, 1] = word[at], word[at + 1]
             alive = np.arange(len(at))
             for j in range(2, longest):
-                following = at[alive] + j - 1
-                alive = alive[following < len(together)]
+                alive = alive[at[alive] + j - 1 < len(together)]
                 alive = alive[together[at[alive] + j - 1]]
                 path[alive, j] = word[at[alive] + j]
-            rows = np.ascontiguousarray(path.astype(">u8")).view(f"S{8 * longest}").ravel()
-            rows, first, n = np.unique(rows, return_index=True, return_counts=True)
-            path, at = path[first], at[first]
-            prefix, depth = path[:, 0].copy(), np.ones(len(path), np.int32)
+            prefix, depth = path[:, 0].copy(), np.ones(len(path), np.int64)
             split = np.isin(prefix, wide_words)
             prefix[split], depth[split] = pair[at][split], 2
             split = np.isin(pair[at], wide_pairs)
             for j in range(2, longest):
                 prefix[split] = _mix(prefix[split], path[split, j])
             depth[split] = longest
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(prefix.view(np.int64)), pa.array(depth), _as_binary(path), pa.array(n)],
-                ["prefix", "depth", "path", "n"])
-
-
-def _read_subtrees(batches: Iterator[pa.RecordBatch], longest: int, min_count: int) -> Iterator[pa.RecordBatch]:
-    """Counts of the inner nodes and leaves of subtrees whose leaves arrive in order.
+            group = (prefix % np.uint64(groups)).astype(np.int64)
+            order, begins = _sorted(path, group)
+            leaves = np.zeros(len(begins), _leaf_type(longest))
+            first = order[begins]
+            leaves["path"], leaves["depth"] = path[first], depth[first]
+            leaves["n"] = np.diff(np.append(begins, len(order)))
+            group = group[first]
+            cuts = np.flatnonzero(np.diff(group, prepend=-1))
+            packed = [part.tobytes() for part in np.split(leaves, cuts[1:])] if len(cuts) else []
+            yield pa.RecordBatch.from_arrays([pa.array(group[cuts]), pa.array(packed, pa.binary())], ["group", "leaves"])
+
+
+def _sorted(path: np.ndarray, group: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the paths, within their groups if given, and where a new one begins in it."""
+    keys = [*path.T[::-1], *([] if group is None else [group])]
+    order = np.lexsort(keys)
+    new = np.zeros(len(order), bool)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= key[order][1:] != key[order][:-1]
+    return order, np.flatnonzero(new)
+
+
+def _merged(leaves: list[np.ndarray]) -> np.ndarray:
+    """All leaves in order, equal ones added up."""
+    every = np.concatenate(leaves)
+    order, begins = _sorted(every["path"])
+    merged = every[order[begins]]
+    merged["n"] = np.add.reduceat(every["n"][order], begins)
+    return merged
+
+
+def _read_subtree(leaves: np.ndarray, longest: int, min_count: int) -> pa.RecordBatch:
+    """Counts of the nodes of a subtree, each the total of its leaves.
 
     Nodes above their group's prefix are always passed on, as other groups hold more of them."""
-
-    def nodes(paths: np.ndarray, n: np.ndarray, depth: np.ndarray) -> pa.RecordBatch:
-        found = []
-        differs = paths[1:] != paths[:-1]
-        for length in range(2, longest + 1):
-            begins = np.flatnonzero(np.append(True, differs[:, :length].any(axis=1)))
-            total = np.add.reduceat(n, begins)
-            keep = (paths[begins, length - 1] != 0) & ((total >= min_count) | (depth[begins] > length))
-            cut = np.zeros((np.count_nonzero(keep), longest), np.uint64)
-            cut[:, :length] = paths[begins[keep], :length]
-            found.append((np.full(len(cut), length), cut, total[keep]))
-        lengths, cuts, totals = (np.concatenate(c) for c in zip(*found))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(lengths.astype(np.int32)), _as_binary(cuts), pa.array(totals)], ["length", "path", "n"])
-
-    held: tuple[np.ndarray, ...] | None = None
+    found = []
+    path = leaves["path"]
+    differs = path[1:] != path[:-1]
+    for length in range(2, longest + 1):
+        begins = np.flatnonzero(np.append(True, differs[:, :length].any(axis=1)))
+        total = np.add.reduceat(leaves["n"], begins)
+        keep = (path[begins, length - 1] != 0) & ((total >= min_count) | (leaves["depth"][begins] > length))
+        cut = path[begins[keep]].astype(">u8")
+        cut[:, length:] = 0
+        found.append((np.full(len(cut), length, np.int32), [row.tobytes() for row in cut], total[keep]))
+    lengths, paths, totals = zip(*found)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.concatenate(lengths)), pa.array(sum(paths, []), pa.binary()), pa.array(np.concatenate(totals))],
+        ["length", "path", "n"])
+
+
+def _read_subtrees(batches: Iterator[pa.RecordBatch], longest: int, min_count: int, budget: int
+                   ) -> Iterator[pa.RecordBatch]:
+    """Build one group's subtree after the other; rows arrive sorted by group."""
+    held: list[np.ndarray] = []
+    size, current = 0, None
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        paths = np.frombuffer(b"".join(batch["path"].to_pylist()), ">u8").reshape(-1, longest)
-        leaves = paths, np.asarray(batch["n"]), np.asarray(batch["depth"])
-        if held is not None:
-            leaves = tuple(np.concatenate(c) for c in zip(held, leaves))
-        paths, n, depth = leaves
-        # The last first word's leaves wait for the rest of their branch; equal leaves become one.
-        begins = np.flatnonzero(np.append(True, (paths[1:] != paths[:-1]).any(axis=1)))
-        paths, n, depth = paths[begins], np.add.reduceat(n, begins), depth[begins]
-        last = int(np.flatnonzero(np.append(True, (paths[1:, :2] != paths[:-1, :2]).any(axis=1)))[-1])
-        if last:
-            yield nodes(paths[:last], n[:last], depth[:last])
-        held = paths[last:], n[last:], depth[last:]
-    if held is not None:
-        yield nodes(*held)
+        for group, packed in zip(batch["group"].to_pylist(), batch["leaves"]):
+            if group != current and held:
+                yield _read_subtree(_merged(held), longest, min_count)
+                held, size = [], 0
+            current = group
+            held.append(np.frombuffer(packed.as_buffer(), _leaf_type(longest)))
+            size += len(held[-1])
+            if size > 2 * budget:
+                held = [_merged(held)]
+                size = len(held[0])
+    if held:
+        yield _read_subtree(_merged(held), longest, min_count)
 
 
 def _sieve(spark: SparkSession, codes: DataFrame):
@@ -213,12 +236,11 @@ def phrase_counts(rows: DataFrame, min_count: int = 100, longest: int = 5, budge
     wide = spark.sparkContext.broadcast(tuple(
         np.array([r.code for r in counts.where(F.col("n") > budget).select("code").toLocalIterator()], np.int64).view(np.uint64)
         for counts in (words, pairs)))
-    leaves = rows.mapInArrow(
-        lambda batches: _suffixes(batches, seed, longest, frequent, frequent_pairs, wide),
-        "prefix long, depth int, path binary, n long")
     groups = max(suffixes // budget + 1, spark.sparkContext.defaultParallelism)
-    nodes = leaves.repartition(groups, "prefix").sortWithinPartitions("path").mapInArrow(
-        lambda batches: _read_subtrees(batches, longest, min_count), "length int, path binary, n long")
+    leaves = rows.mapInArrow(
+        lambda batches: _suffixes(batches, seed, longest, groups, frequent, frequent_pairs, wide), "group long, leaves binary")
+    nodes = leaves.repartition(groups, "group").sortWithinPartitions("group").mapInArrow(
+        lambda batches: _read_subtrees(batches, longest, min_count, budget), "length int, path binary, n long")
     phrases = nodes.groupBy("length", "path").agg(F.sum("n").alias("a")).where(F.col("a") >= min_count)
     return words, stage(phrases, "phrase-counts")
 
