@@ -22,7 +22,7 @@ from eventide.functions.report import window_report
 from eventide.operators.ranking import top_n
 from eventide.operators.union import union_streams
 from eventide.operators.windows import session_windows, sliding_window_agg, tumbling_end
-from eventide.sources.parsing import event_seconds, parse_behavior_lines
+from eventide.sources.parsing import event_seconds, has_event_time, parse_behavior_lines
 from eventide.sources.tables import read_table
 
 _log = logging.getLogger(__name__)
@@ -107,7 +107,7 @@ def behavior_rowtime_view(
     runs on a stream), the view is registered under ``view_name`` for later SQL and its
     schema is logged.
     """
-    rows = read_table(spark, base_dir, "user_behavior").where(F.col("ts_s").isNotNull())
+    rows = read_table(spark, base_dir, "user_behavior").where(has_event_time(F.col("ts_s")))
     view = rows.select(
         "line_no", "item_id", "behavior", F.timestamp_seconds("ts_s").alias("ts")
     ).withWatermark("ts", "200 milliseconds")

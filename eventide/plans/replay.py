@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from eventide.operators.lateness import min_accepted_end, watermark_before
 from eventide.operators.windows import sliding_window_agg
 from eventide.plans.items import FIVE_MIN_MS, HOUR_MS, rank_items
+from eventide.sources.parsing import event_seconds
 from eventide.sources.tables import read_table
 
 DISORDER_MS = 200
@@ -24,7 +25,7 @@ def behavior_with_watermark(
     spark: SparkSession, base_dir: str, disorder_ms: int = DISORDER_MS
 ) -> DataFrame:
     rows = read_table(spark, base_dir, "user_behavior").withColumn(
-        "event_ms", F.col("ts_s") * F.lit(1000)
+        "event_ms", event_seconds(F.col("ts_s")) * F.lit(1000)
     )
     return watermark_before(rows, "line_no", "event_ms", disorder_ms)
 
@@ -39,7 +40,7 @@ def top_items_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     windows had already fired are dropped silently from those windows."""
     rows = behavior_with_watermark(spark, base_dir)
     views = rows.where(
-        (F.col("behavior") == F.lit("pv")) & F.col("ts_s").isNotNull() & F.col("item_id").isNotNull()
+        (F.col("behavior") == F.lit("pv")) & F.col("event_ms").isNotNull() & F.col("item_id").isNotNull()
     ).select("item_id", "event_ms", min_accepted_end(F.col("wm"), 0).alias("min_end"))
     counts = sliding_window_agg(
         views, ["item_id"], "event_ms", HOUR_MS, FIVE_MIN_MS, min_end_col="min_end",

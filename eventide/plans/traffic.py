@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventide.functions.hashing import bitmap_distinct_parts, offset_hash
 from eventide.operators.prefix import line_bucket, running_agg
 from eventide.operators.windows import tumbling_end
+from eventide.sources.parsing import has_event_time
 from eventide.sources.tables import read_table
 
 HOUR_MS = 3_600_000
@@ -24,7 +25,7 @@ DAY_MS = 86_400_000
 
 def hourly_views(behavior: DataFrame) -> DataFrame:
     """Views with ``window_end``, the end of their epoch-aligned hour in ms."""
-    views = behavior.where((F.col("behavior") == F.lit("pv")) & F.col("ts_s").isNotNull())
+    views = behavior.where((F.col("behavior") == F.lit("pv")) & has_event_time(F.col("ts_s")))
     return views.withColumn("window_end", tumbling_end(F.col("ts_s") * 1000, HOUR_MS))
 
 
@@ -43,12 +44,11 @@ def page_views_hourly_salted(
 ) -> DataFrame:
     """Hourly page views as partial counts over ``buckets`` salted keys, then summed.
 
-    The salt is a hash of the whole row (arrival position included), so the split is
-    the same on every retry and the result never depends on it.
+    The salt is a hash of the arrival position, so the split is the same on every retry
+    and the result never depends on it.
     """
-    behavior = read_table(spark, base_dir, "user_behavior")
-    views = hourly_views(behavior)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in behavior.columns]), F.lit(buckets))
+    views = hourly_views(read_table(spark, base_dir, "user_behavior"))
+    salt = F.pmod(F.xxhash64("line_no"), F.lit(buckets))
     partial = views.groupBy("window_end", salt.alias("salt")).agg(F.count(F.lit(1)).alias("part"))
     return partial.groupBy("window_end").agg(F.sum("part").cast("long").alias("pv"))
 
@@ -204,7 +204,7 @@ def behavior_funnel_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     values matched exactly), distinct buyers, and purchases per thousand views.
 
     One pass with conditional counts; distinct buyers go through (hour, user) first."""
-    rows = read_table(spark, base_dir, "user_behavior").where(F.col("ts_s").isNotNull())
+    rows = read_table(spark, base_dir, "user_behavior").where(has_event_time(F.col("ts_s")))
     hourly = rows.withColumn("window_end", tumbling_end(F.col("ts_s") * 1000, HOUR_MS))
     per_user = hourly.groupBy("window_end", "user_id").agg(
         *[F.count_if(F.col("behavior") == F.lit(b)).alias(b) for b in FUNNEL_BEHAVIORS]
@@ -239,7 +239,7 @@ def category_conversion_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     The busy category of the feed collapses in the map-side partial aggregation;
     distinct buyers go through (day, category, user) first."""
     rows = read_table(spark, base_dir, "user_behavior").where(
-        F.col("ts_s").isNotNull() & F.col("category_id").isNotNull()
+        has_event_time(F.col("ts_s")) & F.col("category_id").isNotNull()
     )
     daily = rows.withColumn("window_end", tumbling_end(F.col("ts_s") * 1000, DAY_MS))
     per_user = daily.groupBy("window_end", "category_id", "user_id").agg(

@@ -1,18 +1,21 @@
 """Jobs built from caller-supplied functions, one per extension point.
 
 Each job plugs a small Python function into the matching operator of
-:mod:`eventide.functions.user` or :mod:`eventide.streaming.keyed` and runs it over a
+:mod:`eventide.functions.user`, or is a stateful processor of Spark's, and runs over a
 whole feed, so the extension points are exercised on real data at scale.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
+from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from eventide.functions.user import (
     filter_rows,
@@ -24,12 +27,11 @@ from eventide.functions.user import (
     window_apply,
     with_lifecycle,
 )
-from eventide.operators.windows import tumbling_end
+from eventide.operators.windows import floor_div, tumbling_end
 from eventide.plans.items import page_views
 from eventide.session import scratch_path
 from eventide.sources.parsing import parse_access_log
 from eventide.sources.tables import read_table
-from eventide.streaming.keyed import KeyedProcessor, KeyState, keyed_process
 from eventide.streaming.runner import (
     append_end_marker,
     batch_writer,
@@ -37,6 +39,8 @@ from eventide.streaming.runner import (
     feed_stream,
     read_batches,
     run_available,
+    state_partitions_for,
+    until_end,
 )
 
 HOUR_MS = 3_600_000
@@ -201,72 +205,67 @@ GROUP BY item_id, ts_s // 3600
 # Keyed process with state and timers -------------------------------------------------
 
 
-class TopItemsPerWindow(KeyedProcessor):
-    """Keyed by (window end, item bucket): map state of view counts per item, and an
-    event-time timer at the window end that emits the bucket's best ``n`` items and
-    clears the state.
+class TopItemsPerWindow(StatefulProcessor):
+    """Counts the views of each item in one window's part and reports the ``n`` largest counts
+    when the watermark passes the window's end.
 
-    Items are spread over buckets by a hash, so no key holds a whole window's items;
-    a window's top ``n`` is among its buckets' top ``n`` lists, which all fire in the
-    same micro-batch and are merged there."""
+    The counts are map state: a view reads and writes its item's entry alone, and the report
+    goes through the entries one by one."""
 
     def __init__(self, n: int = 5):
         self.n = n
 
-    def process(self, key, rows: pd.DataFrame, state: KeyState):
-        counts = dict(state.value or {})
-        for item, views in rows.groupby("item_id").size().items():
-            counts[int(item)] = counts.get(int(item), 0) + int(views)
-        state.value = counts
-        state.set_timer(int(key[0]))
-        return []
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.views = handle.getMapState("views", "item_id long", "cnt long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        fresh = not self.views.exists()
+        for row in rows:
+            item = (row.item_id,)
+            known = self.views.getValue(item)
+            self.views.updateValue(item, ((known[0] if known else 0) + row.cnt,))
+        if fresh:
+            self.handle.registerTimer(key[0])
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        best = heapq.nsmallest(self.n, ((-cnt, item) for (item,), (cnt,) in self.views.iterator()))
+        self.views.clear()
+        for count, item in best:
+            yield Row(window_end=key[0], item_id=item, cnt=-count)
 
-    def on_timer(self, key, state: KeyState):
-        best = sorted((state.value or {}).items(), key=lambda p: (-p[1], p[0]))[: self.n]
-        state.clear()
-        return [{"window_end": int(key[0]), "item_id": item, "cnt": cnt} for item, cnt in best]
+    def close(self) -> None:
+        pass
 
 
 def user_keyed_process(
-    spark: SparkSession,
-    base_dir: str,
-    delay_ms: int = 3 * 86_400_000,
-    buckets: int = 8,
-    n: int = 5,
+    spark: SparkSession, base_dir: str, delay_ms: int = 3 * 86_400_000, n: int = 5
 ) -> DataFrame:
     """The top-item ranking computed by per-key user logic with map state and
-    event-time timers, over the behaviour feed read as a stream."""
-    from eventide.streaming.jobs import pv_end_marker, rank_items_batch
+    event-time timers, over the behaviour feed read as a stream.
+
+    A window's items are dealt to as many keys as the job has state partitions. Each of them
+    reports its own best items, and the sink ranks these."""
+    from eventide.streaming.jobs import ITEM_SLIDE_MS, ITEM_WINDOW_MS, rank_items_batch, timed_rows
 
     root = scratch_path(spark, "user_keyed_process")
     control, out = f"{root}/control", f"{root}/out"
-    stream = feed_stream(spark, base_dir, "user_behavior", control)
-    views = stream.where(
-        (F.col("behavior") == F.lit("pv")) & F.col("ts_s").isNotNull() & F.col("item_id").isNotNull()
-    ).withColumn("ts", F.timestamp_seconds("ts_s")).withWatermark("ts", f"{delay_ms} milliseconds")
-    pane = F.floor(F.col("ts_s") / 300).cast("long")
-    fanned = views.select(
-        "ts",
+    views = until_end(timed_rows(feed_stream(spark, base_dir, "user_behavior"), "item_id"), control)
+    pane = floor_div(F.col("ts_s") * 1000, ITEM_SLIDE_MS)
+    fanned = views.withWatermark("ts", f"{delay_ms} milliseconds").select(
+        F.explode(F.transform(F.sequence(pane + 1, pane + ITEM_WINDOW_MS // ITEM_SLIDE_MS), lambda k: k * ITEM_SLIDE_MS)).alias("window_end"),
+        F.pmod(F.xxhash64("item_id"), F.lit(state_partitions_for(spark) or 1)).alias("part"),
         "item_id",
-        F.explode(F.sequence(pane + 1, pane + 12)).alias("_k"),
-        F.pmod(F.xxhash64("item_id"), F.lit(buckets)).alias("bucket"),
-    ).withColumn("window_end", F.col("_k") * 300_000)
-    schema = T.StructType(
-        [
-            T.StructField("window_end", T.LongType()),
-            T.StructField("item_id", T.LongType()),
-            T.StructField("cnt", T.LongType()),
-        ]
-    )
-    candidates = keyed_process(
-        fanned.select("window_end", "bucket", "item_id", "ts"), ["window_end", "bucket"],
-        TopItemsPerWindow(n), schema,
+        F.lit(1).cast("long").alias("cnt"),
     )
+    candidates = fanned.groupBy("window_end", "part").transformWithState(
+        TopItemsPerWindow(n), "window_end long, item_id long, cnt long", "append", "eventTime")
     ensure_table(spark, out, "window_end bigint, rank bigint, item_id bigint, cnt bigint")
     sink = batch_writer(out, lambda batch, _: rank_items_batch(batch, n))
     checkpoint = f"{root}/checkpoint"
     run_available(candidates, checkpoint, sink)
-    append_end_marker(spark, control, "user_behavior", pv_end_marker())
+    append_end_marker(spark, control)
     run_available(candidates, checkpoint, sink)
     return read_batches(spark, out).select("window_end", "rank", "item_id", "cnt")
 

@@ -46,6 +46,11 @@ def event_seconds(seconds: Column) -> Column:
     return F.when(seconds.between(-LAST_SECOND, LAST_SECOND), seconds)
 
 
+def has_event_time(seconds: Column) -> Column:
+    """True where :func:`event_seconds` is not null, as a filter that reaches the Parquet scan."""
+    return seconds.between(-LAST_SECOND, LAST_SECOND)
+
+
 def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
 

@@ -25,15 +25,14 @@ from eventide.operators.text import tokenize
 from eventide.plans import pages
 from eventide.plans.items import page_views
 from eventide.session import scratch_path
-from eventide.sources.parsing import decode_value, event_seconds, parse_access_log, parse_sensor_messages
+from eventide.sources.parsing import decode_value, event_seconds, has_event_time, parse_access_log, parse_sensor_messages
 from eventide.streaming.changelog import apply_changelog, diff_changelog
 from eventide.streaming.keyed import KeyedProcessor, keyed_process
 from eventide.sources.tables import read_table, read_table_stream
 from eventide.streaming.panes import pane_counts_job, pane_window_writer
-from eventide.streaming.landing import arrival_bounds, land_chunks, landed_stream
+from eventide.streaming.landing import arrival_bounds, land_chunks
 from eventide.streaming.rankings import Ranking, close_windows, final_ranking, prepare, ranking_writer
 from eventide.streaming.runner import (
-    END_OF_INPUT_S,
     append_end_marker,
     batch_writer,
     computed_once,
@@ -42,6 +41,7 @@ from eventide.streaming.runner import (
     latest_per_key,
     read_batches,
     run_available,
+    until_end,
 )
 
 REPLAY_DELAY_MS = 3 * 86_400_000
@@ -54,8 +54,6 @@ ITEM_WINDOW_MS = 3_600_000
 ITEM_SLIDE_MS = 300_000
 MARKETING_WINDOW_MS = 3_600_000
 MARKETING_SLIDE_MS = 5_000
-# Channel of the end-of-input markers of the marketing stream; never emitted.
-END_CHANNEL = "\u0000end-of-input"
 
 
 def _delay(ms: int) -> str:
@@ -70,11 +68,20 @@ def _end_ms(window_col: str = "window") -> F.Column:
 # Job plans over streaming inputs
 
 
+def timed_rows(behavior: DataFrame, *filled: str, views: bool = True) -> DataFrame:
+    """Behaviour rows (page views by default) that have an event time, now also as the timestamp
+    ``ts``, and no null in the ``filled`` columns."""
+    kept = has_event_time(F.col("ts_s"))
+    if views:
+        kept = kept & (F.col("behavior") == F.lit("pv"))
+    for column in filled:
+        kept = kept & F.col(column).isNotNull()
+    return behavior.where(kept).withColumn("ts", F.timestamp_seconds("ts_s"))
+
+
 def item_counts_job(behavior: DataFrame, delay_ms: int = BEHAVIOR_DELAY_MS) -> DataFrame:
     """Views per item in one-hour windows sliding by five minutes, with a watermark."""
-    views = behavior.where(
-        (F.col("behavior") == F.lit("pv")) & F.col("ts_s").isNotNull() & F.col("item_id").isNotNull()
-    ).withColumn("ts", F.timestamp_seconds("ts_s"))
+    views = timed_rows(behavior, "item_id")
     counts = views.withWatermark("ts", _delay(delay_ms)).groupBy(
         F.window("ts", "1 hour", "5 minutes"), "item_id"
     ).agg(F.count(F.lit(1)).alias("cnt"))
@@ -87,21 +94,16 @@ def rank_items_batch(counts: DataFrame, n: int = 5) -> DataFrame:
     return ranked.select("window_end", "rank", "item_id", "cnt")
 
 
-def hourly_views_job(behavior: DataFrame, delay_ms: int = BEHAVIOR_DELAY_MS) -> DataFrame:
-    views = behavior.where((F.col("behavior") == F.lit("pv")) & F.col("ts_s").isNotNull())
-    views = views.withColumn("ts", F.timestamp_seconds("ts_s")).withWatermark("ts", _delay(delay_ms))
-    counts = views.groupBy(F.window("ts", "1 hour")).agg(F.count(F.lit(1)).alias("pv"))
+def hourly_views_job(views: DataFrame, delay_ms: int = BEHAVIOR_DELAY_MS) -> DataFrame:
+    """Views per hour, from rows with an event time ``ts``."""
+    counts = views.withWatermark("ts", _delay(delay_ms)).groupBy(F.window("ts", "1 hour")).agg(F.count(F.lit(1)).alias("pv"))
     return counts.select(_end_ms().alias("window_end"), "pv")
 
 
-def hourly_visitors_job(behavior: DataFrame, delay_ms: int = BEHAVIOR_DELAY_MS) -> DataFrame:
+def hourly_visitors_job(views: DataFrame, delay_ms: int = BEHAVIOR_DELAY_MS) -> DataFrame:
     """Exact distinct visitors per hour as two chained aggregations: first one row per
     (hour, visitor), then a count per hour, each emitted when the hour closes."""
-    views = behavior.where(
-        (F.col("behavior") == F.lit("pv")) & F.col("ts_s").isNotNull() & F.col("user_id").isNotNull()
-    )
-    views = views.withColumn("ts", F.timestamp_seconds("ts_s")).withWatermark("ts", _delay(delay_ms))
-    per_user = views.groupBy(F.window("ts", "1 hour").alias("window"), "user_id").count()
+    per_user = views.withWatermark("ts", _delay(delay_ms)).groupBy(F.window("ts", "1 hour").alias("window"), "user_id").count()
     per_hour = per_user.groupBy("window").agg(F.count(F.lit(1)).alias("uv"))
     return per_hour.select(_end_ms().alias("window_end"), "uv")
 
@@ -123,9 +125,7 @@ def visitor_bitmaps_job(behavior: DataFrame, delay_ms: int = BEHAVIOR_DELAY_MS)
 
     State is one 4 KiB bitmap per (hour, bucket) however many visitors arrive.
     """
-    views = behavior.where(
-        (F.col("behavior") == F.lit("pv")) & F.col("ts_s").isNotNull() & F.col("user_id").isNotNull()
-    ).withColumn("ts", F.timestamp_seconds("ts_s"))
+    views = timed_rows(behavior, "user_id")
     bucket, position = bitmap_distinct_parts(offset_hash(F.col("user_id")))
     keyed = views.withWatermark("ts", _delay(delay_ms)).select(
         "ts", bucket.alias("bucket"), position.alias("position")
@@ -142,47 +142,32 @@ def visitor_bitmaps_job(behavior: DataFrame, delay_ms: int = BEHAVIOR_DELAY_MS)
 # Runs over stored feeds
 
 
-def pv_end_marker() -> dict:
-    """End-of-input marker row for the behaviour feed; it passes the page-view filter."""
-    return {"line_no": -1, "user_id": -1, "item_id": -1, "category_id": -1, "behavior": "pv",
-            "ts_s": END_OF_INPUT_S}
-
-
-def _run_to_end(spark, stream, checkpoint, sink, control_dir, table, marker, mode="append"):
+def _run_to_end(spark, stream, checkpoint, sink, control_dir, mode="append"):
     run_available(stream, checkpoint, sink, mode)
-    append_end_marker(spark, control_dir, table, marker)
+    append_end_marker(spark, control_dir)
     run_available(stream, checkpoint, sink, mode)
 
 
-# Item id of the end-of-input markers of the pane-based item streams; never emitted.
-END_ITEM = -(2**63)
-
-
 def _item_panes_run(spark, stream, root, delay_ms, n):
     """Pane state for item views, ranked per closing window in the sink."""
     control, panes_out, progress_out = f"{root}/control", f"{root}/panes", f"{root}/progress"
     out = f"{root}/out"
-    views = stream.where(
-        (F.col("behavior") == F.lit("pv")) & F.col("ts_s").isNotNull() & F.col("item_id").isNotNull()
-    ).withColumn("ts", F.timestamp_seconds("ts_s"))
+    views = until_end(timed_rows(stream, "item_id"), control)
     job = pane_counts_job(views, ["item_id"], "ts", ITEM_SLIDE_MS, delay_ms)
     ensure_table(spark, progress_out, "high_water bigint")
     ensure_table(spark, out, "window_end bigint, rank bigint, item_id bigint, cnt bigint")
     sink = pane_window_writer(
         panes_out, progress_out, out, ["item_id"], ITEM_WINDOW_MS, ITEM_SLIDE_MS,
         "item_id bigint, pane_end bigint, cnt bigint, batch_id int, hour bigint",
-        exclude=F.col("item_id") == F.lit(END_ITEM),
+        exclude=F.col("item_id").isNull(),
         transform=lambda windows: rank_items_batch(windows, n),
     )
     return job, sink, control, out
 
 
 def _close_item_panes(spark, job, checkpoint, sink, control, delay_ms):
-    first_s = END_OF_INPUT_S
-    second_s = first_s + (delay_ms + ITEM_WINDOW_MS + ITEM_SLIDE_MS) // 1000 + 1
-    for ts_s in (first_s, second_s):
-        append_end_marker(spark, control, "user_behavior",
-                          {**pv_end_marker(), "item_id": END_ITEM, "ts_s": ts_s})
+    append_end_marker(spark, control)
+    append_end_marker(spark, control, (delay_ms + ITEM_WINDOW_MS + ITEM_SLIDE_MS) // 1000 + 1)
     run_available(job, checkpoint, sink)
 
 
@@ -195,7 +180,7 @@ def top_items_stream(
     twelve overlapping windows; the sink assembles the windows that close in a batch
     from the pane table and ranks them (:mod:`eventide.streaming.panes`)."""
     root = scratch_path(spark, "top_items_stream")
-    stream = feed_stream(spark, base_dir, "user_behavior", f"{root}/control")
+    stream = feed_stream(spark, base_dir, "user_behavior")
     job, sink, control, out = _item_panes_run(spark, stream, root, delay_ms, n)
     checkpoint = f"{root}/checkpoint"
     run_available(job, checkpoint, sink)
@@ -209,11 +194,10 @@ def page_views_hourly_stream(
     """Hourly page views as a stream, each hour appended once when it closes."""
     root = scratch_path(spark, "page_views_hourly_stream")
     control, out = f"{root}/control", f"{root}/out"
-    stream = feed_stream(spark, base_dir, "user_behavior", control)
+    stream = until_end(timed_rows(feed_stream(spark, base_dir, "user_behavior")), control)
     job = hourly_views_job(stream, delay_ms)
     ensure_table(spark, out, "window_end bigint, pv bigint")
-    _run_to_end(spark, job, f"{root}/checkpoint", batch_writer(out), control, "user_behavior",
-                pv_end_marker())
+    _run_to_end(spark, job, f"{root}/checkpoint", batch_writer(out), control)
     return read_batches(spark, out).select("window_end", "pv")
 
 
@@ -223,11 +207,10 @@ def unique_visitors_stream(
     """Exact hourly unique visitors as a stream, each hour appended once it closes."""
     root = scratch_path(spark, "unique_visitors_stream")
     control, out = f"{root}/control", f"{root}/out"
-    stream = feed_stream(spark, base_dir, "user_behavior", control)
+    stream = until_end(timed_rows(feed_stream(spark, base_dir, "user_behavior"), "user_id"), control)
     job = hourly_visitors_job(stream, delay_ms)
     ensure_table(spark, out, "window_end bigint, uv bigint")
-    _run_to_end(spark, job, f"{root}/checkpoint", batch_writer(out), control, "user_behavior",
-                pv_end_marker())
+    _run_to_end(spark, job, f"{root}/checkpoint", batch_writer(out), control)
     return read_batches(spark, out).select("window_end", "uv")
 
 
@@ -242,29 +225,26 @@ def marketing_by_channel_stream(
     root = scratch_path(spark, "marketing_by_channel_stream")
     control = f"{root}/control"
     panes_out, progress_out, out = f"{root}/panes", f"{root}/progress", f"{root}/out"
-    stream = feed_stream(spark, base_dir, "marketing_events", control)
+    stream = feed_stream(spark, base_dir, "marketing_events")
     kept = stream.where(
         F.col("behavior").isNotNull()
         & F.col("channel").isNotNull()
-        & F.col("ts_ms").isNotNull()
+        & has_event_time(floor_div(F.col("ts_ms"), 1000))
         & (F.col("behavior") != F.lit("UNINSTALL"))
     ).withColumn("ts", F.timestamp_millis("ts_ms"))
     keys = ["channel", "behavior"]
-    job = pane_counts_job(kept, keys, "ts", MARKETING_SLIDE_MS, delay_ms)
+    job = pane_counts_job(until_end(kept, control), keys, "ts", MARKETING_SLIDE_MS, delay_ms)
     ensure_table(spark, progress_out, "high_water bigint")
     ensure_table(spark, out, "channel string, behavior string, window_end bigint, cnt bigint")
     sink = pane_window_writer(
         panes_out, progress_out, out, keys, MARKETING_WINDOW_MS, MARKETING_SLIDE_MS,
         "channel string, behavior string, pane_end bigint, cnt bigint, batch_id int, hour bigint",
-        exclude=F.col("channel") == F.lit(END_CHANNEL),
+        exclude=F.col("channel").isNull(),
     )
     checkpoint = f"{root}/checkpoint"
     run_available(job, checkpoint, sink)
-    first_ms = END_OF_INPUT_S * 1000
-    second_ms = first_ms + delay_ms + MARKETING_WINDOW_MS + MARKETING_SLIDE_MS
-    for ts_ms in (first_ms, second_ms):
-        append_end_marker(spark, control, "marketing_events",
-                          {"user_id": -1, "behavior": "CLICK", "channel": END_CHANNEL, "ts_ms": ts_ms})
+    append_end_marker(spark, control)
+    append_end_marker(spark, control, (delay_ms + MARKETING_WINDOW_MS + MARKETING_SLIDE_MS) // 1000 + 1)
     run_available(job, checkpoint, sink)
     return read_batches(spark, out).select("channel", "behavior", "window_end", "cnt")
 
@@ -276,16 +256,13 @@ def sensor_stats_stream(
     invalid messages go to a rejects table."""
     root = scratch_path(spark, "sensor_stats_stream")
     control, out, rejects_out = f"{root}/control", f"{root}/out", f"{root}/rejects"
-    stream = feed_stream(spark, base_dir, "sensor_feed", control)
-    readings, rejects = parse_sensor_messages(decode_value(stream))
-    job = sensor_stats_job(readings, delay_ms)
+    readings, rejects = parse_sensor_messages(decode_value(feed_stream(spark, base_dir, "sensor_feed")))
+    job = sensor_stats_job(until_end(readings.where("ts is not null"), control), delay_ms)
     ensure_table(spark, out, "id string, cnt bigint, avg_temp double, window_end bigint")
     ensure_table(spark, rejects_out, "partition int, offset bigint, value string")
-    marker = {"key": None, "value": f"end-of-input,{END_OF_INPUT_S},0".encode(), "topic": "sensor",
-              "partition": -1, "offset": -1, "timestampType": 0}
     run_available(rejects.select("partition", "offset", "value"), f"{root}/rejects_checkpoint",
                   batch_writer(rejects_out))
-    _run_to_end(spark, job, f"{root}/checkpoint", batch_writer(out), control, "sensor_feed", marker)
+    _run_to_end(spark, job, f"{root}/checkpoint", batch_writer(out), control)
     return read_batches(spark, out).select("id", "cnt", "avg_temp", "window_end")
 
 
@@ -293,8 +270,8 @@ def word_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts over text lines read as a stream; after every batch the updated
     counts are upserted into a keyed table whose latest rows are the result."""
     root = scratch_path(spark, "word_count_stream")
-    control, out = f"{root}/control", f"{root}/out"
-    stream = feed_stream(spark, base_dir, "text_lines", control)
+    out = f"{root}/out"
+    stream = feed_stream(spark, base_dir, "text_lines")
     ensure_table(spark, out, "word string, cnt bigint")
     run_available(word_counts_job(stream), f"{root}/checkpoint", batch_writer(out), "update")
     return latest_per_key(read_batches(spark, out), ["word"], ["cnt"])
@@ -338,7 +315,7 @@ def uv_count_upsert(
 ) -> DataFrame:
     """Hash-bitmap visitors per hour kept in a keyed table, upserted after every batch."""
     root = scratch_path(spark, "uv_count_upsert")
-    stream = feed_stream(spark, base_dir, "user_behavior", f"{root}/control")
+    stream = feed_stream(spark, base_dir, "user_behavior")
     _prepare_uv_tables(spark, root)
     _run_uv_upsert(stream, root, delay_ms)
     return _uv_table(spark, root)
@@ -476,9 +453,8 @@ def top_items_changelog_stream(
     that left a touched window's top five and additions for rows that entered. Returns
     the ranking left after applying every change."""
     root = scratch_path(spark, "top_items_changelog_stream")
-    control = f"{root}/control"
     counts_out, ranks_out, changes_out = f"{root}/counts", f"{root}/ranks", f"{root}/changes"
-    stream = feed_stream(spark, base_dir, "user_behavior", control)
+    stream = feed_stream(spark, base_dir, "user_behavior")
     job = item_counts_job(stream, delay_ms)
     ensure_table(spark, counts_out, "window_end bigint, item_id bigint, cnt bigint, hour bigint",
                  partition_by="hour")
@@ -514,7 +490,7 @@ def resume_top_items(
     feed = read_table(spark, base_dir, "user_behavior")
     bounds = arrival_bounds(feed, "line_no", chunks)
     land_chunks(feed, "line_no", bounds[:first_run_chunks], landing)
-    stream = landed_stream(spark, landing, "user_behavior", f"{root}/control")
+    stream = read_table_stream(spark, landing, "user_behavior")
     job, sink, control, out = _item_panes_run(spark, stream, root, delay_ms, 5)
     checkpoint = f"{root}/checkpoint"
     run_available(job, checkpoint, sink)
@@ -538,7 +514,7 @@ def resume_uv_upsert(
     feed = read_table(spark, base_dir, "user_behavior")
     bounds = arrival_bounds(feed, "line_no", chunks)
     land_chunks(feed, "line_no", bounds[:first_run_chunks], landing)
-    stream = landed_stream(spark, landing, "user_behavior", f"{root}/control")
+    stream = read_table_stream(spark, landing, "user_behavior")
     _prepare_uv_tables(spark, root)
     _run_uv_upsert(stream, root, delay_ms)
     land_chunks(feed, "line_no", bounds[first_run_chunks:], landing)
@@ -580,8 +556,8 @@ def sensor_count_tumbling_stream(spark: SparkSession, base_dir: str) -> DataFram
     sensor topic read as a stream with per-sensor keyed state; complete blocks are
     appended as they fill."""
     root = scratch_path(spark, "sensor_count_tumbling_stream")
-    control, out = f"{root}/control", f"{root}/out"
-    stream = feed_stream(spark, base_dir, "sensor_feed", control)
+    out = f"{root}/out"
+    stream = feed_stream(spark, base_dir, "sensor_feed")
     readings, _ = parse_sensor_messages(decode_value(stream))
     schema = T.StructType(
         [
@@ -604,12 +580,9 @@ def sensor_count_tumbling_stream(spark: SparkSession, base_dir: str) -> DataFram
 # Session windows on a stream
 
 
-def sessions_job(behavior: DataFrame, delay_ms: int = BEHAVIOR_DELAY_MS, gap_s: int = 600) -> DataFrame:
+def sessions_job(rows: DataFrame, delay_ms: int = BEHAVIOR_DELAY_MS, gap_s: int = 600) -> DataFrame:
     """Per user, event-time sessions closed by ``gap_s`` seconds without activity; each
     session is appended once the watermark passes its end (last event plus the gap)."""
-    rows = behavior.where(F.col("user_id").isNotNull() & F.col("ts_s").isNotNull()).withColumn(
-        "ts", F.timestamp_seconds("ts_s")
-    )
     sessions = rows.withWatermark("ts", _delay(delay_ms)).groupBy(
         "user_id", F.session_window("ts", f"{gap_s} seconds").alias("session")
     ).agg(F.count(F.lit(1)).alias("cnt"))
@@ -628,9 +601,7 @@ def user_sessions_stream(
     the end of the input by the end-of-input marker (whose own session never closes)."""
     root = scratch_path(spark, "user_sessions_stream")
     control, out = f"{root}/control", f"{root}/out"
-    stream = feed_stream(spark, base_dir, "user_behavior", control)
+    rows = timed_rows(feed_stream(spark, base_dir, "user_behavior"), "user_id", views=False)
     ensure_table(spark, out, "user_id bigint, session_start bigint, session_end bigint, cnt bigint")
-    marker = {**pv_end_marker(), "user_id": END_ITEM}
-    _run_to_end(spark, sessions_job(stream, delay_ms), f"{root}/checkpoint", batch_writer(out),
-                control, "user_behavior", marker)
+    _run_to_end(spark, sessions_job(until_end(rows, control), delay_ms), f"{root}/checkpoint", batch_writer(out), control)
     return read_batches(spark, out).select("user_id", "session_start", "session_end", "cnt")

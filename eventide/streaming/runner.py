@@ -3,11 +3,10 @@
 A stored feed is read as a stream (one micro-batch per batch of new files). When the
 feed ends, every open event-time window must still be closed, as a stream processor
 does when its bounded source finishes. Spark keeps windows open until the watermark
-passes them, so the runner appends one *end-of-input marker* row, far in the future,
-to a control folder that is read as a second stream and unioned with the feed. Its
-event time moves the watermark past every real window, the trailing no-data batch
-evicts and emits them, and the marker's own windows never close, so it never reaches
-the output.
+passes them, so :func:`until_end` joins a second stream to the feed, whose only rows are
+*end-of-input markers*. Their time is later than any that counts as an event time, so
+they move the watermark past every real window, the trailing no-data batch emits these,
+and the marker's own window never closes. All other columns of a marker are null.
 
 Sinks are ``foreachBatch`` writers that put every micro-batch in its own
 ``batch_id=N`` folder with overwrite semantics: a retried batch replaces its own
@@ -22,35 +21,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.sources.tables import SCHEMAS
+from eventide.sources.parsing import LAST_SECOND
+from eventide.sources.tables import read_table_stream
 
-# Event time of the end-of-input marker, in epoch seconds (2200-01-01 UTC): later than
-# any real event plus any watermark delay a job uses, and still within the range of
-# nanosecond timestamps that pandas-based operators convert to.
-END_OF_INPUT_S = 7_258_118_400
+# Time of the end-of-input marker in epoch seconds: later than any event time plus any
+# watermark delay a job uses, and still within the range of timestamps.
+END_OF_INPUT_S = LAST_SECOND + 100_000_000_000
 
 
-def feed_stream(
-    spark: SparkSession, base_dir: str, table: str, control_dir: str, **options
-) -> DataFrame:
-    """The stored feed ``table`` read as a stream, unioned with the control stream that
-    carries the end-of-input marker."""
-    schema = SCHEMAS[table]
-    reader = spark.readStream.schema(schema)
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    # The table may be one file or a folder of part files; a pattern takes either.
-    data = reader.parquet(f"{base_dir}/{table}.parque[t]")
-    spark.createDataFrame([], schema).write.mode("append").parquet(control_dir)
-    control = spark.readStream.schema(schema).parquet(control_dir)
-    return data.unionByName(control)
+def feed_stream(spark: SparkSession, base_dir: str, table: str, **options) -> DataFrame:
+    """The stored feed ``table`` read as a stream. It may be one file or a folder of part files;
+    a pattern takes either."""
+    return read_table_stream(spark, f"{base_dir}/{table}.parque[t]", table, **options)
 
 
-def append_end_marker(spark: SparkSession, control_dir: str, table: str, row: dict) -> None:
-    """Write the end-of-input marker row (fields not given are null)."""
-    schema = SCHEMAS[table]
-    values = tuple(row.get(f.name) for f in schema.fields)
-    spark.createDataFrame([values], schema).write.mode("append").parquet(control_dir)
+def until_end(rows: DataFrame, control_dir: str) -> DataFrame:
+    """A stream with event times ``ts``, joined by the markers that land in ``control_dir``."""
+    spark = rows.sparkSession
+    spark.createDataFrame([], "end_s bigint").write.mode("append").parquet(control_dir)
+    markers = spark.readStream.schema("end_s bigint").parquet(control_dir)
+    return rows.unionByName(markers.select(F.timestamp_seconds("end_s").alias("ts")), allowMissingColumns=True)
+
+
+def append_end_marker(spark: SparkSession, control_dir: str, after_s: int = 0) -> None:
+    """Let the input end, ``after_s`` seconds later than usual if a job needs two markers."""
+    spark.createDataFrame([(END_OF_INPUT_S + after_s,)], "end_s bigint").write.mode("append").parquet(control_dir)
 
 
 def batch_writer(
@@ -110,6 +105,11 @@ def latest_per_key(table: DataFrame, keys: list[str], values: list[str]) -> Data
 
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def state_partitions_for(spark: SparkSession) -> int | None:
@@ -129,12 +129,15 @@ def run_available(
     output_mode: str = "append",
     name: str | None = None,
     state_partitions: int | None = None,
+    trigger: dict | None = None,
 ):
     """Process everything available now, in micro-batches, and wait for the end.
 
     A new query takes ``state_partitions`` (default :func:`state_partitions_for`) as its
     number of shuffle and state partitions; Spark records it in the checkpoint, so a
-    restarted query keeps it. The session's own setting is left as it was.
+    restarted query keeps it. State is kept in RocksDB, outside the heap, with a log of
+    changes per batch. The session's own settings are left as they were. With another
+    ``trigger``, the running query is returned at once.
     """
     spark = stream.sparkSession
     parts = state_partitions or state_partitions_for(spark)
@@ -142,16 +145,20 @@ def run_available(
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
     )
     if name:
         writer = writer.queryName(name)
-    before = spark.conf.get(SHUFFLE_PARTITIONS)
-    if parts:
-        spark.conf.set(SHUFFLE_PARTITIONS, str(parts))
+    settings = {SHUFFLE_PARTITIONS: str(parts)} if parts else {}
+    settings |= STATE_STORE
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         query = writer.start()
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, before)
-    query.awaitTermination()
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    if trigger is None:
+        query.awaitTermination()
     return query

@@ -158,8 +158,7 @@ class _CountUntilQuiet:
 def test_keyed_process_timers_emit_and_clear(spark, tmp_path):
     from eventide.sources.tables import USER_BEHAVIOR
     from eventide.streaming.keyed import KeyedProcessor, keyed_process
-    from eventide.streaming.landing import landed_stream
-    from eventide.streaming.runner import append_end_marker, batch_writer, read_batches, run_available
+    from eventide.streaming.runner import append_end_marker, batch_writer, read_batches, run_available, until_end
 
     processor = type("Counter", (KeyedProcessor,), dict(vars(_CountUntilQuiet)))()
     landing, control, out = str(tmp_path / "in"), str(tmp_path / "control"), str(tmp_path / "out")
@@ -167,20 +166,21 @@ def test_keyed_process_timers_emit_and_clear(spark, tmp_path):
     t0 = 1_600_000_000
     first = [(0, 1, 9, 1, "pv", t0), (1, 1, 9, 1, "pv", t0 + 1), (2, 2, 9, 1, "pv", t0 + 50)]
     spark.createDataFrame(first, USER_BEHAVIOR).coalesce(1).write.mode("append").parquet(landing)
-    stream = landed_stream(spark, landing, "user_behavior", control)
-    rows = stream.withColumn("ts", F.timestamp_seconds("ts_s")).withWatermark("ts", "0 seconds")
+    stream = spark.readStream.schema(USER_BEHAVIOR).parquet(landing)
+    rows = until_end(stream.withColumn("ts", F.timestamp_seconds("ts_s")), control).withWatermark("ts", "0 seconds")
     schema = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("cnt", T.LongType())])
-    counts = keyed_process(rows.select("user_id", "ts_s", "ts"), ["user_id"], processor, schema)
+    # The marker has moved the watermark by then; it belongs to no user.
+    counts = keyed_process(rows.where("ts < '9999-01-01'").select("user_id", "ts_s", "ts"), ["user_id"], processor, schema)
     checkpoint = str(tmp_path / "checkpoint")
     run_available(counts, checkpoint, batch_writer(out))
     second = [(3, 1, 9, 1, "pv", t0 + 100)]
     spark.createDataFrame(second, USER_BEHAVIOR).coalesce(1).write.mode("append").parquet(landing)
     run_available(counts, checkpoint, batch_writer(out))
-    append_end_marker(spark, control, "user_behavior", {"line_no": -1, "user_id": -1, "ts_s": t0 + 10_000})
+    append_end_marker(spark, control)
     run_available(counts, checkpoint, batch_writer(out))
     got = sorted((r.user_id, r.cnt) for r in read_batches(spark, out).collect())
     assert (1, 2) in got and (2, 1) in got and (1, 1) in got
-    assert sorted(g for g in got if g[0] != -1) == [(1, 1), (1, 2), (2, 1)]
+    assert got == [(1, 1), (1, 2), (2, 1)]
 
 
 def test_batch_writer_is_idempotent_and_labels_rows(spark, tmp_path):
