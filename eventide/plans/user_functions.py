@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -209,31 +210,28 @@ class TopItemsPerWindow(StatefulProcessor):
     """Counts the views of each item in one window's part and reports the ``n`` largest counts
     when the watermark passes the window's end.
 
-    The counts are map state: a view reads and writes its item's entry alone, and the report
-    goes through the entries one by one."""
+    The counts of every micro-batch are appended to list state; nothing stored before is read or
+    written again until the report."""
 
     def __init__(self, n: int = 5):
         self.n = n
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.views = handle.getMapState("views", "item_id long", "cnt long")
+        self.views = handle.getListState("views", "item_id long, cnt long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        fresh = not self.views.exists()
-        for row in rows:
-            item = (row.item_id,)
-            known = self.views.getValue(item)
-            self.views.updateValue(item, ((known[0] if known else 0) + row.cnt,))
-        if fresh:
-            self.handle.registerTimer(key[0])
+        self.handle.registerTimer(key[0])
+        self.views.appendList(list(Counter(row.item_id for row in rows).items()))
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        best = heapq.nsmallest(self.n, ((-cnt, item) for (item,), (cnt,) in self.views.iterator()))
+        counts = Counter()
+        for item, count in self.views.get():
+            counts[item] += count
         self.views.clear()
-        for count, item in best:
-            yield Row(window_end=key[0], item_id=item, cnt=-count)
+        for item, count in heapq.nsmallest(self.n, counts.items(), key=lambda entry: (-entry[1], entry[0])):
+            yield Row(window_end=key[0], item_id=item, cnt=count)
 
     def close(self) -> None:
         pass
@@ -242,7 +240,7 @@ class TopItemsPerWindow(StatefulProcessor):
 def user_keyed_process(
     spark: SparkSession, base_dir: str, delay_ms: int = 3 * 86_400_000, n: int = 5
 ) -> DataFrame:
-    """The top-item ranking computed by per-key user logic with map state and
+    """The top-item ranking computed by per-key user logic with list state and
     event-time timers, over the behaviour feed read as a stream.
 
     A window's items are dealt to as many keys as the job has state partitions. Each of them
@@ -257,7 +255,6 @@ def user_keyed_process(
         F.explode(F.transform(F.sequence(pane + 1, pane + ITEM_WINDOW_MS // ITEM_SLIDE_MS), lambda k: k * ITEM_SLIDE_MS)).alias("window_end"),
         F.pmod(F.xxhash64("item_id"), F.lit(state_partitions_for(spark) or 1)).alias("part"),
         "item_id",
-        F.lit(1).cast("long").alias("cnt"),
     )
     candidates = fanned.groupBy("window_end", "part").transformWithState(
         TopItemsPerWindow(n), "window_end long, item_id long, cnt long", "append", "eventTime")
