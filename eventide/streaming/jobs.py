@@ -27,6 +27,7 @@ from eventide.plans.items import page_views
 from eventide.session import scratch_path
 from eventide.sources.parsing import decode_value, event_seconds, has_event_time, parse_access_log, parse_sensor_messages
 from eventide.streaming.changelog import apply_changelog, diff_changelog
+from eventide.streaming.keyed_table import KeyedTable
 from eventide.streaming.keyed import KeyedProcessor, keyed_process
 from eventide.sources.tables import read_table, read_table_stream
 from eventide.streaming.panes import pane_counts_job, pane_window_writer
@@ -38,7 +39,6 @@ from eventide.streaming.runner import (
     computed_once,
     ensure_table,
     feed_stream,
-    latest_per_key,
     read_batches,
     run_available,
     until_end,
@@ -272,9 +272,9 @@ def word_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     root = scratch_path(spark, "word_count_stream")
     out = f"{root}/out"
     stream = feed_stream(spark, base_dir, "text_lines")
-    ensure_table(spark, out, "word string, cnt bigint")
-    run_available(word_counts_job(stream), f"{root}/checkpoint", batch_writer(out), "update")
-    return latest_per_key(read_batches(spark, out), ["word"], ["cnt"])
+    table = KeyedTable(spark, out, ["word"], "word string, cnt bigint")
+    run_available(word_counts_job(stream), f"{root}/checkpoint", table.upsert, "update")
+    return table.read()
 
 
 def _touched_hours(batch: DataFrame) -> list[int]:
@@ -283,29 +283,20 @@ def _touched_hours(batch: DataFrame) -> list[int]:
     return [row.h for row in hours.collect()]
 
 
-def _write_by_hour(df: DataFrame, path: str) -> None:
-    df.withColumn("hour", floor_div(F.col("window_end"), HOUR_MS)).write.mode(
-        "overwrite"
-    ).partitionBy("hour").parquet(path)
+def _with_hour(df: DataFrame) -> DataFrame:
+    return df.withColumn("hour", floor_div(F.col("window_end"), HOUR_MS))
 
 
-def _hour_totals_writer(out_bits: str, out_hours: str):
+def _hour_totals_writer(bits: KeyedTable, hours: KeyedTable):
     """Upsert bucket bit counts, then the touched hours' totals, per micro-batch.
 
-    The keyed tables are partitioned by hour, so a batch reads back only the hours it
+    The bit counts are partitioned by hour, so a batch reads back only the hours it
     touched, not the whole table."""
-    bits_schema = "window_end bigint, bucket bigint, bits bigint, batch_id int, hour bigint"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        _write_by_hour(batch, f"{out_bits}/batch_id={batch_id}")
-        hours = _touched_hours(batch)
-        stored = spark.read.schema(bits_schema).parquet(out_bits).where(
-            F.col("hour").isin(hours) & (F.col("batch_id") <= batch_id)
-        )
-        latest = latest_per_key(stored, ["window_end", "bucket"], ["bits"])
-        totals = latest.groupBy("window_end").agg(F.sum("bits").cast("long").alias("uv"))
-        totals.write.mode("overwrite").parquet(f"{out_hours}/batch_id={batch_id}")
+        bits.upsert(_with_hour(batch), batch_id)
+        latest = bits.read(batch_id + 1, only=_touched_hours(batch))
+        hours.upsert(latest.groupBy("window_end").agg(F.sum("bits").cast("long").alias("uv")), batch_id)
 
     return computed_once(write)
 
@@ -316,60 +307,41 @@ def uv_count_upsert(
     """Hash-bitmap visitors per hour kept in a keyed table, upserted after every batch."""
     root = scratch_path(spark, "uv_count_upsert")
     stream = feed_stream(spark, base_dir, "user_behavior")
-    _prepare_uv_tables(spark, root)
     _run_uv_upsert(stream, root, delay_ms)
-    return _uv_table(spark, root)
+    return _uv_hours(spark, root).read()
 
 
-def _prepare_uv_tables(spark, root):
-    ensure_table(spark, f"{root}/bits", "window_end bigint, bucket bigint, bits bigint, hour bigint",
-                 partition_by="hour")
-    ensure_table(spark, f"{root}/hours", "window_end bigint, uv bigint")
+def _uv_hours(spark, root):
+    return KeyedTable(spark, f"{root}/hours", ["window_end"], "window_end bigint, uv bigint")
 
 
 def _run_uv_upsert(stream, root, delay_ms):
     job = visitor_bitmaps_job(stream, delay_ms)
-    writer = _hour_totals_writer(f"{root}/bits", f"{root}/hours")
+    spark = stream.sparkSession
+    bits = KeyedTable(spark, f"{root}/bits", ["hour", "window_end", "bucket"],
+                      "hour bigint, window_end bigint, bucket bigint, bits bigint", partition_by="hour")
+    writer = _hour_totals_writer(bits, _uv_hours(spark, root))
     return run_available(job, f"{root}/checkpoint", writer, "update")
 
 
-def _uv_table(spark, root):
-    return latest_per_key(read_batches(spark, f"{root}/hours"), ["window_end"], ["uv"])
-
-
-def _rerank_writer(
-    counts_out: str, ranks_out: str, changes_out: str, key: str, key_type: str, n: int
-):
+def _rerank_writer(counts: KeyedTable, ranks: KeyedTable, changes_out: str, key: str, n: int):
     """Upsert window counts, re-rank the windows this batch touched, and write the change
     rows between their previous and new rankings.
 
-    Counts and rankings are stored per batch and partitioned by hour of the window end;
-    a batch reads back only the hours it touched."""
-    counts_schema = f"window_end bigint, {key} {key_type}, cnt bigint, batch_id int, hour bigint"
-    ranks_schema = (
-        f"window_end bigint, rank bigint, {key} {key_type}, cnt bigint, batch_id int, hour bigint"
-    )
+    Counts and rankings are partitioned by hour of the window end; a batch reads back only
+    the hours it touched."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        _write_by_hour(batch, f"{counts_out}/batch_id={batch_id}")
+        counts.upsert(_with_hour(batch), batch_id)
         hours = _touched_hours(batch)
         touched = batch.select("window_end").distinct()
-        stored = spark.read.schema(counts_schema).parquet(counts_out).where(
-            F.col("hour").isin(hours) & (F.col("batch_id") <= batch_id)
-        )
-        latest = latest_per_key(stored.join(touched, "window_end", "left_semi"),
-                                ["window_end", key], ["cnt"])
+        latest = counts.read(batch_id + 1, only=hours).join(touched, "window_end", "left_semi")
         ranked = top_n(latest, ["window_end"], [F.desc("cnt"), F.asc(key)], n).select(
             "window_end", "rank", key, "cnt"
         )
-        before = spark.read.schema(ranks_schema).parquet(ranks_out).where(
-            F.col("hour").isin(hours) & (F.col("batch_id") < batch_id)
-        )
-        old = latest_per_key(before.join(touched, "window_end", "left_semi"),
-                             ["window_end", "rank"], [key, "cnt"])
+        old = ranks.read(batch_id, only=hours).join(touched, "window_end", "left_semi").select(ranked.columns)
         diff_changelog(old, ranked).write.mode("overwrite").parquet(f"{changes_out}/batch_id={batch_id}")
-        _write_by_hour(ranked, f"{ranks_out}/batch_id={batch_id}")
+        ranks.upsert(_with_hour(ranked), batch_id)
 
     return computed_once(write)
 
@@ -453,17 +425,16 @@ def top_items_changelog_stream(
     that left a touched window's top five and additions for rows that entered. Returns
     the ranking left after applying every change."""
     root = scratch_path(spark, "top_items_changelog_stream")
-    counts_out, ranks_out, changes_out = f"{root}/counts", f"{root}/ranks", f"{root}/changes"
+    changes_out = f"{root}/changes"
     stream = feed_stream(spark, base_dir, "user_behavior")
     job = item_counts_job(stream, delay_ms)
-    ensure_table(spark, counts_out, "window_end bigint, item_id bigint, cnt bigint, hour bigint",
-                 partition_by="hour")
-    ensure_table(spark, ranks_out,
-                 "window_end bigint, rank bigint, item_id bigint, cnt bigint, hour bigint",
-                 partition_by="hour")
+    counts = KeyedTable(spark, f"{root}/counts", ["hour", "window_end", "item_id"],
+                        "hour bigint, window_end bigint, item_id bigint, cnt bigint", partition_by="hour")
+    ranks = KeyedTable(spark, f"{root}/ranks", ["hour", "window_end", "rank"],
+                       "hour bigint, window_end bigint, rank bigint, item_id bigint, cnt bigint", partition_by="hour")
     ensure_table(spark, changes_out, "is_add boolean, window_end bigint, rank bigint, item_id bigint, cnt bigint")
     run_available(job, f"{root}/checkpoint",
-                  _rerank_writer(counts_out, ranks_out, changes_out, "item_id", "bigint", n), "update")
+                  _rerank_writer(counts, ranks, changes_out, "item_id", n), "update")
     changes = read_batches(spark, changes_out).drop("batch_id")
     return apply_changelog(changes).select("window_end", "rank", "item_id", "cnt")
 
@@ -515,11 +486,10 @@ def resume_uv_upsert(
     bounds = arrival_bounds(feed, "line_no", chunks)
     land_chunks(feed, "line_no", bounds[:first_run_chunks], landing)
     stream = read_table_stream(spark, landing, "user_behavior")
-    _prepare_uv_tables(spark, root)
     _run_uv_upsert(stream, root, delay_ms)
     land_chunks(feed, "line_no", bounds[first_run_chunks:], landing)
     _run_uv_upsert(stream, root, delay_ms)
-    return _uv_table(spark, root)
+    return _uv_hours(spark, root).read()
 
 
 # ---------------------------------------------------------------------------
