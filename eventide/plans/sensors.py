@@ -126,7 +126,7 @@ def sensor_proctime_sliding(spark: SparkSession, base_dir: str) -> DataFrame:
 def sensor_proctime_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor, sessions closed by ten minutes in which nothing arrives."""
     sessions = session_windows(
-        _arrivals(spark, base_dir),
+        readings,
         ["id"],
         "arrival_us",
         SESSION_GAP_MS * 1000,
@@ -143,14 +143,14 @@ def sensor_proctime_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def numbered_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid readings numbered 1, 2, ... per sensor in arrival order, as ``n``.
+def numbered(readings: DataFrame) -> DataFrame:
+    """Readings numbered 1, 2, ... per sensor in arrival order, as ``n``.
 
     The numbering is a running count split by arrival day, so a chatty sensor is
     numbered by many tasks.
     """
     return running_agg(
-        _arrivals(spark, base_dir),
+        readings,
         ["id"],
         ["arrival_us", "partition", "offset"],
         F.lit(1).cast("long"),
@@ -162,9 +162,9 @@ def numbered_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sensor_count_tumbling(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean temperature per sensor over every complete block of ten readings."""
-    numbered = numbered_readings(spark, base_dir)
+    readings = numbered(_arrivals(spark, base_dir))
     block = floor_div(F.col("n") - 1, COUNT_WINDOW) + 1
-    stats = numbered.groupBy("id", block.alias("window_no")).agg(
+    stats = readings.groupBy("id", block.alias("window_no")).agg(
         F.count(F.lit(1)).alias("_k"),
         F.avg("temp").alias("avg_temp"),
         F.max("timestamp").alias("last_arrival"),
@@ -175,19 +175,23 @@ def sensor_count_tumbling(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sensor_count_sliding(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean temperature per sensor over the last ten readings, every five readings.
+    """Mean temperature per sensor over the last ten readings, every five readings."""
+    return sliding_means(numbered(_arrivals(spark, base_dir)))
+
+
+def sliding_means(readings: DataFrame) -> DataFrame:
+    """Means over the last ten of the numbered readings at every fifth one, where all ten are there.
 
     A reading numbered ``m`` belongs to the windows closing at ``n`` in ``[m, m + 9]``
     with ``n >= 10`` and ``(n - 10) % 5 == 0``: at most two, so the fan-out is small.
     """
-    numbered = numbered_readings(spark, base_dir)
     m = F.col("n")
     first_close = F.greatest(
         F.lit(COUNT_WINDOW),
         F.lit(COUNT_WINDOW) + (floor_div(m - COUNT_WINDOW + COUNT_SLIDE - 1, COUNT_SLIDE) * COUNT_SLIDE),
     )
     last_close = m + (COUNT_WINDOW - 1)
-    fanned = numbered.where(first_close <= last_close).select(
+    fanned = readings.where(first_close <= last_close).select(
         "id",
         "temp",
         F.explode(F.sequence(first_close, last_close, F.lit(COUNT_SLIDE).cast("long"))).alias("close"),

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +28,8 @@ RUN = re.compile(r"from=(\d+)-to=(\d+)")
 class KeyedTable:
     """A table below ``path`` with one row per ``keys``. ``schema`` lists keys and values.
 
-    With ``partition_by``, one of the keys, readers that filter by it open only those files."""
+    With ``partition_by``, one of the keys, readers that filter by it open only those files. Rows for which
+    the condition ``keep`` is no longer true are forgotten at the next merge."""
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: str,
                  partition_by: str | None = None, fanout: int = 4):
@@ -36,6 +37,7 @@ class KeyedTable:
         self.schema = T.StructType.fromDDL(schema)
         self.values = [name for name in self.schema.fieldNames() if name not in keys]
         self.partition_by = partition_by
+        self.keep: Column = F.lit(True)
         self._own: dict[tuple[int, int], str] = {}
         self._replaced: list[str] = []
 
@@ -98,7 +100,7 @@ class KeyedTable:
             run = (before - size, before - 1)
             parts = [(a, b) for a, b in self.runs(before) if run[0] <= a and b <= run[1]]
             if len(parts) > 1:
-                rows = self._latest(self._rows(parts, None))
+                rows = self._latest(self._rows(parts, None)).where(self.keep)
                 # Nothing older is left that a removal would have to hide.
                 self._write(rows if run[0] else rows.where("not _removed"), run)
                 self._discard()
@@ -106,6 +108,9 @@ class KeyedTable:
             size *= self.fanout
 
     def _write(self, rows: DataFrame, run: tuple[int, int]) -> None:
+        if self.partition_by:
+            # One file for a small partition, several for a large one.
+            rows = rows.hint("rebalance", self.partition_by)
         writer = rows.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)

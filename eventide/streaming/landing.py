@@ -8,9 +8,13 @@ exercised against a stored feed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.sources.tables import read_table_stream
+
 
 def arrival_bounds(feed: DataFrame, order_col: str, chunks: int) -> list[tuple[int, int]]:
     """``chunks`` half-open ranges of ``order_col`` that split its span evenly.
@@ -31,3 +35,13 @@ def land_chunks(
     for start, stop in bounds:
         part = feed.where((F.col(order_col) >= start) & (F.col(order_col) < stop))
         part.write.mode("append").parquet(landing_dir)
+
+
+def stream_in_parts(
+    feed: DataFrame, table: str, order_col: str, root: str, parts: int, run: Callable[[DataFrame], object]
+) -> None:
+    """Let a stored feed arrive in ``parts`` ranges of ``order_col`` and, after each of them, call
+    ``run`` with everything that has landed as a stream, as if a stopped job were started again."""
+    for part in arrival_bounds(feed, order_col, parts):
+        land_chunks(feed, order_col, [part], f"{root}/landing")
+        run(read_table_stream(feed.sparkSession, f"{root}/landing", table))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.session import scratch_path
-from eventide.sources.tables import read_table, read_table_stream
+from eventide.sources.tables import read_table
 from eventide.streaming.keyed_table import KeyedTable
-from eventide.streaming.landing import arrival_bounds, land_chunks
+from eventide.streaming.landing import stream_in_parts
 from eventide.streaming.runner import run_available
 
 PROFILE = "user_id bigint, first_s bigint, last_s bigint, views bigint, favourites bigint, carts bigint, purchases bigint"
@@ -24,20 +24,12 @@ def profiles_of(behavior: DataFrame) -> DataFrame:
         *(F.count_if(F.col("behavior") == action).alias(name) for name, action in ACTIONS.items()))
 
 
-def stream_in_parts(spark: SparkSession, base_dir: str, table: str, root: str, parts: int, run) -> None:
-    """Let a stored feed arrive in ``parts`` files in ``line_no`` order, and call ``run`` with the stream after each."""
-    feed = read_table(spark, base_dir, table)
-    for part in arrival_bounds(feed, "line_no", parts):
-        land_chunks(feed, "line_no", [part], f"{root}/landing")
-        run(read_table_stream(spark, f"{root}/landing", table))
-
-
 def user_profiles_stream(spark: SparkSession, base_dir: str, parts: int = 6) -> DataFrame:
     """One profile per user, replaced whenever a batch brings news of that user, in a table that
     is compacted as it grows. The stream is stopped and restarted between the ``parts`` of the feed."""
     root = scratch_path(spark, "user-profiles")
     table = KeyedTable(spark, f"{root}/profiles", ["user_id"], PROFILE)
-    stream_in_parts(spark, base_dir, "user_behavior", root, parts, lambda stream: run_available(
+    stream_in_parts(read_table(spark, base_dir, "user_behavior"), "user_behavior", "line_no", root, parts, lambda stream: run_available(
         profiles_of(stream), f"{root}/checkpoint", table.upsert, "update"))
     return table.read()
 

@@ -71,7 +71,7 @@ def prepare(spark: SparkSession, job: Ranking, root: str) -> None:
         ensure_table(spark, f"{root}/late", job.late)
 
 
-def _high_water(spark: SparkSession, root: str, batch_id: int) -> int | None:
+def high_water(spark: SparkSession, root: str, batch_id: int) -> int | None:
     """Largest event time up to and including a batch: one number from that batch's folder."""
     row = spark.read.schema("max_ms bigint").parquet(f"{root}/progress/batch_id={batch_id}").first()
     return row and row.max_ms
@@ -105,13 +105,13 @@ def ranking_writer(job: Ranking, root: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = _high_water(spark, root, batch_id - 1)
+        before = high_water(spark, root, batch_id - 1)
         rows, rejects = job.parse(batch)
         if rejects is not None:
             rejects.write.mode("overwrite").parquet(f"{root}/rejects/batch_id={batch_id}")
         newest = F.greatest(F.max("event_ms"), F.lit(before).cast("long"))
         rows.agg(newest.alias("max_ms")).write.mode("overwrite").parquet(f"{root}/progress/batch_id={batch_id}")
-        now = _high_water(spark, root, batch_id)
+        now = high_water(spark, root, batch_id)
 
         known = F.greatest("wm", F.lit(None if before is None else before - job.disorder_ms).cast("long"))
         views = job.select(watermark_before(rows, "line_no", "event_ms", job.disorder_ms).withColumn("wm", known))
@@ -144,7 +144,7 @@ def close_windows(spark: SparkSession, job: Ranking, root: str) -> None:
     """Rank the windows that are still open after the last batch. They are written as the next
     batch, which replaces them if the stream goes on."""
     batch_id = read_batches(spark, f"{root}/progress").agg(F.max("batch_id")).first()[0]
-    newest = None if batch_id is None else _high_water(spark, root, batch_id)
+    newest = None if batch_id is None else high_water(spark, root, batch_id)
     if newest is not None:
         _rank(spark, job, root, batch_id + 1, (newest - job.disorder_ms + 1) // job.slide_ms + 1, None)
 

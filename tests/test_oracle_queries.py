@@ -19,8 +19,10 @@ from eventide.plans import (
     text,
     traffic,
     user_functions,
+    visits,
 )
 from eventide.streaming import jobs as stream_jobs
+from eventide.streaming import ordered, profiles
 from tests.oracle import assert_same_rows
 
 BATCH = [
@@ -91,6 +93,10 @@ BATCH = [
     (user_functions.user_incremental_aggregate, user_functions.USER_INCREMENTAL_AGGREGATE_SQL),
     (user_functions.user_window_function, user_functions.USER_WINDOW_FUNCTION_SQL),
     (user_functions.user_function_lifecycle, user_functions.USER_FUNCTION_LIFECYCLE_SQL),
+    (visits.viewed_next, visits.VIEWED_NEXT_SQL),
+    (visits.channel_install_funnel, visits.CHANNEL_INSTALL_FUNNEL_SQL),
+    (visits.landing_pages, visits.LANDING_PAGES_SQL),
+    (visits.peak_concurrent_visitors, visits.PEAK_CONCURRENT_VISITORS_SQL),
 ]
 
 STREAMS = [
@@ -111,6 +117,10 @@ STREAMS = [
     (user_functions.user_keyed_process, items.TOP_ITEMS_SQL),
     (stream_jobs.sensor_count_tumbling_stream, sensors.SENSOR_COUNT_TUMBLING_SQL),
     (stream_jobs.user_sessions_stream, items.USER_SESSIONS_SQL),
+    (profiles.user_profiles_stream, profiles.USER_PROFILES_SQL),
+    (ordered.unique_visitors_running_stream, ordered.UNIQUE_VISITORS_RUNNING_STREAM_SQL),
+    (ordered.rolling_aggregates_stream, ordered.ROLLING_AGGREGATES_STREAM_SQL),
+    (ordered.sensor_count_sliding_stream, sensors.SENSOR_COUNT_SLIDING_SQL),
 ]
 
 
