@@ -8,12 +8,18 @@ from eventide.plans import traffic
 from eventide.streaming import live, ordered, profiles
 
 
+def rows_of(result):
+    """All rows in order; sums of doubles may differ in their last digits."""
+    rows = [[round(v, 9) if isinstance(v, float) else v for v in row] for row in result.collect()]
+    return sorted(rows, key=repr)
+
+
 @pytest.mark.parametrize("job", [
     ordered.unique_visitors_running_stream, ordered.rolling_aggregates_stream, ordered.sensor_count_sliding_stream,
     profiles.user_profiles_stream,
 ], ids=lambda job: job.__name__)
 def test_cuts_change_nothing(spark, sf_small, job):
-    whole, cut = (sorted(map(repr, job(spark, sf_small, parts=n).collect())) for n in (1, 5))
+    whole, cut = (rows_of(job(spark, sf_small, parts=n)) for n in (1, 5))
     assert whole == cut and whole
 
 
