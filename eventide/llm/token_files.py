@@ -13,6 +13,7 @@ own file and a reader never sees half of one.
 
 from __future__ import annotations
 
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -32,11 +33,16 @@ SEQUENCE = 2048
 BATCH_SEQUENCES = 512
 
 
+def arrow_uri(uri: str) -> str:
+    """A folder's address as the Arrow library writes it: S3 has one scheme there, not Spark's three."""
+    return re.sub(r"^s3[an]://", "s3://", uri)
+
+
 class _File:
     """One Arrow file being written; the content appears under its name on close."""
 
     def __init__(self, uri: str, schema: pa.Schema):
-        self.fs, self.path = pa.fs.FileSystem.from_uri(uri)
+        self.fs, self.path = pa.fs.FileSystem.from_uri(arrow_uri(uri))
         self.fs.create_dir(self.path.rpartition("/")[0])
         self.part = f"{self.path}.{uuid.uuid4().hex}"
         self.stream = self.fs.open_output_stream(self.part)
@@ -119,7 +125,7 @@ def _read(batches: Iterator[pa.RecordBatch], id_type: pa.DataType) -> Iterator[p
     for name, before in (
         pair for b in batches for pair in zip(b["name"].to_pylist(), b["before"].to_pylist())
     ):
-        fs, path = pa.fs.FileSystem.from_uri(f"{name}.arrow")
+        fs, path = pa.fs.FileSystem.from_uri(arrow_uri(f"{name}.arrow"))
         with fs.open_input_file(path) as tokens, fs.open_input_file(f"{path[:-6]}.index.arrow") as docs:
             sequences, rest, at = pa.ipc.open_file(tokens), np.zeros(0, np.uint32), 0
             index, follow = pa.ipc.open_file(docs), 0
@@ -150,7 +156,8 @@ def read_documents(files: DataFrame, id_type: str = "long") -> DataFrame:
     """Read token files back: per document the number of ids before it, its own number of
     ids and their checksum."""
     arrow = {"long": pa.int64(), "bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[id_type]
-    return files.repartition("part").mapInArrow(
+    # One task per file; the rows are tiny, so Spark would put all of them into one.
+    return files.repartitionByRange(max(1, files.count()), "part").mapInArrow(
         lambda batches: _read(batches, arrow),
         f"id {id_type}, start long, n_tokens long, ids_crc32 long",
     )
