@@ -66,7 +66,7 @@ def window_report(
 
 
 # Label of the page-view total line of an hourly report.
-TOTAL_LABEL = "pv的总数："
+TOTAL_LABEL = "页面浏览量："
 # Key caption of page-ranking reports.
 URL_LABEL = "URL"
 
