@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.hashing import offset_hash
 from eventide.operators.lateness import watermark_before
 from eventide.operators.prefix import line_bucket, running_agg
 from eventide.operators.rolling import SEQ_BUCKET, rolling_halving_fold
@@ -23,7 +22,7 @@ from eventide.sources.tables import read_table
 from eventide.streaming.keyed_table import KeyedTable
 from eventide.streaming.landing import stream_in_parts
 from eventide.streaming.rankings import high_water
-from eventide.streaming.runner import batch_writer, computed_once, ensure_table, read_batches, run_available
+from eventide.streaming.runner import computed_once, ensure_table, read_batches, run_available
 
 # ---------------------------------------------------------------------------
 # Running visitor count

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.plans import traffic
 from eventide.streaming import live, ordered, profiles
@@ -32,7 +33,8 @@ def test_patient_visitor_count_equals_the_batch_job(spark, sf_small):
 def test_live_windows_close_without_further_input(spark, sf_small):
     from eventide.plans.ingest import sensor_feed_ingest
 
-    want = {r.id: (r.n, r.t) for r in sensor_feed_ingest(spark, sf_small).groupBy("id").agg({"*": "count", "temp": "sum"}).toDF("id", "n", "t").collect()}
+    totals = sensor_feed_ingest(spark, sf_small).groupBy("id").agg(F.count("*").alias("n"), F.sum("temp").alias("t"))
+    want = {r.id: (r.n, r.t) for r in totals.collect()}
     got = {}
     for r in live.sensor_live_windows(spark, sf_small, size_ms=2_000).collect():
         assert r.window_end % 2_000 == 0
