@@ -24,6 +24,8 @@ Spans are code point positions with exclusive ends. Null texts are empty.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,25 +53,42 @@ STEPS, LOWEST = 100, 300
 SPAN = "array<struct<start:int,stop:int,kind:int,value:string>>"
 
 
+# Step widths of scans and searches in arrays, up to the longest array.
+WIDTHS = [2 ** k for k in range(31)]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For every position, ``combine`` over all values up to it. Each pass doubles the number of
+    values that a position covers, so ``n`` values take ``log n`` passes."""
+
+    def scanned(values: Column) -> Column:
+        passes = F.filter(F.array(*map(F.lit, WIDTHS)), lambda width: width < F.size(values))
+        return F.aggregate(passes, values, lambda so, width: F.transform(
+            so, lambda value, i: F.when(i < width, value).otherwise(combine(F.get(so, i - width), value))))
+
+    return let(values, scanned)
+
+
+def overlaps(spans: Column, reach: Column, token: Column) -> Column:
+    """Whether ``token`` shares characters with a span. ``spans`` are sorted by start, and ``reach`` holds
+    the furthest stop up to each of them. A binary search counts the spans that start before the token's stop."""
+    widths = F.filter(F.array(*map(F.lit, reversed(WIDTHS))), lambda width: width <= F.size(spans))
+    before = F.aggregate(widths, F.lit(0), lambda at, width: F.when(
+        F.get(spans, at + width - 1)["start"] < token["stop"], at + width).otherwise(at))
+    return F.coalesce(F.get(reach, before - 1) > token["start"], F.lit(False))
+
+
 def matches(text: Column, pattern: str, kind: int, group: int, least: int) -> Column:
     """Spans of the leftmost non-overlapping matches whose ``group`` has ``least`` characters."""
 
     def located(found: Column) -> Column:
-        between = F.split(text, pattern, -1)
+        gaps = F.slice(F.split(text, pattern, -1), 1, F.size(found))
         values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-        hits = F.zip_with(found, values, lambda hit, value: F.struct(hit.alias("hit"), value.alias("value")))
-        parts = F.zip_with(hits, F.slice(between, 1, F.size(found)), lambda hit, gap: F.struct(
-            hit["hit"].alias("hit"), hit["value"].alias("value"), gap.alias("gap")))
-        none = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-
-        def step(so: Column, part: Column) -> Column:
-            start = so["at"] + F.length(part["gap"])
-            stop = start + F.length(part["hit"])
-            span = F.struct(start.alias("start"), stop.alias("stop"), F.lit(kind).alias("kind"), part["value"].alias("value"))
-            good = F.length(part["value"]) >= least
-            return F.struct(stop.alias("at"), F.when(good, F.concat(so["spans"], F.array(span))).otherwise(so["spans"]).alias("spans"))
-
-        return F.when(F.size(found) > 0, F.aggregate(parts, none, step, lambda so: so["spans"]))
+        hits = F.zip_with(found, values, lambda hit, value: F.struct(F.length(hit).alias("length"), value.alias("value")))
+        stops = running(F.zip_with(gaps, found, lambda gap, hit: F.length(gap) + F.length(hit)), lambda a, b: a + b)
+        spans = F.zip_with(stops, hits, lambda stop, hit: F.struct(
+            (stop - hit["length"]).alias("start"), stop.alias("stop"), F.lit(kind).alias("kind"), hit["value"].alias("value")))
+        return F.when(F.size(found) > 0, F.filter(spans, lambda span: F.length(span["value"]) >= least))
 
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     return F.coalesce(let(found, located), F.array().cast(SPAN))
@@ -144,13 +163,19 @@ def scan(docs: DataFrame, level: float = LEVEL, id_col: str = "doc_id", text_col
         F.transform(matches(text, CANDIDATE, 3, 0, 20), _with_parts).alias("groups"),
     )
     mixed = lambda t: t["value"].rlike("[0-9]") & t["value"].rlike("[A-Za-z]")
-    # What overlaps a known span needs no test.
-    free = lambda t: ~F.exists("known", lambda k: (k["start"] < t["stop"]) & (t["start"] < k["stop"]))
-    tested = stage(found.select("id", "known", F.transform("groups", lambda group: F.transform(
-        F.filter(group, lambda t: mixed(t) & free(t)), lambda t: F.struct(
-            t["start"].alias("start"), t["stop"].alias("stop"), t["kind"].alias("kind"), t["value"].alias("value"),
-            _step(randomness(t["value"]), F.length(t["value"])).alias("step"),
-        ))).alias("groups")), "secret-candidates")
+
+    def candidates(known: Column) -> Column:
+        # What overlaps a known span needs no test.
+        free = lambda t: ~overlaps(known["spans"], known["reach"], t)
+        return F.transform("groups", lambda group: F.transform(
+            F.filter(group, lambda t: mixed(t) & free(t)), lambda t: F.struct(
+                t["start"].alias("start"), t["stop"].alias("stop"), t["kind"].alias("kind"), t["value"].alias("value"),
+                _step(randomness(t["value"]), F.length(t["value"])).alias("step"),
+            )))
+
+    furthest = running(F.transform("known", lambda k: k["stop"]), F.greatest)
+    known = F.struct(F.col("known").alias("spans"), furthest.alias("reach"))
+    tested = stage(found.select("id", "known", let(known, candidates).alias("groups")), "secret-candidates")
     limit = _rejection_step(tested.select(F.flatten("groups").alias("tokens")), level)
     return tested.select("id", "known", F.transform(
         F.flatten(F.transform("groups", lambda group: _accepted(group, limit))),
