@@ -5,13 +5,10 @@ looks for boilerplate: normalised lines are hashed and the distinct documents th
 line are counted per host; lines above the limit are taken out, and a document that keeps
 too few of its words is rejected as depleted.
 
-Copies of one document must not make its own lines look like boilerplate. A document
-therefore counts for a line only by the part of its other lines that is its own, where a line
-that n documents hold is to one n-th the own line of each. The sum over a line's documents is
-its number of *contexts*: one for a group of copies, and the number of documents if they
-differ in all else. A line is boilerplate only if it has enough contexts and they are more than
-half of its documents. Boilerplate that makes up most lines of all its documents looks like
-copies to this rule and stays; deduplication deals with it.
+Copies of one text count as one document, so they never make each other's lines look like
+boilerplate. Of the texts that share a boilerplate line, the one with the smallest hash is taken as
+its origin and keeps it. A notice and a text with many edited versions therefore stay in
+the corpus once, and what consists mostly of them elsewhere is rejected.
 
 Everything about a single document is computed inside its row, with array functions; only
 line hashes are shuffled. Null texts have no words and are rejected. Null hosts form one
@@ -34,6 +31,7 @@ from eventide.llm.common import (
 )
 
 RUN = 8  # words in a window that counts as repeated
+PARTS = 16  # tasks that share the documents of one line
 
 
 def _words(text: Column) -> Column:
@@ -91,38 +89,27 @@ def text_measures(rows: DataFrame) -> DataFrame:
     return measured.drop("full").withColumn("base_failed", failed)
 
 
-def boilerplate(shared: DataFrame, min_contexts: int) -> DataFrame:
-    """(``host``, ``line``) pairs held by many documents that otherwise differ. ``shared`` has
-    the lines that several documents (``docs``) hold, for each document (``row``) with its
-    number of distinct lines ``n_lines``."""
-    foreign = lambda x: 1 - 1 / x["docs"]
-    lines = shared.groupBy("row", "host", "n_lines").agg(F.collect_set(F.struct("line", "docs")).alias("held")).select(
-        "host", "n_lines", F.aggregate("held", F.lit(0.0), lambda total, x: total + foreign(x)).alias("foreign"),
-        F.inline(F.filter("held", lambda x: x["docs"] >= min_contexts)))
-    others = F.col("n_lines") - 1
-    own = F.when(others > 0, 1 - (F.col("foreign") - foreign({"docs": F.col("docs")})) / others).otherwise(0.0)
-    return (
-        # Rounded, so that the order of the sum does not matter.
-        lines.groupBy("host", "line").agg(F.round(F.sum(own), 6).alias("contexts"), F.max("docs").alias("docs"))
-        .where((F.col("contexts") >= min_contexts) & (2 * F.col("contexts") > F.col("docs")))
-        .select("host", "line")
-    )
+def boilerplate(lines: DataFrame, min_docs: int) -> DataFrame:
+    """(``host``, ``line``) pairs that at least ``min_docs`` different texts of a host hold, with the
+    ``origin`` among them. ``lines`` has a row per line with the hash of its text, ``mark``."""
+    # Distinct texts are spread over the tasks also if all of them share one line.
+    return lines.select("host", "line", "mark").distinct().groupBy("host", "line").agg(
+        F.count("*").alias("docs"), F.min("mark").alias("origin")).where(F.col("docs") >= min_docs).drop("docs")
 
 
-def judge(docs: DataFrame, host_col: str = "source", min_contexts: int = 10,
+def judge(docs: DataFrame, host_col: str = "source", min_docs: int = 10,
           min_left: float = 0.3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The measures, ``n_left`` (words outside boilerplate lines) and ``kept`` per document
-    (``id``, ``mark``). A document is depleted if less than ``min_left`` of its words are left."""
+    (``id``, ``mark``). A line is boilerplate if ``min_docs`` different texts of a host hold it. A document
+    is depleted if less than ``min_left`` of its words are left."""
     rows = carried(docs, id_col, text_col)
     host = F.coalesce(F.col("rest").getField(host_col).cast("string"), F.lit(""))
     measures = stage(text_measures(rows).withColumn("host", host).withColumn(
         "row", F.monotonically_increasing_id()).drop("rest"), "quality-measures")
-    hashes = F.array_distinct(F.transform("lines", lambda x: x["line"]))
-    several = measures.select("host", F.explode(hashes).alias("line")).groupBy("host", "line").agg(
-        F.count("*").alias("docs")).where("docs > 1")
-    shared = stage(measures.select("row", "host", F.size(hashes).alias("n_lines"), F.inline("lines")).join(
-        several, ["host", "line"]), "shared-lines")
-    lost = shared.join(boilerplate(shared, min_contexts), ["host", "line"]).groupBy("row").agg(F.sum("words").alias("lost"))
+    lines = measures.select("row", "host", "mark", F.inline("lines"))
+    common = boilerplate(lines, min_docs).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    held = lines.withColumn("part", (F.col("row") % PARTS).cast("int")).join(common, ["host", "line", "part"])
+    lost = held.where("mark != origin").groupBy("row").agg(F.sum("words").alias("lost"))
     left = F.col("n_words") - F.coalesce("lost", F.lit(0))
     return measures.drop("lines", "host").join(lost, "row", "left").withColumn("n_left", left).withColumn(
         "kept", ~F.col("base_failed") & (F.col("n_left") >= min_left * F.col("n_words"))
