@@ -77,7 +77,7 @@ def high_water(spark: SparkSession, root: str, batch_id: int) -> int | None:
     return row and row.max_ms
 
 
-def _rank(spark: SparkSession, job: Ranking, root: str, batch_id: int, first: int | None, last: int | None,
+def rank_windows(spark: SparkSession, job: Ranking, root: str, batch_id: int, first: int | None, last: int | None,
           settled: int | None = None, touched: DataFrame | None = None) -> None:
     """Write counts and rankings of the windows numbered ``first`` to ``last`` (None: no bound)
     from the ranges of all batches so far. Windows up to number ``settled`` have a ranking
@@ -135,7 +135,7 @@ def ranking_writer(job: Ranking, root: str):
             closed, settled = None, ALL_WINDOWS
         spans = spark.read.schema(job.ranges_schema).parquet(folder).select("_a", "_b").distinct()
         touched = spans.select(F.explode(F.sequence("_a", "_b")).alias("_k")).distinct()
-        _rank(spark, job, root, batch_id, first, closed, settled, touched)
+        rank_windows(spark, job, root, batch_id, first, closed, settled, touched)
 
     return computed_once(write)
 
@@ -146,7 +146,7 @@ def close_windows(spark: SparkSession, job: Ranking, root: str) -> None:
     batch_id = read_batches(spark, f"{root}/progress").agg(F.max("batch_id")).first()[0]
     newest = None if batch_id is None else high_water(spark, root, batch_id)
     if newest is not None:
-        _rank(spark, job, root, batch_id + 1, (newest - job.disorder_ms + 1) // job.slide_ms + 1, None)
+        rank_windows(spark, job, root, batch_id + 1, (newest - job.disorder_ms + 1) // job.slide_ms + 1, None)
 
 
 def final_ranking(spark: SparkSession, job: Ranking, root: str) -> DataFrame:

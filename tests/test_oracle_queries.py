@@ -22,7 +22,7 @@ from eventide.plans import (
     visits,
 )
 from eventide.streaming import jobs as stream_jobs
-from eventide.streaming import ordered, profiles
+from eventide.streaming import feeds, ordered, profiles, shopping
 from tests.oracle import assert_same_rows
 
 BATCH = [
@@ -121,6 +121,9 @@ STREAMS = [
     (ordered.unique_visitors_running_stream, ordered.UNIQUE_VISITORS_RUNNING_STREAM_SQL),
     (ordered.rolling_aggregates_stream, ordered.ROLLING_AGGREGATES_STREAM_SQL),
     (ordered.sensor_count_sliding_stream, sensors.SENSOR_COUNT_SLIDING_SQL),
+    (shopping.shopping_sessions_stream, shopping.SHOPPING_SESSIONS_SQL),
+    (shopping.cart_reminders_stream, shopping.CART_REMINDERS_SQL),
+    (feeds.top_items_two_feeds_stream, feeds.TOP_ITEMS_TWO_FEEDS_SQL),
 ]
 
 
