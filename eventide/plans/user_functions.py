@@ -7,11 +7,10 @@ whole feed, so the extension points are exercised on real data at scale.
 
 from __future__ import annotations
 
-import heapq
 import re
-from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -206,32 +205,47 @@ GROUP BY item_id, ts_s // 3600
 # Keyed process with state and timers -------------------------------------------------
 
 
+# Windows per key of the job below: with an hour's windows, a view lies in the windows of two keys.
+WINDOWS_PER_KEY = 12
+
+
 class TopItemsPerWindow(StatefulProcessor):
-    """Counts the views of each item in one window's part and reports the ``n`` largest counts
-    when the watermark passes the window's end.
+    """Counts the views of each item in a part of the items and reports the ``n`` largest counts
+    of every window when the watermark passes the window's end.
 
-    The counts of every micro-batch are appended to list state; nothing stored before is read or
-    written again until the report."""
+    A key is a stretch of :data:`WINDOWS_PER_KEY` windows and a part. List state has one entry per
+    micro-batch with its views and their panes (slide-long pieces of time), so a view is not stored once per
+    window. The timer of the last window clears it."""
 
-    def __init__(self, n: int = 5):
-        self.n = n
+    def __init__(self, size_ms: int, slide_ms: int, n: int = 5):
+        self.slide_ms, self.per_window, self.n = slide_ms, size_ms // slide_ms, n
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.views = handle.getListState("views", "item_id long, cnt long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        self.handle.registerTimer(key[0])
-        self.views.appendList(list(Counter(row.item_id for row in rows).items()))
+        self.views = handle.getListState("views", "panes binary, items binary")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        views = pd.concat(list(rows), ignore_index=True)
+        closed = timerValues.getCurrentWatermarkInMs() // self.slide_ms
+        windows = range(max(key[0] * WINDOWS_PER_KEY, closed + 1), (key[0] + 1) * WINDOWS_PER_KEY)
+        for window in windows:
+            self.handle.registerTimer(window * self.slide_ms)
+        if windows:
+            self.views.appendValue(tuple(views[name].to_numpy("int64").tobytes() for name in ("pane", "item_id")))
         return iter(())
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        counts = Counter()
-        for item, count in self.views.get():
-            counts[item] += count
-        self.views.clear()
-        for item, count in heapq.nsmallest(self.n, counts.items(), key=lambda entry: (-entry[1], entry[0])):
-            yield Row(window_end=key[0], item_id=item, cnt=count)
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        end = expiredTimerInfo.getExpiryTimeInMs()
+        window = end // self.slide_ms
+        held = [np.empty(0, "int64")]
+        for entry in self.views.get():
+            panes, items = (np.frombuffer(column, "int64") for column in entry)
+            held.append(items[(panes < window) & (panes >= window - self.per_window)])
+        if (window + 1) % WINDOWS_PER_KEY == 0:
+            self.views.clear()
+        items, counts = np.unique(np.concatenate(held), return_counts=True)
+        best = np.lexsort((items, -counts))[: self.n]
+        yield pd.DataFrame({"window_end": end, "item_id": items[best], "cnt": counts[best]})
 
     def close(self) -> None:
         pass
@@ -250,18 +264,21 @@ def user_keyed_process(
     root = scratch_path(spark, "user_keyed_process")
     control, out = f"{root}/control", f"{root}/out"
     views = until_end(timed_rows(feed_stream(spark, base_dir, "user_behavior"), "item_id"), control)
+    parts = state_partitions_for(spark, read_table(spark, base_dir, "user_behavior"))
     pane = floor_div(F.col("ts_s") * 1000, ITEM_SLIDE_MS)
-    fanned = views.withWatermark("ts", f"{delay_ms} milliseconds").select(
-        F.explode(F.transform(F.sequence(pane + 1, pane + ITEM_WINDOW_MS // ITEM_SLIDE_MS), lambda k: k * ITEM_SLIDE_MS)).alias("window_end"),
-        F.pmod(F.xxhash64("item_id"), F.lit(state_partitions_for(spark) or 1)).alias("part"),
+    stretches = F.sequence(floor_div(pane + 1, WINDOWS_PER_KEY), floor_div(pane + ITEM_WINDOW_MS // ITEM_SLIDE_MS, WINDOWS_PER_KEY))
+    dealt = views.withWatermark("ts", f"{delay_ms} milliseconds").select(
+        F.explode(stretches).alias("stretch"),
+        F.pmod(F.xxhash64("item_id"), F.lit(parts or 1)).alias("part"),
+        pane.alias("pane"),
         "item_id",
     )
-    candidates = fanned.groupBy("window_end", "part").transformWithState(
-        TopItemsPerWindow(n), "window_end long, item_id long, cnt long", "append", "eventTime")
+    candidates = dealt.groupBy("stretch", "part").transformWithStateInPandas(
+        TopItemsPerWindow(ITEM_WINDOW_MS, ITEM_SLIDE_MS, n), "window_end long, item_id long, cnt long", "append", "eventTime")
     ensure_table(spark, out, "window_end bigint, rank bigint, item_id bigint, cnt bigint")
     sink = batch_writer(out, lambda batch, _: rank_items_batch(batch, n))
     checkpoint = f"{root}/checkpoint"
-    run_available(candidates, checkpoint, sink)
+    run_available(candidates, checkpoint, sink, state_partitions=parts)
     append_end_marker(spark, control)
     run_available(candidates, checkpoint, sink)
     return read_batches(spark, out).select("window_end", "rank", "item_id", "cnt")

@@ -112,14 +112,20 @@ STATE_STORE = {
 }
 
 
-def state_partitions_for(spark: SparkSession) -> int | None:
+# Rows of a stored feed per state partition: the whole feed may arrive in one micro-batch.
+ROWS_PER_STATE_TASK = 1_000_000
+
+
+def state_partitions_for(spark: SparkSession, feed: DataFrame | None = None) -> int | None:
     """State partitions for a new streaming query: the cluster's default parallelism
     (total executor cores), so every micro-batch runs one state task per core rather
-    than the batch-oriented shuffle default."""
+    than the batch-oriented shuffle default. For a large stored ``feed`` there are more, so that
+    the memory of a state task does not grow with it."""
     try:
-        return max(1, spark.sparkContext.defaultParallelism)
+        cores = max(1, spark.sparkContext.defaultParallelism)
     except Exception:
         return None
+    return cores if feed is None else max(cores, -(-feed.count() // ROWS_PER_STATE_TASK))
 
 
 def run_available(
