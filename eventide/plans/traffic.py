@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.hashing import bitmap_distinct_parts, offset_hash
+from eventide.operators.keyed import key_by, tasks_for
 from eventide.operators.prefix import line_bucket, running_agg
 from eventide.operators.windows import tumbling_end
 from eventide.sources.parsing import has_event_time
@@ -65,15 +66,17 @@ def unique_visitors_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     return visitors.groupBy("window_end").agg(F.count(F.lit(1)).alias("uv"))
 
 
-def bitmap_distinct(df: DataFrame, keys: list[str], offset_col: str, out: str) -> DataFrame:
+def bitmap_distinct(df: DataFrame, keys: list[str], offset_col: str, out: str, tasks: int | None = None) -> DataFrame:
     """Distinct offsets per key, counted as set bits of 32,768-bit bitmap buckets.
 
     State per key is bounded by the offset range (2**29 bits = 64 MiB at most) however
-    many visitors arrive, and bitmaps merge map-side before the shuffle.
+    many visitors arrive. A bucket's offsets are brought together first, by ``tasks`` tasks:
+    the bitmaps of sparse buckets would take 4 KiB per row to shuffle and sort.
     """
     bucket, position = bitmap_distinct_parts(F.col(offset_col))
-    per_bucket = df.groupBy(*keys, bucket.alias("_bucket")).agg(
-        F.bitmap_count(F.bitmap_construct_agg(position)).alias("_bits")
+    placed = key_by(df.select(*keys, bucket.alias("_bucket"), position.alias("_position")), [*keys, "_bucket"], tasks)
+    per_bucket = placed.groupBy(*keys, "_bucket").agg(
+        F.bitmap_count(F.bitmap_construct_agg("_position")).alias("_bits")
     )
     return per_bucket.groupBy(*keys).agg(F.sum("_bits").cast("long").alias(out))
 
@@ -129,7 +132,11 @@ def hourly_traffic_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     (hour, user) sum to PV, their non-null users are the UV, and their offsets fill the
     bitmaps.
     """
-    views = hourly_views(read_table(spark, base_dir, "user_behavior"))
+    behavior = read_table(spark, base_dir, "user_behavior")
+    tasks = tasks_for(behavior)
+    views = hourly_views(behavior).select("window_end", "user_id")
+    if tasks:
+        views = key_by(views, ["window_end", "user_id"], tasks)
     per_user = views.groupBy("window_end", "user_id").agg(F.count(F.lit(1)).alias("views"))
     totals = per_user.groupBy("window_end").agg(
         F.sum("views").cast("long").alias("pv"),
@@ -138,7 +145,7 @@ def hourly_traffic_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     offsets = per_user.where(F.col("user_id").isNotNull()).withColumn(
         "offset", offset_hash(F.col("user_id"))
     )
-    bits = bitmap_distinct(offsets, ["window_end"], "offset", "uv_bitmap")
+    bits = bitmap_distinct(offsets, ["window_end"], "offset", "uv_bitmap", tasks)
     joined = totals.join(bits, "window_end", "left")
     return joined.select(
         "window_end", "pv", "uv", F.coalesce("uv_bitmap", F.lit(0).cast("long")).alias("uv_bitmap")

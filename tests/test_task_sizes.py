@@ -2,8 +2,31 @@
 
 from __future__ import annotations
 
+import pytest
 
+from eventide.plans import traffic
 from eventide.plans.user_functions import TopItemsPerWindow
+from eventide.sources.tables import SCHEMAS
+
+
+@pytest.fixture(scope="module")
+def feed(spark, tmp_path_factory):
+    """1,000 behaviour rows made up for these tests, nearly all with an item of their own."""
+    base = str(tmp_path_factory.mktemp("feed"))
+    rows = [(i, i % 90, i % 900, 1, "pv", 1_678_060_800 + i * 7) for i in range(1000)]
+    spark.createDataFrame(rows, SCHEMAS["user_behavior"]).write.parquet(f"{base}/user_behavior.parquet")
+    return base
+
+
+@pytest.mark.parametrize("query", [
+    traffic.hourly_traffic_summary,
+], ids=lambda query: query.__name__)
+def test_tasks_follow_the_feed(spark, feed, monkeypatch, query):
+    expected = sorted(query(spark, feed).collect())
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 20)
+    result = query(spark, feed)
+    assert ", 50), REPARTITION_BY_NUM" in result._jdf.queryExecution().executedPlan().toString()
+    assert sorted(result.collect()) == expected
 
 
 class _State:
