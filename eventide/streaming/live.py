@@ -17,6 +17,9 @@ from eventide.session import scratch_path
 from eventide.sources.parsing import decode_value, parse_sensor_messages
 from eventide.streaming.runner import batch_writer, ensure_table, feed_stream, read_batches, run_available
 
+# Input per micro-batch. A limit in files would make as many batches as the topic has files, however small.
+BATCH_BYTES = 64 << 20
+
 LIVE = "id string, window_end bigint, cnt bigint, avg_temp double"
 
 
@@ -61,10 +64,10 @@ def live_windows(readings: DataFrame, size_ms: int) -> DataFrame:
 
 
 def sensor_live_windows(spark: SparkSession, base_dir: str, size_ms: int = 10_000) -> DataFrame:
-    """The sensor topic counted in windows of the live clock while it streams in, file by file. The job stops
+    """The sensor topic counted in windows of the live clock while it streams in, in batches of bounded size. The job stops
     once the topic has been read and all of its windows have been closed by the clock."""
     root = scratch_path(spark, "live-windows")
-    readings, rejects = parse_sensor_messages(decode_value(feed_stream(spark, base_dir, "sensor_feed", maxFilesPerTrigger=1)))
+    readings, rejects = parse_sensor_messages(decode_value(feed_stream(spark, base_dir, "sensor_feed", maxBytesPerTrigger=BATCH_BYTES)))
     ensure_table(spark, f"{root}/out", LIVE)
     run_available(rejects.select("partition", "offset", "value"), f"{root}/rejects_checkpoint", batch_writer(f"{root}/rejects"))
     query = run_available(live_windows(readings, size_ms), f"{root}/checkpoint", batch_writer(f"{root}/out"),

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.plans import traffic
 from eventide.plans.user_functions import TopItemsPerWindow
 from eventide.sources.tables import SCHEMAS
+from eventide.streaming import live
 
 
 @pytest.fixture(scope="module")
@@ -75,3 +79,16 @@ def test_keyed_ranking_stores_a_view_once():
     assert reported[15] == [[15 * 300_000, 7, 2], [15 * 300_000, 5, 1]]
     assert reported[12] == [[12 * 300_000, 9, 1]]
     assert state.entries == []
+
+
+def test_live_windows_take_small_files_together(spark, tmp_path):
+    # Readings made up for this test, in twelve files.
+    rows = spark.range(0, 24, 1, 12).select(
+        F.lit(None).cast("binary").alias("key"), F.encode(F.concat(F.lit("s1,1678060800,"), "id"), "UTF-8").alias("value"),
+        F.lit("sensor").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.timestamp_seconds(F.lit(1_678_060_800)).alias("timestamp"), F.lit(0).alias("timestampType"))
+    rows.write.parquet(f"{tmp_path}/sensor_feed.parquet")
+    before = set(glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/eventide/live-windows-*"))
+    assert live.sensor_live_windows(spark, str(tmp_path), 1000).agg(F.sum("cnt")).first()[0] == 24
+    root, = set(glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/eventide/live-windows-*")) - before
+    assert len(glob.glob(f"{root}/checkpoint/sources/0/[0-9]*")) == 1
