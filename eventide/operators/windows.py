@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.operators.keyed import key_by
 from eventide.operators.prefix import running_agg
 
 
@@ -51,6 +52,7 @@ def sliding_window_agg(
     min_end_col: str | None = None,
     method: str = "panes",
     range_bucket: int | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Count rows (and optionally sum columns) per key in every sliding window.
 
@@ -65,6 +67,10 @@ def sliding_window_agg(
     keys never null) turns every pane into one range of window indices and counts
     overlapping ranges with a running sum (:func:`counts_from_ranges`), so the work
     grows with the number of non-empty windows instead of panes times windows per pane.
+
+    With few keys, counts per pane are far fewer than the rows. For keys with almost as
+    many values as rows, ``tasks`` sets how many tasks share the work
+    (:func:`eventide.operators.keyed.tasks_for`).
     """
     sums = dict(sums or {})
     keys = list(keys)
@@ -81,6 +87,8 @@ def sliding_window_agg(
             lo.alias("_lo"),
             *[F.col(c).alias(f"_s_{name}") for name, c in sums.items()],
         )
+        if tasks:
+            staged = key_by(staged, [*keys, "_pane"], tasks)
         group = [*keys, "_pane", "_lo"]
         partial = staged.groupBy(*group).agg(
             F.count(F.lit(1)).alias("_n"),
@@ -93,7 +101,7 @@ def sliding_window_agg(
             partial = partial.where(first <= last)
         if method == "ranges" and not sums:
             ranges = partial.select(*keys, first.alias("_a"), last.alias("_b"), "_n")
-            out = counts_from_ranges(ranges, keys, count_name, range_bucket or RANGE_BUCKET)
+            out = counts_from_ranges(ranges, keys, count_name, range_bucket or RANGE_BUCKET, tasks)
             return out.select(
                 *keys, (F.col("_k") * F.lit(slide)).alias("window_end"), count_name
             )
@@ -142,7 +150,8 @@ def sliding_window_agg(
 
 
 def counts_from_ranges(
-    ranges: DataFrame, keys: Sequence[str], count_name: str = "cnt", bucket_width: int = RANGE_BUCKET
+    ranges: DataFrame, keys: Sequence[str], count_name: str = "cnt", bucket_width: int = RANGE_BUCKET,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Per key and integer index ``_k``, the total weight ``_n`` of the ranges
     ``[_a, _b]`` that cover it; only indices with a positive total are returned.
@@ -151,7 +160,8 @@ def counts_from_ranges(
     running sum over the change points of a key gives the total on every stretch up to
     the next change point, which is then expanded to its indices. The running sum is
     split by buckets of the index (carried between buckets through a small table), so a
-    key with very many ranges is spread over many tasks. Keys must not be null.
+    key with very many ranges is spread over many tasks. Keys must not be null. ``tasks`` is
+    the number of tasks, by default the session's.
     """
     keys = list(keys)
     change = F.explode(
@@ -165,11 +175,13 @@ def counts_from_ranges(
     )
     deltas = deltas.withColumn("_bk", floor_div(F.col("_k"), bucket_width))
     points = (
-        deltas.repartition(*keys, "_bk").groupBy(*keys, "_bk", "_k").agg(F.sum("_d").alias("_d"))
+        key_by(deltas, [*keys, "_bk"], tasks).groupBy(*keys, "_bk", "_k").agg(F.sum("_d").alias("_d"))
     )
     per_bucket = points.groupBy(*keys, "_bk").agg(
         F.sum("_d").alias("_bt"), F.min("_k").alias("_bmin")
     )
+    if tasks:
+        per_bucket = key_by(per_bucket, keys, tasks)
     by_bucket = Window.partitionBy(*keys).orderBy("_bk")
     carry = per_bucket.select(
         *keys,

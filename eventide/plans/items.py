@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.report import window_report
+from eventide.operators.keyed import tasks_for
 from eventide.operators.ranking import top_n
 from eventide.operators.union import union_streams
 from eventide.operators.windows import session_windows, sliding_window_agg, tumbling_end
@@ -48,7 +49,7 @@ def item_window_counts(
     """``(window_end, item_id, cnt)``: views per item in every sliding window."""
     views = page_views(behavior).select("item_id", "event_ms")
     counts = sliding_window_agg(
-        views, ["item_id"], "event_ms", size_ms, slide_ms, method="ranges"
+        views, ["item_id"], "event_ms", size_ms, slide_ms, method="ranges", tasks=tasks_for(behavior)
     )
     return counts.select("window_end", "item_id", "cnt")
 

@@ -7,7 +7,8 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.plans import traffic
+from eventide.operators import keyed
+from eventide.plans import items, traffic
 from eventide.plans.user_functions import TopItemsPerWindow
 from eventide.sources.tables import SCHEMAS
 from eventide.streaming import live
@@ -23,6 +24,7 @@ def feed(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("query", [
+    items.item_view_counts,
     traffic.hourly_traffic_summary,
 ], ids=lambda query: query.__name__)
 def test_tasks_follow_the_feed(spark, feed, monkeypatch, query):
