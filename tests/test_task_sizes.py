@@ -26,6 +26,7 @@ def feed(spark, tmp_path_factory):
 @pytest.mark.parametrize("query", [
     items.item_view_counts,
     items.top_items,
+    items.window_report_text,
     traffic.hourly_traffic_summary,
 ], ids=lambda query: query.__name__)
 def test_tasks_follow_the_feed(spark, feed, monkeypatch, query):
