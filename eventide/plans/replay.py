@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.keyed import tasks_for
 from eventide.operators.lateness import min_accepted_end, watermark_before
 from eventide.operators.windows import sliding_window_agg
 from eventide.plans.items import FIVE_MIN_MS, HOUR_MS, rank_items
@@ -44,7 +45,7 @@ def top_items_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     ).select("item_id", "event_ms", min_accepted_end(F.col("wm"), 0).alias("min_end"))
     counts = sliding_window_agg(
         views, ["item_id"], "event_ms", HOUR_MS, FIVE_MIN_MS, min_end_col="min_end",
-        method="ranges",
+        method="ranges", tasks=tasks_for(read_table(spark, base_dir, "user_behavior")),
     )
     return rank_items(counts.select("window_end", "item_id", "cnt"))
 
