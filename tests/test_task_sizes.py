@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators import keyed
-from eventide.plans import items, replay, traffic
+from eventide.plans import items, relational, replay, traffic
 from eventide.plans.user_functions import TopItemsPerWindow
 from eventide.sources.tables import SCHEMAS
 from eventide.streaming import live
@@ -27,6 +27,7 @@ def feed(spark, tmp_path_factory):
     items.item_view_counts,
     items.top_items,
     items.window_report_text,
+    relational.top_items_table,
     replay.top_items_replay,
     traffic.hourly_traffic_summary,
 ], ids=lambda query: query.__name__)
