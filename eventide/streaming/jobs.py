@@ -41,6 +41,7 @@ from eventide.streaming.runner import (
     feed_stream,
     read_batches,
     run_available,
+    state_partitions_for,
     until_end,
 )
 
@@ -160,7 +161,7 @@ def _item_panes_run(spark, stream, root, delay_ms, n):
         panes_out, progress_out, out, ["item_id"], ITEM_WINDOW_MS, ITEM_SLIDE_MS,
         "item_id bigint, pane_end bigint, cnt bigint, batch_id int, hour bigint",
         exclude=F.col("item_id").isNull(),
-        transform=lambda windows: rank_items_batch(windows, n),
+        transform=lambda windows: rank_items_batch(windows, n), many_keys=True,
     )
     return job, sink, control, out
 
@@ -183,7 +184,8 @@ def top_items_stream(
     stream = feed_stream(spark, base_dir, "user_behavior")
     job, sink, control, out = _item_panes_run(spark, stream, root, delay_ms, n)
     checkpoint = f"{root}/checkpoint"
-    run_available(job, checkpoint, sink)
+    parts = state_partitions_for(spark, read_table(spark, base_dir, "user_behavior"))
+    run_available(job, checkpoint, sink, state_partitions=parts)
     _close_item_panes(spark, job, checkpoint, sink, control, delay_ms)
     return read_batches(spark, out).select("window_end", "rank", "item_id", "cnt")
 
@@ -307,7 +309,8 @@ def uv_count_upsert(
     """Hash-bitmap visitors per hour kept in a keyed table, upserted after every batch."""
     root = scratch_path(spark, "uv_count_upsert")
     stream = feed_stream(spark, base_dir, "user_behavior")
-    _run_uv_upsert(stream, root, delay_ms)
+    parts = state_partitions_for(spark, read_table(spark, base_dir, "user_behavior"))
+    _run_uv_upsert(stream, root, delay_ms, parts)
     return _uv_hours(spark, root).read()
 
 
@@ -315,13 +318,13 @@ def _uv_hours(spark, root):
     return KeyedTable(spark, f"{root}/hours", ["window_end"], "window_end bigint, uv bigint")
 
 
-def _run_uv_upsert(stream, root, delay_ms):
+def _run_uv_upsert(stream, root, delay_ms, state_partitions):
     job = visitor_bitmaps_job(stream, delay_ms)
     spark = stream.sparkSession
     bits = KeyedTable(spark, f"{root}/bits", ["hour", "window_end", "bucket"],
                       "hour bigint, window_end bigint, bucket bigint, bits bigint", partition_by="hour")
     writer = _hour_totals_writer(bits, _uv_hours(spark, root))
-    return run_available(job, f"{root}/checkpoint", writer, "update")
+    return run_available(job, f"{root}/checkpoint", writer, "update", state_partitions=state_partitions)
 
 
 def _rerank_writer(counts: KeyedTable, ranks: KeyedTable, changes_out: str, key: str, n: int):
@@ -433,8 +436,8 @@ def top_items_changelog_stream(
     ranks = KeyedTable(spark, f"{root}/ranks", ["hour", "window_end", "rank"],
                        "hour bigint, window_end bigint, rank bigint, item_id bigint, cnt bigint", partition_by="hour")
     ensure_table(spark, changes_out, "is_add boolean, window_end bigint, rank bigint, item_id bigint, cnt bigint")
-    run_available(job, f"{root}/checkpoint",
-                  _rerank_writer(counts, ranks, changes_out, "item_id", n), "update")
+    run_available(job, f"{root}/checkpoint", _rerank_writer(counts, ranks, changes_out, "item_id", n), "update",
+                  state_partitions=state_partitions_for(spark, read_table(spark, base_dir, "user_behavior")))
     changes = read_batches(spark, changes_out).drop("batch_id")
     return apply_changelog(changes).select("window_end", "rank", "item_id", "cnt")
 
@@ -464,7 +467,7 @@ def resume_top_items(
     stream = read_table_stream(spark, landing, "user_behavior")
     job, sink, control, out = _item_panes_run(spark, stream, root, delay_ms, 5)
     checkpoint = f"{root}/checkpoint"
-    run_available(job, checkpoint, sink)
+    run_available(job, checkpoint, sink, state_partitions=state_partitions_for(spark, feed))
     land_chunks(feed, "line_no", bounds[first_run_chunks:], landing)
     run_available(job, checkpoint, sink)
     _close_item_panes(spark, job, checkpoint, sink, control, delay_ms)
@@ -486,9 +489,10 @@ def resume_uv_upsert(
     bounds = arrival_bounds(feed, "line_no", chunks)
     land_chunks(feed, "line_no", bounds[:first_run_chunks], landing)
     stream = read_table_stream(spark, landing, "user_behavior")
-    _run_uv_upsert(stream, root, delay_ms)
+    parts = state_partitions_for(spark, feed)
+    _run_uv_upsert(stream, root, delay_ms, parts)
     land_chunks(feed, "line_no", bounds[first_run_chunks:], landing)
-    _run_uv_upsert(stream, root, delay_ms)
+    _run_uv_upsert(stream, root, delay_ms, parts)
     return _uv_hours(spark, root).read()
 
 

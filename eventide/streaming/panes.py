@@ -27,6 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.operators.keyed import key_by, tasks_for
 from eventide.operators.windows import floor_div
 from eventide.streaming.runner import computed_once
 
@@ -54,12 +55,14 @@ def pane_window_writer(
     panes_table_schema: str,
     exclude: F.Column | None = None,
     transform=None,
+    many_keys: bool = False,
 ):
     """``foreachBatch`` function turning closed panes into closed sliding windows.
 
     ``transform``, when given, maps the DataFrame of windows closing in a batch
     (``keys, window_end, cnt``) to the rows written, for example a top-N per window:
-    every window in it is complete, so per-window results are final."""
+    every window in it is complete, so per-window results are final. ``many_keys`` deals the
+    panes to tasks by key before they are fanned out, as many as their number needs."""
     keys = list(keys)
     per_window = size_ms // slide_ms
     panes_schema = panes_table_schema
@@ -92,6 +95,8 @@ def pane_window_writer(
             )
         if exclude is not None:
             panes = panes.where(~exclude)
+        if many_keys:
+            panes = key_by(panes, keys, tasks_for(panes))
         # Only the windows closing now: ends in (lo, m_now] that also hold the pane.
         k = (F.col("pane_end") / F.lit(slide_ms)).cast("long")
         first = k if lo is None else F.greatest(k, F.lit(lo // slide_ms + 1))

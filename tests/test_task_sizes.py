@@ -11,7 +11,7 @@ from eventide.operators import keyed
 from eventide.plans import items, relational, replay, traffic
 from eventide.plans.user_functions import TopItemsPerWindow
 from eventide.sources.tables import SCHEMAS
-from eventide.streaming import live
+from eventide.streaming import jobs, live, runner
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +39,18 @@ def test_tasks_follow_the_feed(spark, feed, monkeypatch, query):
     assert sorted(result.collect()) == expected
 
 
+@pytest.mark.parametrize("query", [
+    jobs.uv_count_upsert,
+], ids=lambda query: query.__name__)
+def test_state_partitions_follow_the_feed(spark, feed, monkeypatch, query):
+    parts = runner.state_partitions_for(spark) + 3
+    monkeypatch.setattr(runner, "ROWS_PER_STATE_TASK", -(-1000 // parts))
+    assert query(spark, feed).count() > 0
+    root = max(glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/eventide/{query.__name__}-*"))
+    assert len(glob.glob(f"{root}/checkpoint/state/0/[0-9]*")) == runner.state_partitions_for(
+        spark, spark.read.parquet(f"{feed}/user_behavior.parquet"))
+
+
 class _State:
     """Timers and list state of one key, kept in memory."""
 
