@@ -40,6 +40,7 @@ def test_tasks_follow_the_feed(spark, feed, monkeypatch, query):
 
 
 @pytest.mark.parametrize("query", [
+    jobs.top_items_changelog_stream,
     jobs.uv_count_upsert,
 ], ids=lambda query: query.__name__)
 def test_state_partitions_follow_the_feed(spark, feed, monkeypatch, query):
