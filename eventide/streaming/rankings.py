@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.operators.keyed import tasks_for
 from eventide.operators.lateness import min_accepted_end, watermark_before
 from eventide.operators.ranking import top_n
 from eventide.operators.windows import ceil_div, counts_from_ranges, floor_div
@@ -88,7 +89,7 @@ def rank_windows(spark: SparkSession, job: Ranking, root: str, batch_id: int, fi
         ranges = ranges.where((F.col("day") >= day) & (F.col("_b") >= first)).withColumn("_a", F.greatest("_a", F.lit(first)))
     if last is not None:
         ranges = ranges.where(F.col("_a") <= last).withColumn("_b", F.least("_b", F.lit(last)))
-    counts = counts_from_ranges(ranges.select(job.key, "_a", "_b", "_n"), [job.key])
+    counts = counts_from_ranges(ranges.select(job.key, "_a", "_b", "_n"), [job.key], tasks=tasks_for(ranges))
     if settled is not None:
         again = touched.where(F.col("_k") <= settled).withColumn("_again", F.lit(True))
         counts = counts.join(again, "_k", "left").where((F.col("_k") > settled) | F.col("_again"))
