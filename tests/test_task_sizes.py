@@ -44,6 +44,7 @@ def test_tasks_follow_the_feed(spark, feed, monkeypatch, query):
     jobs.uv_count_upsert,
     jobs.top_items_stream,
     jobs.resume_top_items,
+    jobs.resume_uv_upsert,
 ], ids=lambda query: query.__name__)
 def test_state_partitions_follow_the_feed(spark, feed, monkeypatch, query):
     parts = runner.state_partitions_for(spark) + 3
