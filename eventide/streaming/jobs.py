@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.hashing import bitmap_distinct_parts, offset_hash
-from eventide.operators.windows import floor_div
+from eventide.operators.keyed import tasks_for
+from eventide.operators.windows import counts_from_ranges, floor_div
 from eventide.operators.ranking import top_n
 from eventide.operators.text import tokenize
 from eventide.plans import pages
@@ -80,15 +81,6 @@ def timed_rows(behavior: DataFrame, *filled: str, views: bool = True) -> DataFra
     return behavior.where(kept).withColumn("ts", F.timestamp_seconds("ts_s"))
 
 
-def item_counts_job(behavior: DataFrame, delay_ms: int = BEHAVIOR_DELAY_MS) -> DataFrame:
-    """Views per item in one-hour windows sliding by five minutes, with a watermark."""
-    views = timed_rows(behavior, "item_id")
-    counts = views.withWatermark("ts", _delay(delay_ms)).groupBy(
-        F.window("ts", "1 hour", "5 minutes"), "item_id"
-    ).agg(F.count(F.lit(1)).alias("cnt"))
-    return counts.select(_end_ms().alias("window_end"), "item_id", "cnt")
-
-
 def rank_items_batch(counts: DataFrame, n: int = 5) -> DataFrame:
     """Top ``n`` per window of one micro-batch of closed (or updated) window counts."""
     ranked = top_n(counts, ["window_end"], [F.desc("cnt"), F.asc("item_id")], n)
@@ -279,14 +271,14 @@ def word_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.read()
 
 
-def _touched_hours(batch: DataFrame) -> list[int]:
+def _touched_hours(batch: DataFrame, end_col: str = "window_end") -> list[int]:
     """The hours (window end // 1 h) a micro-batch touched: a handful of numbers."""
-    hours = batch.select(floor_div(F.col("window_end"), HOUR_MS).alias("h")).distinct()
+    hours = batch.select(floor_div(F.col(end_col), HOUR_MS).alias("h")).distinct()
     return [row.h for row in hours.collect()]
 
 
-def _with_hour(df: DataFrame) -> DataFrame:
-    return df.withColumn("hour", floor_div(F.col("window_end"), HOUR_MS))
+def _with_hour(df: DataFrame, end_col: str = "window_end") -> DataFrame:
+    return df.withColumn("hour", floor_div(F.col(end_col), HOUR_MS))
 
 
 def _hour_totals_writer(bits: KeyedTable, hours: KeyedTable):
@@ -327,24 +319,36 @@ def _run_uv_upsert(stream, root, delay_ms, state_partitions):
     return run_available(job, f"{root}/checkpoint", writer, "update", state_partitions=state_partitions)
 
 
-def _rerank_writer(counts: KeyedTable, ranks: KeyedTable, changes_out: str, key: str, n: int):
-    """Upsert window counts, re-rank the windows this batch touched, and write the change
-    rows between their previous and new rankings.
+def _rerank_writer(panes: KeyedTable, ranks: KeyedTable, changes_out: str, key: str, n: int):
+    """Upsert pane counts, re-rank the windows this batch touched, and write the change rows
+    between their previous and new rankings.
 
-    Counts and rankings are partitioned by hour of the window end; a batch reads back only
-    the hours it touched."""
+    Panes and rankings are partitioned by hour of their end; a batch reads back only the hours
+    that its windows reach into."""
+    per_window = ITEM_WINDOW_MS // ITEM_SLIDE_MS
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts.upsert(_with_hour(batch), batch_id)
-        hours = _touched_hours(batch)
-        touched = batch.select("window_end").distinct()
-        latest = counts.read(batch_id + 1, only=hours).join(touched, "window_end", "left_semi")
+        panes.upsert(_with_hour(batch, "pane_end"), batch_id)
+        hours = _touched_hours(batch, "pane_end")
+        later = sorted({h + i for h in hours for i in (0, 1)})
+        first = floor_div(F.col("pane_end"), ITEM_SLIDE_MS)
+        touched = batch.select("pane_end").distinct().select(
+            F.explode(F.sequence(first, first + per_window - 1)).alias("_k")).distinct()
+        around = sorted({h + i for h in later for i in (-1, 0)})
+        tasks = tasks_for(panes.stored(batch_id + 1, only=around))
+        ranges = panes.read(batch_id + 1, only=around).select(
+            key, first.alias("_a"), (first + per_window - 1).alias("_b"), F.col("cnt").alias("_n"))
+        latest = counts_from_ranges(ranges, [key], tasks=tasks).join(F.broadcast(touched), "_k", "left_semi").select(
+            (F.col("_k") * ITEM_SLIDE_MS).alias("window_end"), key, "cnt")
         ranked = top_n(latest, ["window_end"], [F.desc("cnt"), F.asc(key)], n).select(
             "window_end", "rank", key, "cnt"
-        )
-        old = ranks.read(batch_id, only=hours).join(touched, "window_end", "left_semi").select(ranked.columns)
+        ).persist()
+        old = ranks.read(batch_id, only=later).join(
+            touched.select((F.col("_k") * ITEM_SLIDE_MS).alias("window_end")), "window_end", "left_semi"
+        ).select(ranked.columns)
         diff_changelog(old, ranked).write.mode("overwrite").parquet(f"{changes_out}/batch_id={batch_id}")
         ranks.upsert(_with_hour(ranked), batch_id)
+        ranked.unpersist()
 
     return computed_once(write)
 
@@ -426,17 +430,21 @@ def top_items_changelog_stream(
 ) -> DataFrame:
     """Top items as a stream of change rows: after every batch, retractions for rows
     that left a touched window's top five and additions for rows that entered. Returns
-    the ranking left after applying every change."""
+    the ranking left after applying every change.
+
+    The stream keeps one count per item and five-minute pane. A pane stays open until the last
+    window that holds it has passed the watermark."""
     root = scratch_path(spark, "top_items_changelog_stream")
     changes_out = f"{root}/changes"
     stream = feed_stream(spark, base_dir, "user_behavior")
-    job = item_counts_job(stream, delay_ms)
-    counts = KeyedTable(spark, f"{root}/counts", ["hour", "window_end", "item_id"],
-                        "hour bigint, window_end bigint, item_id bigint, cnt bigint", partition_by="hour")
+    job = pane_counts_job(timed_rows(stream, "item_id"), ["item_id"], "ts", ITEM_SLIDE_MS,
+                          delay_ms + ITEM_WINDOW_MS - ITEM_SLIDE_MS)
+    panes = KeyedTable(spark, f"{root}/panes", ["hour", "pane_end", "item_id"],
+                       "hour bigint, pane_end bigint, item_id bigint, cnt bigint", partition_by="hour")
     ranks = KeyedTable(spark, f"{root}/ranks", ["hour", "window_end", "rank"],
                        "hour bigint, window_end bigint, rank bigint, item_id bigint, cnt bigint", partition_by="hour")
     ensure_table(spark, changes_out, "is_add boolean, window_end bigint, rank bigint, item_id bigint, cnt bigint")
-    run_available(job, f"{root}/checkpoint", _rerank_writer(counts, ranks, changes_out, "item_id", n), "update",
+    run_available(job, f"{root}/checkpoint", _rerank_writer(panes, ranks, changes_out, "item_id", n), "update",
                   state_partitions=state_partitions_for(spark, read_table(spark, base_dir, "user_behavior")))
     changes = read_batches(spark, changes_out).drop("batch_id")
     return apply_changelog(changes).select("window_end", "rank", "item_id", "cnt")

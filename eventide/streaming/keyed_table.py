@@ -79,6 +79,10 @@ class KeyedTable:
         newest = F.max_by(F.struct(*self.values, "_removed", "_batch"), "_batch").alias("_row")
         return rows.groupBy(*self.keys).agg(newest).select(*self.keys, "_row.*")
 
+    def stored(self, before: int | None = None, only: list | None = None) -> DataFrame:
+        """Like :meth:`read`, but with the replaced rows and removals that are still stored: quick to count."""
+        return self._rows(self.runs(before), only)
+
     def read(self, before: int | None = None, only: list | None = None) -> DataFrame:
         """The current rows, or those before a batch; ``only`` picks values of ``partition_by``."""
         rows = self._latest(self._rows(self.runs(before), only))
