@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# So many input rows per task keep its sorts and hash tables near 100 MB, also where rows lie in 12 windows.
-ROWS_PER_TASK = 250_000
+# So many input rows per task keep its sorts and hash tables near 250 MB, also where rows lie in 12 windows.
+ROWS_PER_TASK = 125_000
 
 
 def tasks_for(rows: DataFrame, rows_per_task: int | None = None) -> int | None:
