@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.operators.keyed import key_by
+
 _AGGS = {"max": F.max, "min": F.min, "sum": F.sum}
 
 
@@ -44,6 +46,7 @@ def running_agg(
     out: str,
     inclusive: bool = True,
     bucket: Column | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``out``: ``func`` ('max', 'min' or 'sum') of ``value`` over the rows of the
     same ``keys`` that come before this row in ``order`` (and the row itself when
@@ -51,6 +54,9 @@ def running_agg(
 
     ``bucket`` must be a column that never decreases along ``order`` within a key.
     Without it the running aggregate is one window per key.
+
+    ``tasks`` is for large inputs whose keys are never null and whose rows are dealt to that many
+    tasks by keys and bucket already; they then stay where they are.
     """
     keys = list(keys)
     agg = _AGGS[func]
@@ -61,6 +67,8 @@ def running_agg(
 
     staged = df.withColumn("_pb", bucket).withColumn("_pv", value)
     totals = staged.groupBy(*keys, "_pb").agg(agg("_pv").alias("_pt"))
+    if tasks:
+        totals = key_by(totals, keys, tasks)
     before = Window.partitionBy(*keys).orderBy("_pb").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
         *[F.col(k).alias(f"_pk_{k}") for k in keys],
@@ -69,7 +77,8 @@ def running_agg(
     )
     cond = F.col("_pb") == F.col("_pcb")
     for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_pk_{k}"))
+        carried = F.col(f"_pk_{k}")
+        cond = cond & (F.col(k) == carried if tasks else F.col(k).eqNullSafe(carried))
     joined = staged.join(carry, cond, "left")
     inside = Window.partitionBy(*keys, "_pb").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, end

@@ -223,6 +223,7 @@ def session_windows(
     per_time: dict[str, Column],
     aggs: Sequence[Column],
     bucket_width: int | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Per key, sessions of rows whose consecutive times are at most ``gap`` apart.
 
@@ -236,19 +237,28 @@ def session_windows(
     running maxima over distinct times, so the order of equal times cannot matter. They are
     computed per ``bucket_width`` slice of time (see
     :func:`eventide.operators.prefix.running_agg`), so a busy key is spread over many
-    tasks instead of being sorted in one.
+    tasks instead of being sorted in one. ``tasks``, for keys that are never null, sets how many
+    tasks share these slices (:func:`eventide.operators.keyed.tasks_for`).
     """
     keys = list(keys)
     t = F.col(time_col)
     bucket = floor_div(t, bucket_width) if bucket_width else None
-    times = df.groupBy(*keys, time_col).agg(*(v.alias(k) for k, v in per_time.items()))
-    prev = running_agg(times, keys, [time_col], t, "max", "_prev", inclusive=False, bucket=bucket)
+    group = [*keys, time_col]
+    if tasks and bucket_width:
+        df, bucket = key_by(df.withColumn("_slice", bucket), [*keys, "_slice"], tasks), F.col("_slice")
+        group.append("_slice")
+    else:
+        tasks = None
+    times = df.groupBy(*group).agg(*(v.alias(k) for k, v in per_time.items()))
+    prev = running_agg(times, keys, [time_col], t, "max", "_prev", inclusive=False, bucket=bucket, tasks=tasks)
     marked = prev.withColumn(
         "_start", F.when(F.col("_prev").isNull() | (t - F.col("_prev") > F.lit(gap)), t)
     )
     tagged = running_agg(
-        marked, keys, [time_col], F.col("_start"), "max", "session_start", bucket=bucket
+        marked, keys, [time_col], F.col("_start"), "max", "session_start", bucket=bucket, tasks=tasks
     )
+    if tasks:
+        tagged = key_by(tagged, [*keys, "session_start"], tasks)
     return tagged.groupBy(*keys, "session_start").agg(
         (F.max(time_col) + F.lit(gap)).alias("session_end"), *aggs
     )

@@ -127,7 +127,8 @@ def behavior_union(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_sessions(spark: SparkSession, base_dir: str, gap_s: int = 600) -> DataFrame:
     """Per user, event-time sessions closed by ``gap_s`` seconds without activity."""
-    rows = read_table(spark, base_dir, "user_behavior").where(
+    behavior = read_table(spark, base_dir, "user_behavior")
+    rows = behavior.where(
         F.col("user_id").isNotNull() & event_seconds(F.col("ts_s")).isNotNull()
     )
     rows = rows.select("user_id", (event_seconds(F.col("ts_s")) * 1000).alias("event_ms"))
@@ -139,6 +140,7 @@ def user_sessions(spark: SparkSession, base_dir: str, gap_s: int = 600) -> DataF
         {"n": F.count(F.lit(1))},
         [F.sum("n").alias("cnt")],
         bucket_width=DAY_MS,
+        tasks=tasks_for(behavior),
     )
     return sessions.select("user_id", "session_start", "session_end", "cnt")
 

@@ -27,6 +27,7 @@ def feed(spark, tmp_path_factory):
     items.item_view_counts,
     items.top_items,
     items.window_report_text,
+    items.user_sessions,
     relational.top_items_table,
     replay.top_items_replay,
     traffic.hourly_traffic_summary,
