@@ -89,8 +89,10 @@ class KeyedTable:
         return rows.where("not _removed").select(self.schema.fieldNames())
 
     def upsert(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
-        """Replace the rows of all keys in ``rows`` and drop the keys in ``removed``, as batch ``batch_id``."""
-        new = rows.select(self.schema.fieldNames()).withColumn("_removed", F.lit(False))
+        """Replace the rows of all keys in ``rows`` and drop the keys in ``removed``, as batch ``batch_id``.
+        Rows with a true ``_removed``, a column that ``rows`` may have, also drop their keys."""
+        gone = F.col("_removed") if "_removed" in rows.columns else F.lit(False)
+        new = rows.select(*self.schema.fieldNames(), gone.alias("_removed"))
         if removed is not None:
             gone = removed.select(self.keys).withColumn("_removed", F.lit(True))
             new = new.unionByName(gone, allowMissingColumns=True)

@@ -7,9 +7,10 @@ batch, so that a repeated batch and a restarted job give the same answers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.operators.keyed import key_by, tasks_for
 from eventide.operators.lateness import ARRIVAL_BUCKET, watermark_before
 from eventide.operators.prefix import line_bucket, running_agg
 from eventide.operators.windows import floor_div
@@ -19,7 +20,7 @@ from eventide.sources.tables import read_table
 from eventide.streaming.keyed_table import KeyedTable
 from eventide.streaming.landing import stream_in_parts
 from eventide.streaming.rankings import high_water
-from eventide.streaming.runner import computed_once, ensure_table, read_batches, run_available
+from eventide.streaming.runner import computed_once, ensure_table, read_batches, run_available, state_partitions_for
 
 GAP_S = 600
 WAIT_S = 900
@@ -28,62 +29,67 @@ DAY_S = 86_400
 # ---------------------------------------------------------------------------
 # Sessions
 
-_SLOT = "user_id bigint, slot bigint, first_s bigint, last_s bigint, buy_s bigint"
 _SESSION = ("user_id bigint, start_s bigint, last_s bigint, items_viewed bigint, items_bought bigint, "
             "to_purchase_s bigint")
+_ACTION = "user_id bigint, bought boolean, item_id bigint, first_s bigint, last_s bigint"
 
 
-def session_starts(slots: DataFrame) -> DataFrame:
-    """Add ``start_s``, the start of the session that a user's slot belongs to.
+def session_starts(actions: DataFrame) -> DataFrame:
+    """Add ``start_s``, the start of the session that a user's action belongs to, and ``was_start``, which
+    tells whether a session began with it before the ``new`` actions came.
 
-    Two times in one slot of ten minutes are never further apart than the gap, so a slot lies in one session.
-    A user has one row per slot at most, however busy they are."""
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    pause = F.col("first_s") - F.lag("last_s").over(in_order)
-    begun = slots.withColumn("start_s", F.when(pause.isNull() | (pause > GAP_S), F.col("first_s")))
-    return begun.withColumn("start_s", F.last("start_s", ignorenulls=True).over(in_order))
+    An action is a span of time without a pause longer than the gap."""
+    in_order = Window.partitionBy("user_id").orderBy("first_s")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+    def begins(last_s: Column) -> Column:
+        return last_s.isNull() | (F.col("first_s") - last_s > GAP_S)
+
+    known_until = F.max(F.when(~F.col("new"), F.col("last_s"))).over(earlier)
+    begun = actions.withColumns({"until": F.max("last_s").over(earlier), "was_start": ~F.col("new") & begins(known_until)})
+    begun = begun.withColumn("start_s", F.when(begins(F.col("until")), F.col("first_s")))
+    return begun.withColumn("start_s", F.max("start_s").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
 
 
 def sessions_writer(spark: SparkSession, root: str) -> tuple[KeyedTable, object]:
     """The table of sessions and the ``foreachBatch`` function that keeps it current.
 
-    State is kept per slot and never moves: a late row adds to its own slot, and only the sessions
-    that this slot now belongs to are computed again."""
-    slots = KeyedTable(spark, f"{root}/slots", ["user_id", "slot"], _SLOT)
-    items = KeyedTable(spark, f"{root}/items", ["user_id", "slot", "behavior", "item_id"],
-                       "user_id bigint, slot bigint, behavior string, item_id bigint")
+    Each batch adds its actions to those stored: one per user, item and ten minutes, which never change later.
+    Then the sessions of its users are found again, all from one shuffle by user, and those with
+    new actions are written."""
+    actions = KeyedTable(spark, f"{root}/actions", ["user_id", "bought", "item_id", "first_s", "last_s"], _ACTION)
     sessions = KeyedTable(spark, f"{root}/sessions", ["user_id", "start_s"], _SESSION)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("user_id").isNotNull() & has_event_time(F.col("ts_s"))).withColumn(
-            "slot", floor_div(F.col("ts_s"), GAP_S))
-        bounds = (F.min("first_s").alias("first_s"), F.max("last_s").alias("last_s"), F.min("buy_s").alias("buy_s"))
-        new = rows.select(
-            "user_id", "slot", F.col("ts_s").alias("first_s"), F.col("ts_s").alias("last_s"),
-            F.when(F.col("behavior") == "buy", F.col("ts_s")).alias("buy_s"), F.lit(True).alias("new"))
-        known = slots.read(batch_id).join(new.select("user_id").distinct(), "user_id", "left_semi")
-        merged = known.withColumn("new", F.lit(False)).unionByName(new).groupBy("user_id", "slot").agg(
-            *bounds, F.max("new").alias("new"))
-        whole = Window.partitionBy("user_id", "start_s")
-        changed = session_starts(merged).withColumn("changed", F.max("new").over(whole)).where("changed").persist()
-        fresh = rows.where("behavior in ('pv', 'buy') and item_id is not null").select(
-            "user_id", "slot", "behavior", "item_id").distinct()
-        of_session = items.read(batch_id).unionByName(fresh).join(
-            changed.select("user_id", "slot", "start_s"), ["user_id", "slot"]).drop("slot").distinct()
-        counts = of_session.groupBy("user_id", "start_s").agg(
-            F.count_if(F.col("behavior") == "pv").alias("viewed"), F.count_if(F.col("behavior") == "buy").alias("bought"))
-        current = changed.groupBy("user_id", "start_s").agg(*bounds[1:]).join(counts, ["user_id", "start_s"], "left").select(
-            "user_id", "start_s", "last_s", F.coalesce("viewed", F.lit(0)).alias("items_viewed"),
-            F.coalesce("bought", F.lit(0)).alias("items_bought"), (F.col("buy_s") - F.col("start_s")).alias("to_purchase_s"))
-        # A stored session that now starts elsewhere was extended or joined.
-        moved = sessions.read(batch_id).select("user_id", F.col("start_s").alias("old_s"), floor_div(F.col("start_s"), GAP_S).alias("slot")).join(
-            changed, ["user_id", "slot"]).where("old_s != start_s").select("user_id", F.col("old_s").alias("start_s"))
-        sessions.upsert(current, batch_id, removed=moved)
-        items.upsert(fresh, batch_id)
-        slots.upsert(changed.where("new"), batch_id)
-        changed.unpersist()
-
-    return sessions, computed_once(write)
+        rows = batch.where(F.col("user_id").isNotNull() & has_event_time(F.col("ts_s")))
+        bought = F.when(F.col("behavior") == "buy", True).when(F.col("behavior") == "pv", False)
+        fresh = rows.select("user_id", bought.alias("bought"), F.when(bought.isNotNull(), F.col("item_id")).alias("item_id"),
+                            floor_div(F.col("ts_s"), GAP_S).alias("slot"), "ts_s")
+        actions.upsert(fresh.groupBy("user_id", "bought", "item_id", "slot").agg(
+            F.min("ts_s").alias("first_s"), F.max("ts_s").alias("last_s")), batch_id)
+
+        # An action that is stored twice changes no session.
+        stored = actions.stored(batch_id + 1).withColumn("new", F.col("_batch") == batch_id)
+        of_users = stored.join(stored.where("new").select("user_id").distinct(), "user_id", "left_semi")
+        of_users = key_by(of_users.drop("_removed", "_batch"), ["user_id"], tasks_for(stored))
+        found = session_starts(of_users)
+        # A session that now starts elsewhere was extended or joined: its old row goes.
+        here = F.struct("start_s", "bought", "item_id", "first_s", "last_s", "new", F.lit(False).alias("_removed"))
+        gone = F.struct(F.col("first_s").alias("start_s"), F.lit(None).cast("boolean").alias("bought"), F.lit(None).cast("long").alias("item_id"),
+                        "first_s", "last_s", F.lit(True).alias("new"), F.lit(True).alias("_removed"))
+        moved = F.col("was_start") & (F.col("first_s") != F.col("start_s"))
+        parts = found.select("user_id", F.explode(F.when(moved, F.array(here, gone)).otherwise(F.array(here))).alias("part")).select("user_id", "part.*")
+        per_item = parts.groupBy("user_id", "start_s", "_removed", "bought", "item_id").agg(
+            F.min("first_s").alias("first_s"), F.max("last_s").alias("last_s"), F.max("new").alias("new"))
+        current = per_item.groupBy("user_id", "start_s", "_removed").agg(
+            F.max("last_s").alias("last_s"),
+            F.count_if(~F.col("bought") & F.col("item_id").isNotNull()).alias("items_viewed"),
+            F.count_if(F.col("bought") & F.col("item_id").isNotNull()).alias("items_bought"),
+            (F.min(F.when(F.col("bought"), F.col("first_s"))) - F.col("start_s")).alias("to_purchase_s"),
+            F.max("new").alias("new"))
+        sessions.upsert(current.where("new"), batch_id)
+
+    return sessions, write
 
 
 def shopping_sessions_stream(spark: SparkSession, base_dir: str, parts: int = 3, order_col: str = "line_no") -> DataFrame:
@@ -93,7 +99,9 @@ def shopping_sessions_stream(spark: SparkSession, base_dir: str, parts: int = 3,
     root = scratch_path(spark, "shopping-sessions")
     sessions, writer = sessions_writer(spark, root)
     feed = read_table(spark, base_dir, "user_behavior")
-    stream_in_parts(feed, "user_behavior", order_col, root, parts, lambda stream: run_available(stream, f"{root}/checkpoint", writer))
+    tasks = state_partitions_for(spark, feed)
+    stream_in_parts(feed, "user_behavior", order_col, root, parts,
+                    lambda stream: run_available(stream, f"{root}/checkpoint", writer, state_partitions=tasks))
     return sessions.read()
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from eventide.operators import keyed
 from eventide.plans import items, relational, replay, traffic
 from eventide.plans.user_functions import TopItemsPerWindow
 from eventide.sources.tables import SCHEMAS
-from eventide.streaming import jobs, live, runner
+from eventide.streaming import jobs, live, runner, shopping
+from eventide.streaming.keyed_table import KeyedTable
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +58,22 @@ def test_state_partitions_follow_the_feed(spark, feed, monkeypatch, query):
         spark, spark.read.parquet(f"{feed}/user_behavior.parquet"))
 
 
+def test_sessions_are_found_in_one_shuffle_by_user(spark, feed, monkeypatch):
+    plans, upsert = [], KeyedTable.upsert
+
+    def noted(table, rows, *args, **options):
+        if table.keys == ["user_id", "start_s"]:
+            plans.append(rows._jdf.queryExecution().analyzed().toString())
+        upsert(table, rows, *args, **options)
+
+    monkeypatch.setattr(KeyedTable, "upsert", noted)
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 20)
+    shopping.shopping_sessions_stream(spark, feed, parts=1)
+    plan, = plans
+    assert plan.count("Join ") == 1
+    assert re.search(r"RepartitionByExpression \[user_id#\d+L?\], 50", plan)
+
+
 class _State:
     """Timers and list state of one key, kept in memory."""
 
