@@ -146,7 +146,7 @@ def _item_panes_run(spark, stream, root, delay_ms, n):
     control, panes_out, progress_out = f"{root}/control", f"{root}/panes", f"{root}/progress"
     out = f"{root}/out"
     views = until_end(timed_rows(stream, "item_id"), control)
-    job = pane_counts_job(views, ["item_id"], "ts", ITEM_SLIDE_MS, delay_ms)
+    job = pane_counts_job(views, ["item_id"], "ts", ITEM_SLIDE_MS, delay_ms, many_keys=True)
     ensure_table(spark, progress_out, "high_water bigint")
     ensure_table(spark, out, "window_end bigint, rank bigint, item_id bigint, cnt bigint")
     sink = pane_window_writer(
@@ -438,7 +438,7 @@ def top_items_changelog_stream(
     changes_out = f"{root}/changes"
     stream = feed_stream(spark, base_dir, "user_behavior")
     job = pane_counts_job(timed_rows(stream, "item_id"), ["item_id"], "ts", ITEM_SLIDE_MS,
-                          delay_ms + ITEM_WINDOW_MS - ITEM_SLIDE_MS)
+                          delay_ms + ITEM_WINDOW_MS - ITEM_SLIDE_MS, many_keys=True)
     panes = KeyedTable(spark, f"{root}/panes", ["hour", "pane_end", "item_id"],
                        "hour bigint, pane_end bigint, item_id bigint, cnt bigint", partition_by="hour")
     ranks = KeyedTable(spark, f"{root}/ranks", ["hour", "window_end", "rank"],

@@ -35,13 +35,17 @@ HOUR_MS = 3_600_000
 
 
 def pane_counts_job(
-    stream: DataFrame, keys: Sequence[str], ts_col: str, slide_ms: int, delay_ms: int
+    stream: DataFrame, keys: Sequence[str], ts_col: str, slide_ms: int, delay_ms: int, many_keys: bool = False
 ) -> DataFrame:
-    """Counts per key and pane, appended when the watermark passes the pane."""
-    pane = F.window(ts_col, f"{slide_ms} milliseconds")
-    counts = stream.withWatermark(ts_col, f"{delay_ms} milliseconds").groupBy(*keys, pane).agg(
-        F.count(F.lit(1)).alias("cnt")
-    )
+    """Counts per key and pane, appended when the watermark passes the pane.
+
+    With ``many_keys``, counting before the shuffle would hold almost every row of a part of the input in memory.
+    The rows are then dealt to the state partitions first."""
+    rows = stream.withWatermark(ts_col, f"{delay_ms} milliseconds").withColumn(
+        "window", F.window(ts_col, f"{slide_ms} milliseconds"))
+    if many_keys:
+        rows = key_by(rows, [*keys, "window"])
+    counts = rows.groupBy(*keys, "window").agg(F.count(F.lit(1)).alias("cnt"))
     return counts.select(*keys, F.unix_millis(F.col("window.end")).alias("pane_end"), "cnt")
 
 

@@ -58,6 +58,23 @@ def test_state_partitions_follow_the_feed(spark, feed, monkeypatch, query):
         spark, spark.read.parquet(f"{feed}/user_behavior.parquet"))
 
 
+@pytest.mark.parametrize("query", [
+    jobs.top_items_changelog_stream,
+    jobs.top_items_stream,
+], ids=lambda query: query.__name__)
+def test_rows_are_dealt_before_they_are_counted(spark, feed, monkeypatch, query):
+    class Started(Exception):
+        pass
+
+    def start(stream, *args, **options):
+        raise Started(stream._jdf.queryExecution().analyzed().toString())
+
+    monkeypatch.setattr(jobs, "run_available", start)
+    with pytest.raises(Started) as started:
+        query(spark, feed)
+    assert re.search(r"Aggregate .*\n\W*RepartitionByExpression", str(started.value))
+
+
 def test_sessions_are_found_in_one_shuffle_by_user(spark, feed, monkeypatch):
     plans, upsert = [], KeyedTable.upsert
 
