@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.hashing import bitmap_distinct_parts, offset_hash
-from eventide.operators.keyed import tasks_for
+from eventide.operators.keyed import key_by, tasks_for
 from eventide.operators.windows import counts_from_ranges, floor_div
 from eventide.operators.ranking import top_n
 from eventide.operators.text import tokenize
@@ -116,14 +116,15 @@ def word_counts_job(lines: DataFrame) -> DataFrame:
 def visitor_bitmaps_job(behavior: DataFrame, delay_ms: int = BEHAVIOR_DELAY_MS) -> DataFrame:
     """Per hour and bitmap bucket, the set bits of the visitors' 29-bit hash offsets.
 
-    State is one 4 KiB bitmap per (hour, bucket) however many visitors arrive.
+    State is one 4 KiB bitmap per (hour, bucket) however many visitors arrive. Views are dealt to the state
+    partitions before they become bitmaps, so that few bytes are shuffled and sorted.
     """
     views = timed_rows(behavior, "user_id")
     bucket, position = bitmap_distinct_parts(offset_hash(F.col("user_id")))
     keyed = views.withWatermark("ts", _delay(delay_ms)).select(
-        "ts", bucket.alias("bucket"), position.alias("position")
+        F.window("ts", "1 hour").alias("window"), bucket.alias("bucket"), position.alias("position")
     )
-    bits = keyed.groupBy(F.window("ts", "1 hour"), "bucket").agg(
+    bits = key_by(keyed, ["window", "bucket"]).groupBy("window", "bucket").agg(
         F.bitmap_construct_agg("position").alias("bitmap")
     )
     return bits.select(
