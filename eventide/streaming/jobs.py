@@ -159,10 +159,10 @@ def _item_panes_run(spark, stream, root, delay_ms, n):
     return job, sink, control, out
 
 
-def _close_item_panes(spark, job, checkpoint, sink, control, delay_ms):
+def _close_item_panes(spark, job, checkpoint, sink, control, delay_ms, state_partitions):
     append_end_marker(spark, control)
     append_end_marker(spark, control, (delay_ms + ITEM_WINDOW_MS + ITEM_SLIDE_MS) // 1000 + 1)
-    run_available(job, checkpoint, sink)
+    run_available(job, checkpoint, sink, state_partitions=state_partitions)
 
 
 def top_items_stream(
@@ -179,7 +179,7 @@ def top_items_stream(
     checkpoint = f"{root}/checkpoint"
     parts = state_partitions_for(spark, read_table(spark, base_dir, "user_behavior"))
     run_available(job, checkpoint, sink, state_partitions=parts)
-    _close_item_panes(spark, job, checkpoint, sink, control, delay_ms)
+    _close_item_panes(spark, job, checkpoint, sink, control, delay_ms, parts)
     return read_batches(spark, out).select("window_end", "rank", "item_id", "cnt")
 
 
@@ -476,10 +476,11 @@ def resume_top_items(
     stream = read_table_stream(spark, landing, "user_behavior")
     job, sink, control, out = _item_panes_run(spark, stream, root, delay_ms, 5)
     checkpoint = f"{root}/checkpoint"
-    run_available(job, checkpoint, sink, state_partitions=state_partitions_for(spark, feed))
+    parts = state_partitions_for(spark, feed)
+    run_available(job, checkpoint, sink, state_partitions=parts)
     land_chunks(feed, "line_no", bounds[first_run_chunks:], landing)
-    run_available(job, checkpoint, sink)
-    _close_item_panes(spark, job, checkpoint, sink, control, delay_ms)
+    run_available(job, checkpoint, sink, state_partitions=parts)
+    _close_item_panes(spark, job, checkpoint, sink, control, delay_ms, parts)
     return read_batches(spark, out).select("window_end", "rank", "item_id", "cnt")
 
 

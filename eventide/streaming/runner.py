@@ -141,9 +141,10 @@ def run_available(
 
     A new query takes ``state_partitions`` (default :func:`state_partitions_for`) as its
     number of shuffle and state partitions; Spark records it in the checkpoint, so a
-    restarted query keeps it. State is kept in RocksDB, outside the heap, with a log of
-    changes per batch. The session's own settings are left as they were. With another
-    ``trigger``, the running query is returned at once.
+    restarted query keeps it for its state. Rows that the query deals out before that follow the
+    number given at each start, so give a restarted query the same one. State is kept in
+    RocksDB, outside the heap, with a log of changes per batch. The session's own settings are
+    left as they were. With another ``trigger``, the running query is returned at once.
     """
     spark = stream.sparkSession
     parts = state_partitions or state_partitions_for(spark)

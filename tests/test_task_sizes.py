@@ -77,6 +77,20 @@ def test_rows_are_dealt_before_they_are_counted(spark, feed, monkeypatch, query)
     assert re.search(r"Aggregate .*\n\W*RepartitionByExpression", str(started.value))
 
 
+def test_a_restarted_stream_deals_rows_to_as_many_tasks(spark, feed, monkeypatch):
+    plans, run = [], jobs.run_available
+
+    def noted(*args, **options):
+        plans.append(run(*args, **options)._jsq.explainInternal(False))
+
+    parts = runner.state_partitions_for(spark) + 3
+    monkeypatch.setattr(runner, "ROWS_PER_STATE_TASK", -(-1000 // parts))
+    parts = runner.state_partitions_for(spark, spark.read.parquet(f"{feed}/user_behavior.parquet"))
+    monkeypatch.setattr(jobs, "run_available", noted)
+    jobs.resume_top_items(spark, feed)
+    assert [re.findall(r", (\d+)\), REPARTITION_BY_COL", plan) for plan in plans] == [[str(parts)]] * 3
+
+
 def test_sessions_are_found_in_one_shuffle_by_user(spark, feed, monkeypatch):
     plans, upsert = [], KeyedTable.upsert
 
